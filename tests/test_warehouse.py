@@ -1,0 +1,26 @@
+import pytest
+
+from orderlens.plans import rfm, warehouse
+from tests.oracle import assert_same
+
+CASES = [
+    (warehouse.order_totals_job, warehouse.ORDER_TOTALS_SQL),
+    (warehouse.fact_orders_job, warehouse.FACT_ORDERS_SQL),
+    (warehouse.warehouse_kpis_job, warehouse.WAREHOUSE_KPIS_SQL),
+    (warehouse.customer_metrics_job, warehouse.CUSTOMER_METRICS_SQL),
+    (warehouse.product_sales_job, warehouse.PRODUCT_SALES_SQL),
+    (warehouse.dim_products_job, warehouse.DIM_PRODUCTS_SQL),
+    (rfm.customer_ranks_job, rfm.CUSTOMER_RANKS_ONLY_SQL),
+    (rfm.rfm_scores_job, rfm.RFM_SCORES_SQL),
+    (rfm.dim_customers_job, rfm.DIM_CUSTOMERS_SQL),
+    (rfm.segment_distribution_job, rfm.SEGMENT_DISTRIBUTION_SQL),
+    (rfm.segment_profile_job, rfm.SEGMENT_PROFILE_SQL),
+    (rfm.rfm_cell_counts_job, rfm.RFM_CELL_COUNTS_SQL),
+    (rfm.segment_tier_matrix_job, rfm.SEGMENT_TIER_MATRIX_SQL),
+    (rfm.top_customers_job, rfm.TOP_CUSTOMERS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, sf0001, job, sql):
+    assert_same(job(spark, sf0001), sql, sf0001)
