@@ -124,8 +124,10 @@ def product_profit(products: DataFrame, order_items: DataFrame) -> DataFrame:
     profit = revenue - units * cost, exact in cents, 0.00 when cost is unknown;
     margin = 100 * profit / revenue as a double, 0 without revenue or cost.
     """
-    sales = product_sales(order_items)
-    joined = products.join(sales, "product_id", "left")
+    sales = product_sales(order_items).withColumn("has_lines", F.lit(True))
+    joined = products.join(sales, "product_id", "left").withColumn(
+        "has_lines", F.coalesce(F.col("has_lines"), F.lit(False))
+    )
     revenue = amount_or_zero("revenue")
     units = F.coalesce(F.col("units_sold"), F.lit(0)).cast("long")
     profit = F.when(F.col("cost").isNull(), zero_amount()).otherwise(
@@ -256,7 +258,7 @@ SELECT product_id,
 FROM shop_order_items WHERE product_id IS NOT NULL GROUP BY product_id
 """
 
-DIM_PRODUCTS_SQL = f"""
+PRODUCT_PROFIT_SQL = f"""
 WITH s AS ({PRODUCT_SALES_SQL}),
 j AS (
   SELECT p.*, CAST(COALESCE(s.revenue, 0) AS DECIMAL(18,2)) AS rev,
@@ -266,9 +268,16 @@ k AS (
   SELECT *, CASE WHEN cost IS NULL THEN CAST(0 AS DECIMAL(18,2))
                  ELSE CAST(rev - units * cost AS DECIMAL(18,2)) END AS profit
   FROM j)
-SELECT product_id, product_name, category, sub_category, price, cost, rating, review_count,
+SELECT product_id, product_name, category, sub_category, price, cost, stock_quantity, supplier,
+       rating, review_count, created_at,
        rev AS revenue, units AS units_sold, profit,
        CASE WHEN cost IS NULL OR rev = 0 THEN 0.0
             ELSE CAST(profit AS DOUBLE) * 100.0 / CAST(rev AS DOUBLE) END AS profit_margin
 FROM k
 """
+
+DIM_PRODUCTS_SQL = f"""
+SELECT product_id, product_name, category, sub_category, price, cost, rating, review_count,
+       revenue, units_sold, profit, profit_margin
+FROM ({PRODUCT_PROFIT_SQL})
+"""
