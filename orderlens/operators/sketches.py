@@ -1,0 +1,55 @@
+"""One-pass approximate summaries.
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``capacity`` counters
+per partition (pandas inside each task), so the shuffle carries at most
+partitions x capacity rows however many lines there are. Summaries are
+mergeable: summed across partitions, every count is an underestimate by at most
+N / (capacity + 1), where N is the number of counted values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _misra_gries(batches: Iterator[pd.DataFrame], column: str, capacity: int) -> Iterator[pd.DataFrame]:
+    counters = pd.Series(dtype="int64")
+    seen = 0
+    for batch in batches:
+        values = batch[column].dropna()
+        seen += len(values)
+        if values.empty:
+            continue
+        counters = counters.add(values.astype("int64").value_counts(), fill_value=0).astype("int64")
+        if len(counters) > capacity:
+            # Decrement every counter by the (capacity+1)-th largest and drop the
+            # ones that reach zero: the Misra-Gries step, applied per batch.
+            cut = counters.nlargest(capacity + 1).iloc[-1]
+            counters = counters[counters > cut] - cut
+    out = pd.DataFrame(
+        {"value": counters.index.astype("int64"), "count": counters.values.astype("int64")}
+    )
+    total = pd.DataFrame({"value": pd.array([None], dtype="Int64"), "count": [seen]})
+    yield pd.concat([out, total], ignore_index=True)
+
+
+def heavy_hitters(df: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
+    """``value``, ``approx_count`` (an underestimate by at most N/(capacity+1)) and ``total`` N.
+
+    ``column`` must be integral; nulls are not counted.
+    """
+    summaries = df.select(F.col(column).cast("long").alias(column)).mapInPandas(
+        lambda it: _misra_gries(it, column, capacity), "value long, count long"
+    )
+    merged = summaries.groupBy("value").agg(F.sum("count").alias("approx_count"))
+    everything = Window.partitionBy()
+    return (
+        merged.withColumn(
+            "total", F.max(F.when(F.col("value").isNull(), F.col("approx_count"))).over(everything)
+        )
+        .where(F.col("value").isNotNull())
+    )
