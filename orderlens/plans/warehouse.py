@@ -118,13 +118,19 @@ def product_sales(order_items: DataFrame) -> DataFrame:
     )
 
 
-def product_profit(products: DataFrame, order_items: DataFrame) -> DataFrame:
+def product_profit(
+    products: DataFrame, order_items: DataFrame | None = None, sales: DataFrame | None = None
+) -> DataFrame:
     """Every catalog product with revenue, units, profit and margin.
 
-    profit = revenue - units * cost, exact in cents, 0.00 when cost is unknown;
-    margin = 100 * profit / revenue as a double, 0 without revenue or cost.
+    Sales come from ``order_items`` or, already aggregated, from ``sales``
+    (product_id, revenue, units_sold). profit = revenue - units * cost, exact
+    in cents, 0.00 when cost is unknown; margin = 100 * profit / revenue as a
+    double, 0 without revenue or cost.
     """
-    sales = product_sales(order_items).withColumn("has_lines", F.lit(True))
+    if sales is None:
+        sales = product_sales(order_items)
+    sales = sales.withColumn("has_lines", F.lit(True))
     joined = products.join(sales, "product_id", "left").withColumn(
         "has_lines", F.coalesce(F.col("has_lines"), F.lit(False))
     )
