@@ -50,6 +50,11 @@ def sf0001() -> str:
     return data_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return data_dir("odd")
+
+
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="orderlens-out-")
