@@ -68,13 +68,18 @@ def email_key(email: str = "email"):
 
 
 def duplicate_emails(customers: DataFrame) -> DataFrame:
-    keyed = customers.where(F.col("email").isNotNull()).select(
-        email_key().alias("email_key"), "customer_id"
+    # Distinct (key, customer) pairs first: they shuffle on both columns, so
+    # an address shared by a large share of customers is counted by partial
+    # aggregates rather than gathered in one task.
+    pairs = (
+        customers.where(F.col("email").isNotNull())
+        .select(email_key().alias("email_key"), "customer_id")
+        .distinct()
     )
     return (
-        keyed.groupBy("email_key")
+        pairs.groupBy("email_key")
         .agg(
-            F.count_distinct("customer_id").cast("long").alias("customers"),
+            F.count(F.lit(1)).cast("long").alias("customers"),
             F.min("customer_id").alias("first_customer_id"),
         )
         .where(F.col("customers") >= 2)

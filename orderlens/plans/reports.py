@@ -51,8 +51,15 @@ def filtered_fact(
     end_date=None,
     statuses: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Filter the orders first, then attach totals: fewer rows reach the join."""
+    """Filter the orders first, then attach totals: fewer rows reach the join.
+
+    With a filter, lines are first cut to the kept orders (a semi join on
+    order_id, which the aggregation by order_id then reuses), so a narrow date
+    range does not aggregate every line of the history.
+    """
     kept = filter_fact(orders, start_date, end_date, statuses)
+    if start_date is not None or end_date is not None or statuses is not None:
+        order_items = order_items.join(kept.select("order_id"), "order_id", "left_semi")
     return fact_orders(kept, order_items)
 
 
