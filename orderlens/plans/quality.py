@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import date_lit
@@ -259,32 +259,28 @@ def validate_sources(
 
     Writes ``<out_dir>/<table>/quarantined=false`` (clean rows) and
     ``quarantined=true`` (rows with the names of the rules they break) in one
-    pass per table, then counts rules from the quarantined rows alone.
+    pass per table; the per-rule counts are observed on that same write.
     """
     counts = []
     for table, flagged in flag_violations(shop, as_of).items():
-        path = f"{out_dir}/{table}"
+        rules = VALIDATION_RULES[table]
+        observation = Observation()
+        observed = flagged.observe(
+            observation,
+            *[
+                F.count_if(F.array_contains("broken_rules", rule)).alias(f"rule{i}")
+                for i, rule in enumerate(rules)
+            ],
+        )
         (
-            flagged.withColumn("quarantined", F.size("broken_rules") > 0)
+            observed.withColumn("quarantined", F.size("broken_rules") > 0)
             .write.mode("overwrite")
             .partitionBy("quarantined")
-            .parquet(path)
-        )
-        quarantined = spark.read.parquet(path).where(F.col("quarantined").cast("boolean"))
-        counts.append(
-            quarantined.select(F.lit(table).alias("table_name"), F.explode("broken_rules").alias("rule"))
+            .parquet(f"{out_dir}/{table}")
         )
-    found = counts[0]
-    for more in counts[1:]:
-        found = found.unionByName(more)
-    found = found.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("_n"))
-    all_rules = spark.createDataFrame(
-        [(t, r) for t, names in VALIDATION_RULES.items() for r in names],
-        "table_name string, rule string",
-    )
-    return all_rules.join(found, ["table_name", "rule"], "left").select(
-        "table_name", "rule", F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("violations")
-    )
+        found = observation.get
+        counts.extend((table, rule, int(found[f"rule{i}"])) for i, rule in enumerate(rules))
+    return spark.createDataFrame(counts, "table_name string, rule string, violations bigint")
 
 
 # ---------------------------------------------------------------- jobs

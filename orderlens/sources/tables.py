@@ -46,14 +46,25 @@ def schema_differences(found: StructType, declared: StructType) -> list[str]:
     return problems
 
 
+# (application id, path, declared schema) already checked in this process.
+_VERIFIED: set[tuple[str, str, str]] = set()
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType, name: str | None = None
 ) -> DataFrame:
-    """Read a Parquet table with ``schema``, failing on any mismatch."""
-    found = spark.read.parquet(path).schema
-    problems = schema_differences(found, schema)
-    if problems:
-        raise SchemaMismatchError(f"{name or path}: " + "; ".join(problems))
+    """Read a Parquet table with ``schema``, failing on any mismatch.
+
+    The stored schema is checked once per table and application; a table
+    replaced by an incompatible one later still fails when its columns are read.
+    """
+    key = (spark.sparkContext.applicationId, path, schema.json())
+    if key not in _VERIFIED:
+        found = spark.read.parquet(path).schema
+        problems = schema_differences(found, schema)
+        if problems:
+            raise SchemaMismatchError(f"{name or path}: " + "; ".join(problems))
+        _VERIFIED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
