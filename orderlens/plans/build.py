@@ -35,16 +35,10 @@ from orderlens.plans.warehouse import (
     warehouse_kpis,
 )
 from orderlens.schemas import FACT_ORDERS, SOURCE_TABLES
-from orderlens.session import new_run_dir, shared_root
-from orderlens.sources.csv import read_csv, write_csv
+from orderlens.session import new_run_dir
+from orderlens.sources.csv import publish_csv, read_csv
 from orderlens.sources.jdbc import export_tables
-from orderlens.sources.publish import (
-    COUNTS_SCHEMA,
-    commit,
-    new_version,
-    table_location,
-    write_counted,
-)
+from orderlens.sources.publish import Publication
 from orderlens.sources.tables import ShopTables
 
 RAW_TABLES = ["shop_customers", "shop_products", "shop_orders", "shop_order_items"]
@@ -62,29 +56,27 @@ def build_warehouse(
     Returns (table_name, rows). Errors propagate; nothing is committed unless
     all three tables were written.
     """
-    version = new_version()
-    counts: dict[str, int] = {}
-    fact_path = table_location(root, version, "fact_orders")
-    counts["fact_orders"] = write_counted(fact_orders(shop.orders, shop.order_items), fact_path)
-    fact = spark.read.schema(FACT_ORDERS).parquet(fact_path)
-
+    publication = Publication(spark, root)
+    publication.write("fact_orders", fact_orders(shop.orders, shop.order_items))
+    fact = spark.read.schema(FACT_ORDERS).parquet(publication.location("fact_orders"))
     scored = score_customers(customer_metrics(shop.customers, fact, as_of))
-    customers_path = table_location(root, version, "dim_customers")
-    counts["dim_customers"] = write_counted(dim_customers(shop.customers, scored), customers_path)
-    counts["dim_products"] = write_counted(
-        dim_products(shop.products, shop.order_items), table_location(root, version, "dim_products")
-    )
-    commit(spark, root, version, counts)
+    publication.write("dim_customers", dim_customers(shop.customers, scored))
+    publication.write("dim_products", dim_products(shop.products, shop.order_items))
+    counts = publication.commit()
 
     if report:
         kpis = warehouse_kpis(fact).first()
-        print("warehouse", version, {k: counts[k] for k in sorted(counts)})
+        print("warehouse", publication.version, {r[1]: r[2] for r in publication.records})
         print("kpis", kpis.asDict())
         segments = (
-            spark.read.parquet(customers_path).groupBy("rfm_segment").count().orderBy(F.desc("count")).collect()
+            publication.read("dim_customers")
+            .groupBy("rfm_segment")
+            .count()
+            .orderBy(F.desc("count"))
+            .collect()
         )
         print("segments", {row["rfm_segment"]: row["count"] for row in segments})
-    return spark.createDataFrame(sorted(counts.items()), COUNTS_SCHEMA)
+    return counts.orderBy("table_name")
 
 
 def load_counts(shop: ShopTables, tables: Sequence[str] = (*RAW_TABLES, "order_status_feed")) -> DataFrame:
@@ -106,21 +98,25 @@ def load_counts(shop: ShopTables, tables: Sequence[str] = (*RAW_TABLES, "order_s
 
 
 def csv_snapshot(spark: SparkSession, shop: ShopTables, out_dir: str) -> DataFrame:
-    """Write each raw table to ``<out_dir>/<table>`` as CSV and verify the round trip."""
+    """Snapshot each raw table as a CSV folder under ``out_dir`` and verify the round trip.
+
+    The four folders are published together as a new version of ``out_dir``.
+    """
     sources = {
         "shop_customers": shop.customers,
         "shop_products": shop.products,
         "shop_orders": shop.orders,
         "shop_order_items": shop.order_items,
     }
+    publication = Publication(spark, out_dir)
     results = []
     for name, df in sources.items():
-        path = f"{out_dir}/{name}"
-        written = write_csv(df, path)
-        back = read_csv(spark, path, SOURCE_TABLES[name])
+        written = publish_csv(publication, name, df)
+        back = read_csv(spark, publication.location(name), SOURCE_TABLES[name])
         read_back = back.count()
         differing = back.exceptAll(df).count()
         results.append((name, written, read_back, differing))
+    publication.commit()
     return spark.createDataFrame(
         results, "table_name string, rows_written bigint, rows_read_back bigint, rows_differing bigint"
     )
@@ -139,11 +135,12 @@ def filtered_export(
     end_date=None,
     statuses: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write the filtered fact as CSV to a folder stamped yyyyMMdd; returns the rows read back."""
+    """Publish the filtered fact as CSV under a folder stamped yyyyMMdd; returns the rows read back."""
     fact = filtered_fact(shop.orders, shop.order_items, start_date, end_date, statuses).select(*FACT_COLUMNS)
-    path = export_path(out_root, as_of)
-    write_csv(fact, path)
-    return read_csv(spark, path, FACT_ORDERS)
+    publication = Publication(spark, export_path(out_root, as_of))
+    publish_csv(publication, "orders", fact)
+    publication.commit()
+    return read_csv(spark, publication.location("orders"), FACT_ORDERS)
 
 
 def sales_report_set(
@@ -159,13 +156,14 @@ def sales_report_set(
 
     The filtered fact is written once and every filtered report reads it back;
     product and segment reports use all data, as the dashboard defines them.
+    All reports and the CSV export are committed together.
     """
-    fact_path = f"{out_root}/filtered_fact"
-    write_counted(
+    publication = Publication(spark, out_root)
+    publication.write(
+        "filtered_fact",
         filtered_fact(shop.orders, shop.order_items, start_date, end_date, statuses).select(*FACT_COLUMNS),
-        fact_path,
     )
-    fact = spark.read.schema(FACT_ORDERS).parquet(fact_path)
+    fact = spark.read.schema(FACT_ORDERS).parquet(publication.location("filtered_fact"))
     scored = score_customers(
         customer_metrics(shop.customers, fact_orders(shop.orders, shop.order_items), as_of)
     )
@@ -179,13 +177,15 @@ def sales_report_set(
         "segment_profile": segment_profile(scored),
         "recent_orders": recent_orders(fact),
     }
-    rows = []
     for name, df in reports.items():
-        path = f"{out_root}/{name}"
-        rows.append((name, write_counted(df, path), path))
-    export = export_path(out_root, as_of)
-    rows.append(("filtered_export", write_csv(fact, export), export))
-    return spark.createDataFrame(rows, "report string, rows bigint, path string")
+        publication.write(name, df)
+    export = f"export_{as_date(as_of):%Y%m%d}"
+    publish_csv(publication, export, fact)
+    publication.commit()
+    return spark.createDataFrame(
+        [(name, rows, path) for _, name, rows, path, _ in publication.records if name != "filtered_fact"],
+        "report string, rows bigint, path string",
+    )
 
 
 def export_warehouse(
@@ -209,16 +209,11 @@ def export_warehouse(
 # ---------------------------------------------------------------- jobs
 
 
-def _warehouse_root(spark: SparkSession, source_dir: str) -> str:
-    label = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in source_dir.strip("/"))
-    return f"{shared_root(spark)}/orderlens/warehouse/{label}"
-
-
 def build_warehouse_job(
     spark: SparkSession, source_dir: str, root: str | None = None, as_of: dt.date | str = EXTRACT_DATE
 ) -> DataFrame:
     return build_warehouse(
-        spark, ShopTables(spark, source_dir), root or _warehouse_root(spark, source_dir), as_of
+        spark, ShopTables(spark, source_dir), root or new_run_dir(spark, "warehouse"), as_of
     )
 
 

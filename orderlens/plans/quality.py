@@ -19,6 +19,7 @@ from orderlens.plans import EXTRACT_DATE
 from orderlens.plans.warehouse import order_totals
 from orderlens.schemas import AMOUNT, ORDERS
 from orderlens.session import new_run_dir
+from orderlens.sources.publish import Publication
 from orderlens.sources.tables import ShopTables
 
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]
@@ -257,10 +258,12 @@ def validate_sources(
 ) -> DataFrame:
     """Split each raw table into clean and quarantined rows and count violations.
 
-    Writes ``<out_dir>/<table>/quarantined=false`` (clean rows) and
-    ``quarantined=true`` (rows with the names of the rules they break) in one
-    pass per table; the per-rule counts are observed on that same write.
+    Each table is written once, partitioned into ``quarantined=false`` (clean
+    rows) and ``quarantined=true`` (rows with the names of the rules they
+    break), as one published version of ``out_dir``; the per-rule counts are
+    observed on that same write.
     """
+    publication = Publication(spark, out_dir)
     counts = []
     for table, flagged in flag_violations(shop, as_of).items():
         rules = VALIDATION_RULES[table]
@@ -272,14 +275,14 @@ def validate_sources(
                 for i, rule in enumerate(rules)
             ],
         )
-        (
-            observed.withColumn("quarantined", F.size("broken_rules") > 0)
-            .write.mode("overwrite")
-            .partitionBy("quarantined")
-            .parquet(f"{out_dir}/{table}")
+        publication.write(
+            table,
+            observed.withColumn("quarantined", F.size("broken_rules") > 0),
+            partition_by=["quarantined"],
         )
         found = observation.get
         counts.extend((table, rule, int(found[f"rule{i}"])) for i, rule in enumerate(rules))
+    publication.commit()
     return spark.createDataFrame(counts, "table_name string, rule string, violations bigint")
 
 
@@ -287,10 +290,11 @@ def validate_sources(
 
 
 def dedup_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the deduplicated orders under a new run folder and read them back."""
-    out = new_run_dir(spark, "dedup_orders") + "/orders"
-    dedup_orders(ShopTables(spark, source_dir).orders).write.mode("overwrite").parquet(out)
-    return spark.read.schema(ORDERS).parquet(out)
+    """Publish the deduplicated orders under a new run folder and read them back."""
+    publication = Publication(spark, new_run_dir(spark, "dedup_orders"))
+    publication.write("orders", dedup_orders(ShopTables(spark, source_dir).orders))
+    publication.commit()
+    return spark.read.schema(ORDERS).parquet(publication.location("orders"))
 
 
 def orphan_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:

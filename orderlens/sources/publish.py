@@ -1,9 +1,11 @@
 """Publishing sets of tables so readers never see a half-written set.
 
-Each publication writes every table under ``<root>/versions/<version>/<name>``
-and only then appends a commit record under ``<root>/_commits/<version>``.
-Readers resolve the newest committed version, so a run that stops part-way
-leaves the previous set in place, and a rerun simply publishes a new version.
+A :class:`Publication` writes each table of a set into a folder of its own,
+``<root>/versions/<version>-<attempt>/<name>``, that no earlier run used, and
+then appends one commit record per table under ``<root>/_commits``. Readers
+resolve the newest committed version, so a run that stops part-way leaves the
+previous set in place and a rerun simply commits a newer one. Nothing is ever
+deleted or overwritten: replacing a table means committing a newer version.
 Row counts come from ``observe`` on the writes themselves, not a second scan.
 """
 
@@ -11,37 +13,76 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "version string, table_name string, rows bigint"
+COMMIT_SCHEMA = "version string, table_name string, rows bigint, path string, fmt string"
 COUNTS_SCHEMA = "table_name string, rows bigint"
 
 
 def new_version() -> str:
     """A version id that sorts by creation time."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{time.time_ns():020d}"
 
 
-def table_location(root: str, version: str, name: str) -> str:
-    return f"{root}/versions/{version}/{name}"
-
-
-def write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options) -> int:
-    """Overwrite ``path`` with ``df`` and return the number of rows written."""
+def write_counted(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **options: str,
+) -> int:
+    """Write ``df`` to the new folder ``path`` and return the number of rows written."""
     observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").format(fmt).options(**options).save(path)
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.format(fmt).options(**options).save(path)
     return int(observation.get["rows"])
 
 
-def commit(spark: SparkSession, root: str, version: str, counts: dict[str, int]) -> None:
-    record = spark.createDataFrame(
-        [(version, name, int(rows)) for name, rows in counts.items()], COMMIT_SCHEMA
-    )
-    record.coalesce(1).write.mode("overwrite").json(f"{root}/_commits/{version}")
+class Publication:
+    """One version of a set of tables under ``root``, visible once committed."""
+
+    def __init__(self, spark: SparkSession, root: str, version: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.version = version or new_version()
+        self.folder = f"{self.root}/versions/{self.version}-{uuid.uuid4().hex[:8]}"
+        self.records: list[tuple[str, str, int, str, str]] = []
+
+    def location(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        fmt: str = "parquet",
+        partition_by: Sequence[str] = (),
+        **options: str,
+    ) -> int:
+        rows = write_counted(df, self.location(name), fmt, partition_by, **options)
+        self.records.append((self.version, name, rows, self.location(name), fmt))
+        return rows
+
+    def read(self, name: str) -> DataFrame:
+        """A table written by this publication (for reuse before the commit)."""
+        return self.spark.read.parquet(self.location(name))
+
+    def commit(self) -> DataFrame:
+        """Make the set visible; returns (table_name, rows)."""
+        record = self.spark.createDataFrame(self.records, COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(
+            f"{self.root}/_commits/{self.version}-{self.folder.rsplit('-', 1)[1]}"
+        )
+        return self.counts()
+
+    def counts(self) -> DataFrame:
+        return self.spark.createDataFrame([(r[1], r[2]) for r in self.records], COUNTS_SCHEMA)
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
@@ -67,18 +108,30 @@ def is_committed(spark: SparkSession, root: str, version: str) -> bool:
     return records.where(F.col("version") == version).limit(1).count() > 0
 
 
+def published_paths(spark: SparkSession, root: str, name: str) -> list[tuple[str, str]]:
+    """(version, path) of every committed copy of table ``name``, oldest first."""
+    records = committed(spark, root)
+    if records is None:
+        return []
+    rows = records.where(F.col("table_name") == name).select("version", "path").collect()
+    return sorted((r["version"], r["path"]) for r in rows)
+
+
 def publish(
     spark: SparkSession, root: str, tables: dict[str, DataFrame], version: str | None = None
 ) -> DataFrame:
     """Write ``tables`` as one new version and commit it; returns (table_name, rows)."""
-    version = version or new_version()
-    counts = {name: write_counted(df, table_location(root, version, name)) for name, df in tables.items()}
-    commit(spark, root, version, counts)
-    return spark.createDataFrame(list(counts.items()), COUNTS_SCHEMA)
+    publication = Publication(spark, root, version)
+    for name, df in tables.items():
+        publication.write(name, df)
+    return publication.commit()
 
 
 def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    version = version or latest_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"nothing has been published under {root}")
-    return spark.read.parquet(table_location(root, version, name))
+    """The newest committed copy of ``name`` (or the one of ``version``)."""
+    copies = published_paths(spark, root, name)
+    if version is not None:
+        copies = [c for c in copies if c[0] == version]
+    if not copies:
+        raise FileNotFoundError(f"no committed {name} under {root}")
+    return spark.read.parquet(copies[-1][1])

@@ -22,7 +22,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from orderlens.functions.dates import hours_between, utc_date, utc_hour_start, utc_midnight_seconds
 from orderlens.functions.money import ratio
@@ -150,16 +149,11 @@ class FeedPipeline:
                 "feed_latest", F.lit(None).cast("struct<event_time:timestamp,event_id:bigint,status:string>")
             )
         )
-        quarantine = f"{self.root}/quarantine"
-
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
-            known_orders = table.current().select("order_id")
-            (
-                batch.join(known_orders, "order_id", "left_anti")
-                .select(*FEED_COLUMNS)
-                .write.mode("overwrite")
-                .parquet(f"{quarantine}/batch={batch_id}")
-            )
+            def unknown() -> dict[str, DataFrame]:
+                known_orders = table.current().select("order_id")
+                return {"quarantine": batch.join(known_orders, "order_id", "left_anti").select(*FEED_COLUMNS)}
+
             newest = batch.groupBy("order_id").agg(latest_event().alias("_batch_latest"))
 
             def change(previous: DataFrame) -> DataFrame:
@@ -176,7 +170,7 @@ class FeedPipeline:
                     *[replaced[c].alias(c) if c in replaced else F.col(c) for c in previous.columns]
                 )
 
-            table.apply(batch_id, change)
+            table.apply(batch_id, change, unknown)
 
         query = (
             self._events_stream()
@@ -186,11 +180,7 @@ class FeedPipeline:
             .start()
         )
         self._run(query)
-        try:
-            quarantined = self.spark.read.schema(STATUS_FEED).parquet(quarantine)
-        except AnalysisException:
-            quarantined = self.spark.createDataFrame([], STATUS_FEED)
-        return table.current().drop("feed_latest"), quarantined
+        return table.current().drop("feed_latest"), table.side_table("quarantine", STATUS_FEED)
 
 
 # ------------------------------------------------------ results from state

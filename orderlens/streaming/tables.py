@@ -13,7 +13,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlens.sources.publish import is_committed, latest_version, publish, read_published
+from orderlens.sources.publish import (
+    Publication,
+    is_committed,
+    latest_version,
+    published_paths,
+    read_published,
+)
 
 DATA = "data"
 
@@ -53,22 +59,43 @@ class VersionedTable:
         self.keys = list(keys)
 
     def current(self) -> DataFrame | None:
-        version = latest_version(self.spark, self.root)
-        if version is None:
+        if latest_version(self.spark, self.root) is None:
             return None
-        return read_published(self.spark, self.root, DATA, version)
+        return read_published(self.spark, self.root, DATA)
 
     def initialise(self, df: DataFrame, version: str = "a000000000000") -> None:
         """Publish a starting version unless the table already has one."""
         if latest_version(self.spark, self.root) is None:
-            publish(self.spark, self.root, {DATA: df}, version)
-
-    def apply(self, batch_id: int, change: Callable[[DataFrame | None], DataFrame]) -> None:
-        """Publish ``change(current)`` as the version of ``batch_id``, once."""
+            publication = Publication(self.spark, self.root, version)
+            publication.write(DATA, df)
+            publication.commit()
+
+    def apply(
+        self,
+        batch_id: int,
+        change: Callable[[DataFrame | None], DataFrame],
+        side_tables: Callable[[], dict[str, DataFrame]] | None = None,
+    ) -> None:
+        """Publish ``change(current)`` as the version of ``batch_id``, once.
+
+        ``side_tables`` (built only when the batch is applied) are committed in
+        the same version, e.g. rows the batch set aside.
+        """
         version = batch_version(batch_id)
         if is_committed(self.spark, self.root, version):
             return
-        publish(self.spark, self.root, {DATA: change(self.current())}, version)
+        publication = Publication(self.spark, self.root, version)
+        publication.write(DATA, change(self.current()))
+        for name, df in (side_tables() if side_tables else {}).items():
+            publication.write(name, df)
+        publication.commit()
+
+    def side_table(self, name: str, schema) -> DataFrame:
+        """Every committed copy of side table ``name``, unioned."""
+        paths = [path for _, path in published_paths(self.spark, self.root, name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Replace the rows whose keys appear in ``rows`` and add the new ones."""

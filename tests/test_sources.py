@@ -71,7 +71,7 @@ def test_validation_splits_every_row(spark, odd, scratch):
         "shop_orders": shop.orders,
         "shop_order_items": shop.order_items,
     }.items():
-        written = spark.read.parquet(f"{scratch}/{table}")
+        written = read_published(spark, scratch, table)
         assert written.count() == source.count()
         clean = written.where(~F.col("quarantined").cast("boolean"))
         assert clean.where(F.size("broken_rules") > 0).count() == 0
