@@ -32,7 +32,7 @@ from orderlens.plans.warehouse import (
     customer_metrics,
     dim_products,
     fact_orders,
-    warehouse_kpis,
+    warehouse_kpis_sql,
 )
 from orderlens.schemas import FACT_ORDERS, SOURCE_TABLES
 from orderlens.session import new_run_dir
@@ -65,7 +65,7 @@ def build_warehouse(
     counts = publication.commit()
 
     if report:
-        kpis = warehouse_kpis(fact).first()
+        kpis = warehouse_kpis_sql(spark, fact, "built_fact_orders").first()
         print("warehouse", publication.version, {r[1]: r[2] for r in publication.records})
         print("kpis", kpis.asDict())
         segments = (

@@ -88,15 +88,22 @@ def filtered_kpis(fact: DataFrame) -> DataFrame:
 
 
 def orders_by_status(fact: DataFrame) -> DataFrame:
-    return segment_shares(fact, "status", "orders")
+    """Rows per status and share, largest first (a handful of rows to sort)."""
+    return segment_shares(fact, "status", "orders").orderBy(F.desc("orders"), "status")
 
 
 def revenue_by_payment(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("payment_method").agg(sum_amount("total_amount").alias("revenue"))
+    """Revenue per payment method, smallest first, as the dashboard bars show it."""
+    return (
+        fact.groupBy("payment_method")
+        .agg(sum_amount("total_amount").alias("revenue"))
+        .orderBy("revenue", "payment_method")
+    )
 
 
 def daily_revenue(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("order_date").agg(sum_amount("total_amount").alias("revenue"))
+    """Revenue per order date in date order, for the trend line."""
+    return fact.groupBy("order_date").agg(sum_amount("total_amount").alias("revenue")).orderBy("order_date")
 
 
 def top_products(products: DataFrame, order_items: DataFrame, k: int = 10) -> DataFrame:
@@ -114,7 +121,7 @@ def top_products(products: DataFrame, order_items: DataFrame, k: int = 10) -> Da
         "product_name",
         "category",
         "revenue",
-    )
+    ).orderBy("rank")
 
 
 def recent_orders(fact: DataFrame, k: int = 20) -> DataFrame:
@@ -123,7 +130,7 @@ def recent_orders(fact: DataFrame, k: int = 20) -> DataFrame:
     top = fact.orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *FACT_COLUMNS
-    )
+    ).orderBy("rank")
 
 
 # ---------------------------------------------------------------- jobs

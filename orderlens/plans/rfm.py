@@ -105,14 +105,20 @@ def dim_customers(customers: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def segment_distribution(scored: DataFrame) -> DataFrame:
-    return segment_shares(scored, "rfm_segment", "customers")
+    """Customers and share per segment, largest first."""
+    return segment_shares(scored, "rfm_segment", "customers").orderBy(F.desc("customers"), "rfm_segment")
 
 
 def segment_profile(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("rfm_segment").agg(
-        mean_as_double("total_spent").alias("avg_total_spent"),
-        mean_as_double("total_orders").alias("avg_total_orders"),
-        F.count(F.lit(1)).cast("long").alias("customers"),
+    """Mean spend, mean order count and size per segment, by segment name."""
+    return (
+        scored.groupBy("rfm_segment")
+        .agg(
+            mean_as_double("total_spent").alias("avg_total_spent"),
+            mean_as_double("total_orders").alias("avg_total_orders"),
+            F.count(F.lit(1)).cast("long").alias("customers"),
+        )
+        .orderBy("rfm_segment")
     )
 
 

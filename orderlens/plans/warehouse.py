@@ -72,6 +72,24 @@ def warehouse_kpis(fact: DataFrame) -> DataFrame:
     )
 
 
+# The headline KPI query as Spark SQL over a view named fact_orders.
+WAREHOUSE_KPIS_SPARK_SQL = """
+SELECT CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS total_customers,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS total_orders,
+       CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(18,2)) AS total_revenue,
+       COALESCE(try_divide(CAST(SUM(total_amount) AS DOUBLE), COUNT(*)), 0D) AS avg_order_value,
+       CAST(COUNT(DISTINCT CASE WHEN status = 'Completed' THEN order_id END) AS BIGINT)
+         AS completed_orders
+FROM fact_orders
+"""
+
+
+def warehouse_kpis_sql(spark: SparkSession, fact: DataFrame, view: str = "fact_orders") -> DataFrame:
+    """The KPI row computed by Spark SQL over ``fact`` registered as a temporary view."""
+    fact.createOrReplaceTempView(view)
+    return spark.sql(WAREHOUSE_KPIS_SPARK_SQL.replace("FROM fact_orders", f"FROM {view}"))
+
+
 def customer_metrics(
     customers: DataFrame, fact: DataFrame, as_of: dt.date | str = EXTRACT_DATE
 ) -> DataFrame:

@@ -50,6 +50,31 @@ def write_table(
     return int(observation.get["rows"])
 
 
+def read_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    connection: Mapping[str, str],
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a database table, split into ``num_partitions`` range queries on a numeric key.
+
+    Without a partition column the table is read by a single query.
+    """
+    reader = spark.read.format("jdbc").options(**connection, url=url, dbtable=table)
+    if partition_column is not None:
+        reader = reader.options(
+            partitionColumn=partition_column,
+            lowerBound=str(lower_bound),
+            upperBound=str(upper_bound),
+            numPartitions=str(num_partitions or 1),
+        )
+    return reader.load()
+
+
 def count_table(spark: SparkSession, url: str, table: str, connection: Mapping[str, str]) -> int:
     """Rows in a database table, counted by the database."""
     counted = (
