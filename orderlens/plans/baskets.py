@@ -45,6 +45,38 @@ def product_pair_counts(order_items: DataFrame, min_orders: int = 5) -> DataFram
     )
 
 
+def product_affinity_lift(order_items: DataFrame, min_orders: int = 5) -> DataFrame:
+    """Confidence both ways and lift of the pairs bought together in min_orders orders.
+
+    confidence_a_b = orders with both / orders with a; lift = orders with both
+    * baskets / (orders with a * orders with b). Per-product basket counts
+    are joined twice, by product id, to the (already filtered) pairs.
+    """
+    baskets = (
+        order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    )
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    total = baskets.select("order_id").distinct().count()
+    pairs = product_pair_counts(order_items, min_orders).select("product_a", "product_b", "orders_together")
+    a = per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("orders_a"))
+    b = per_product.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("orders_b"))
+    joined = pairs.join(a, "product_a", "inner").join(b, "product_b", "inner")
+    return joined.select(
+        "product_a",
+        "product_b",
+        "orders_together",
+        F.col("orders_a").cast("long").alias("orders_a"),
+        F.col("orders_b").cast("long").alias("orders_b"),
+        ratio("orders_together", "orders_a").alias("confidence_a_b"),
+        ratio("orders_together", "orders_b").alias("confidence_b_a"),
+        ratio(F.col("orders_together") * F.lit(float(total)), F.col("orders_a") * F.col("orders_b")).alias("lift"),
+    )
+
+
+def product_affinity_lift_job(spark: SparkSession, source_dir: str, min_orders: int = 5) -> DataFrame:
+    return product_affinity_lift(ShopTables(spark, source_dir).order_items, min_orders)
+
+
 def product_pair_counts_job(spark: SparkSession, source_dir: str, min_orders: int = 5) -> DataFrame:
     return product_pair_counts(ShopTables(spark, source_dir).order_items, min_orders)
 
@@ -59,3 +91,16 @@ SELECT product_a, product_b, CAST(together AS BIGINT) AS orders_together,
        CAST(together AS DOUBLE) / n.baskets AS support
 FROM p, n
 """
+
+PRODUCT_AFFINITY_LIFT_SQL = f"""
+WITH b AS (SELECT DISTINCT order_id, product_id FROM shop_order_items WHERE product_id IS NOT NULL),
+n AS (SELECT COUNT(DISTINCT order_id) AS baskets FROM b),
+per AS (SELECT product_id, COUNT(*) AS orders FROM b GROUP BY product_id),
+p AS ({PRODUCT_PAIR_COUNTS_SQL})
+SELECT p.product_a, p.product_b, p.orders_together,
+       CAST(pa.orders AS BIGINT) AS orders_a, CAST(pb.orders AS BIGINT) AS orders_b,
+       CAST(p.orders_together AS DOUBLE) / pa.orders AS confidence_a_b,
+       CAST(p.orders_together AS DOUBLE) / pb.orders AS confidence_b_a,
+       CAST(p.orders_together AS DOUBLE) * n.baskets / (pa.orders * pb.orders) AS lift
+FROM p JOIN per pa ON pa.product_id = p.product_a JOIN per pb ON pb.product_id = p.product_b, n
+"""

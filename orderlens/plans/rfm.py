@@ -16,12 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import mean_as_double
+from orderlens.functions.money import amount_or_zero, mean_as_double, ratio
 from orderlens.functions.rfm import quartile_bucket, rfm_code, segment_label
 from orderlens.operators.ranking import exact_rank
 from orderlens.plans import EXTRACT_DATE
 from orderlens.plans.warehouse import (
     CUSTOMER_METRICS_SQL,
+    FACT_ORDERS_SQL,
     customer_metrics,
     fact_orders,
     segment_shares,
@@ -165,6 +166,29 @@ def top_customers(customers: DataFrame, scored: DataFrame, k: int = 10) -> DataF
     )
 
 
+def segment_payment_mix(fact: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per RFM segment and payment method: order rows, revenue and the share of
+    the segment's revenue. Fact rows of unregistered customers are left out.
+
+    Fact rows are reduced per (customer, payment method) before meeting the
+    one-row-per-customer segments, so a hot customer costs a partial aggregate.
+    """
+    per_customer = fact.groupBy("customer_id", "payment_method").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("total_amount").alias("_revenue")
+    )
+    segments = scored.select("customer_id", "rfm_segment")
+    mix = (
+        per_customer.join(segments, "customer_id", "inner")
+        .groupBy("rfm_segment", "payment_method")
+        .agg(
+            F.sum("_orders").cast("long").alias("orders"),
+            amount_or_zero(F.sum("_revenue")).alias("revenue"),
+        )
+    )
+    segment_total = F.sum("revenue").over(Window.partitionBy("rfm_segment"))
+    return mix.withColumn("revenue_share", ratio(F.col("revenue"), segment_total))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -224,6 +248,13 @@ def top_customers_job(
     return top_customers(scores.shop.customers, scores.scored, k)
 
 
+
+def segment_payment_mix_job(
+    spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE
+) -> DataFrame:
+    scores = _scores(spark, source_dir, as_of)
+    return segment_payment_mix(fact_orders(scores.shop.orders, scores.shop.order_items), scores.scored)
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -305,3 +336,16 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY s.total_spent DESC, s.customer_id) AS IN
 FROM ({SCORED_CUSTOMERS_SQL}) s JOIN shop_customers c ON s.customer_id = c.customer_id
 ORDER BY s.total_spent DESC, s.customer_id LIMIT 10
 """
+
+SEGMENT_PAYMENT_MIX_SQL = f"""
+WITH f AS ({FACT_ORDERS_SQL}),
+m AS (
+  SELECT s.rfm_segment, f.payment_method, CAST(COUNT(*) AS BIGINT) AS orders,
+         CAST(SUM(f.total_amount) AS DECIMAL(18,2)) AS revenue
+  FROM f JOIN ({SCORED_CUSTOMERS_SQL}) s ON f.customer_id = s.customer_id
+  GROUP BY 1, 2)
+SELECT rfm_segment, payment_method, orders, revenue,
+       COALESCE(CAST(revenue AS DOUBLE) / NULLIF(CAST(SUM(revenue) OVER (PARTITION BY rfm_segment) AS DOUBLE), 0), 0)
+         AS revenue_share
+FROM m
+"""

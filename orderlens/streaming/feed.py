@@ -262,6 +262,30 @@ def status_snapshot_disagreement(
     )
 
 
+def status_transition_counts(feed: DataFrame) -> DataFrame:
+    """How often each status follows another within an order's event history.
+
+    Events count once; within an order they are ordered by (event_time,
+    event_id). Each event is numbered by an exact per-order rank (range
+    partitioned, so even a very busy order is spread over several tasks) and
+    joined to the event numbered one higher: a lag without gathering an order's
+    events in one task.
+    """
+    from orderlens.operators.ranking import exact_rank
+
+    events = feed.dropDuplicates(["event_id"]).select("order_id", "event_id", "event_time", "status")
+    ranked = exact_rank(events, ["event_time", "event_id"], group_by=["order_id"], rank_col="seq")
+    earlier = ranked.select("order_id", (F.col("seq") + 1).alias("seq"), F.col("status").alias("from_status"))
+    steps = ranked.join(earlier, ["order_id", "seq"], "inner").select(
+        "order_id", "from_status", F.col("status").alias("to_status")
+    )
+    per_order = steps.groupBy("from_status", "to_status", "order_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_order.groupBy("from_status", "to_status").agg(
+        F.sum("_n").cast("long").alias("transitions"),
+        F.count(F.lit(1)).cast("long").alias("orders"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -325,6 +349,10 @@ def status_snapshot_disagreement_job(
     return status_snapshot_disagreement(shop.status_feed, shop.orders, as_of)
 
 
+
+def status_transition_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return status_transition_counts(ShopTables(spark, source_dir).status_feed)
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _EVENTS = "(SELECT DISTINCT * FROM order_status_feed)"
@@ -411,3 +439,13 @@ FROM f LEFT JOIN ({_LATEST}) l ON f.order_id = l.order_id
 
 
 FACT_ORDERS_STATUS_MERGE_SQL = _fact_status_merge_sql()
+
+STATUS_TRANSITION_COUNTS_SQL = f"""
+WITH e AS (
+  SELECT order_id, status,
+         LAG(status) OVER (PARTITION BY order_id ORDER BY event_time, event_id) AS from_status
+  FROM {_EVENTS})
+SELECT from_status, status AS to_status, CAST(COUNT(*) AS BIGINT) AS transitions,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders
+FROM e WHERE from_status IS NOT NULL GROUP BY 1, 2
+"""

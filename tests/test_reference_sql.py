@@ -84,6 +84,9 @@ CASES = [
     (feed.late_event_report_job, feed.LATE_EVENT_REPORT_SQL),
     (feed.fact_orders_status_merge_job, feed.FACT_ORDERS_STATUS_MERGE_SQL),
     (feed.status_snapshot_disagreement_job, feed.STATUS_SNAPSHOT_DISAGREEMENT_SQL),
+    (feed.status_transition_counts_job, feed.STATUS_TRANSITION_COUNTS_SQL),
+    (baskets.product_affinity_lift_job, baskets.PRODUCT_AFFINITY_LIFT_SQL),
+    (rfm.segment_payment_mix_job, rfm.SEGMENT_PAYMENT_MIX_SQL),
 ]
 
 
