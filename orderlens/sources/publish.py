@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from orderlens.sources.files import exists
+
 COMMIT_SCHEMA = "version string, table_name string, rows bigint, path string, fmt string"
 COUNTS_SCHEMA = "table_name string, rows bigint"
 
@@ -87,6 +89,8 @@ class Publication:
 
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
     """All commit records under ``root``, or None before the first commit."""
+    if not exists(spark, f"{root}/_commits"):
+        return None
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits/*/*.json")
     except AnalysisException:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderlens.sources.files import is_directory
 from orderlens.sources.publish import (
     Publication,
     is_committed,
@@ -28,14 +29,6 @@ def batch_version(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the Hadoop file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(hadoop_path).isDirectory())
-
-
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None):
     """A streaming read of a Parquet table stored as one file or as a folder of files.
 
