@@ -32,7 +32,7 @@ def dedup_orders(orders: DataFrame) -> DataFrame:
 
 def orphan_order_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Order ids with lines but no order row: line count, amount and units."""
-    orphans = order_items.join(orders.select("order_id"), "order_id", "left_anti")
+    orphans = order_items.join(orders.select("order_id").distinct(), "order_id", "left_anti")
     return orphans.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         sum_amount("total_amount").alias("amount"),
@@ -41,18 +41,22 @@ def orphan_order_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def orders_without_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    empty = orders.join(order_items.select("order_id"), "order_id", "left_anti")
+    empty = orders.join(order_items.select("order_id").distinct(), "order_id", "left_anti")
     return empty.dropDuplicates(["order_id"]).select("order_id", "customer_id", "order_date", "status")
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return customers.join(orders.select("customer_id"), "customer_id", "left_anti").select(
+    # Distinct buyer ids first: a reseller's many orders collapse before the shuffle.
+    buyers = orders.select("customer_id").distinct()
+    return customers.join(buyers, "customer_id", "left_anti").select(
         "customer_id", "signup_date", "customer_segment", "is_active"
     )
 
 
 def unsold_products(products: DataFrame, order_items: DataFrame) -> DataFrame:
-    unsold = products.join(order_items.select("product_id"), "product_id", "left_anti")
+    # Distinct sold ids first: a best seller's lines collapse before the shuffle.
+    sold = order_items.select("product_id").distinct()
+    unsold = products.join(sold, "product_id", "left_anti")
     return unsold.select(
         "product_id",
         "category",
@@ -118,7 +122,7 @@ def unknown_customer_orders(
     """Per unregistered customer id: distinct orders and their revenue (copies once)."""
     unknown = (
         orders.select("order_id", "customer_id")
-        .join(customers.select("customer_id"), "customer_id", "left_anti")
+        .join(customers.select("customer_id").distinct(), "customer_id", "left_anti")
         .dropDuplicates(["order_id"])
     )
     totals = order_totals(order_items).select("order_id", "total_amount")

@@ -59,7 +59,7 @@ def filtered_fact(
     """
     kept = filter_fact(orders, start_date, end_date, statuses)
     if start_date is not None or end_date is not None or statuses is not None:
-        order_items = order_items.join(kept.select("order_id"), "order_id", "left_semi")
+        order_items = order_items.join(kept.select("order_id").distinct(), "order_id", "left_semi")
     return fact_orders(kept, order_items)
 
 

@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Private folders chosen for local sessions without the setting, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
@@ -27,17 +30,19 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Uses ``spark.checkpoint.dir``; on a local master without that setting a new
-    private folder is made, because there every task sees the same disk.
-    On a cluster the setting is required.
+    Uses ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
+    SparkContext); on a local master without either a new private folder is
+    made, because there every task sees the same disk. On a cluster the
+    setting is required.
     """
-    root = _conf(spark, CHECKPOINT_CONF)
+    root = _conf(spark, CHECKPOINT_CONF) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="orderlens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        return root
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="orderlens-")
+        return _LOCAL_ROOTS[app]
     raise RuntimeError(
         f"{CHECKPOINT_CONF} is not set; jobs need a folder every executor can reach"
     )

@@ -213,7 +213,7 @@ def fulfillment_times(state: DataFrame) -> DataFrame:
 
 
 def feed_unknown_orders(state: DataFrame, orders: DataFrame) -> DataFrame:
-    return state.join(orders.select("order_id"), "order_id", "left_anti").select(
+    return state.join(orders.select("order_id").distinct(), "order_id", "left_anti").select(
         "order_id", F.col("events").cast("long").alias("events"), "first_event_time", "last_event_time"
     )
 
