@@ -9,10 +9,13 @@ events table as a stream and keep keyed aggregates up to date:
 * per order: latest event, event count, arrival and status milestones;
 * per (hour, status, order): events in the hour the change really happened;
 * per arrival day: events, late events and the largest delay;
-* the order fact, whose status is replaced by the latest feed status.
+* the latest feed status of every known order, merged into the order fact.
 
-Every query checkpoints its progress; results are versioned tables committed
-per micro-batch, so a restart neither loses nor repeats events.
+Every query checkpoints its progress. Keyed results live in merge-on-read
+tables that each micro-batch extends by one committed delta holding the
+current rows of the keys it changed (see :mod:`orderlens.streaming.tables`),
+so a batch costs work in proportion to the batch and a restart neither loses
+nor repeats events.
 """
 
 from __future__ import annotations
@@ -30,9 +33,9 @@ from orderlens.plans.warehouse import fact_orders
 from orderlens.schemas import STATUS_FEED
 from orderlens.session import new_run_dir
 from orderlens.sources.tables import ShopTables
-from orderlens.streaming.tables import VersionedTable, read_stream
+from orderlens.sources.publish import Publication, latest_version, read_published
+from orderlens.streaming.tables import KeyedTable, read_stream
 
-FEED_COLUMNS = [f.name for f in STATUS_FEED.fields]
 LATE_AFTER_HOURS = 24
 
 
@@ -67,12 +70,13 @@ class FeedPipeline:
     def _events_stream(self) -> DataFrame:
         return self.spark.readStream.schema(STATUS_FEED).parquet(self.events_path)
 
-    def _keyed_aggregate(self, name: str, keys: list[str], frame: DataFrame, aggregates: list) -> VersionedTable:
-        table = VersionedTable(self.spark, f"{self.root}/{name}", keys)
+    def _keyed_aggregate(self, name: str, keys: list[str], frame: DataFrame, aggregates: list) -> KeyedTable:
+        """Keep ``aggregates`` per key in Spark's state store; append each batch's changes."""
         updates = frame.groupBy(*keys).agg(*aggregates)
+        table = KeyedTable(self.spark, f"{self.root}/{name}", keys, updates.schema)
         query = (
             updates.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: table.upsert(batch_id, batch))
+            .foreachBatch(lambda batch, batch_id: table.append(batch_id, batch))
             .option("checkpointLocation", self._checkpoint(name))
             .trigger(availableNow=True)
             .start()
@@ -141,46 +145,46 @@ class FeedPipeline:
     def merge_into_fact(self, fact: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Keep ``fact`` (one row per order) current with the latest feed status.
 
-        Returns the merged fact and the quarantined events of unknown orders.
+        The extract fact is stored once as the base; the stream keeps the
+        latest event of every known order in the state store and appends the
+        changed orders to a keyed status table; events of orders missing from
+        the fact go, exactly once, to a quarantine table. Returns the merged
+        fact (base joined with the status table on order_id) and the
+        quarantined events.
         """
-        table = VersionedTable(self.spark, f"{self.root}/fact", ["order_id"])
-        table.initialise(
-            fact.withColumn("status_source", F.lit("extract")).withColumn(
-                "feed_latest", F.lit(None).cast("struct<event_time:timestamp,event_id:bigint,status:string>")
-            )
-        )
-        def merge_batch(batch: DataFrame, batch_id: int) -> None:
-            def unknown() -> dict[str, DataFrame]:
-                known_orders = table.current().select("order_id")
-                return {"quarantine": batch.join(known_orders, "order_id", "left_anti").select(*FEED_COLUMNS)}
-
-            newest = batch.groupBy("order_id").agg(latest_event().alias("_batch_latest"))
-
-            def change(previous: DataFrame) -> DataFrame:
-                merged = previous.join(newest, "order_id", "left")
-                newer = F.col("_batch_latest").isNotNull() & (
-                    F.col("feed_latest").isNull() | (F.col("_batch_latest") > F.col("feed_latest"))
-                )
-                replaced = {
-                    "status": F.when(newer, F.col("_batch_latest.status")).otherwise(F.col("status")),
-                    "status_source": F.when(newer, F.lit("feed")).otherwise(F.col("status_source")),
-                    "feed_latest": F.when(newer, F.col("_batch_latest")).otherwise(F.col("feed_latest")),
-                }
-                return merged.select(
-                    *[replaced[c].alias(c) if c in replaced else F.col(c) for c in previous.columns]
-                )
-
-            table.apply(batch_id, change, unknown)
+        base_root = f"{self.root}/fact_base"
+        if latest_version(self.spark, base_root) is None:
+            publication = Publication(self.spark, base_root)
+            publication.write("fact", fact)
+            publication.commit()
+        base = read_published(self.spark, base_root, "fact")
+        known = base.select("order_id")
+        events = self._events_stream()
 
-        query = (
-            self._events_stream()
-            .writeStream.foreachBatch(merge_batch)
-            .option("checkpointLocation", self._checkpoint("fact"))
+        quarantine = (
+            events.join(known, "order_id", "left_anti")
+            .writeStream.format("parquet")
+            .option("path", f"{self.root}/quarantine")
+            .option("checkpointLocation", self._checkpoint("quarantine"))
             .trigger(availableNow=True)
             .start()
         )
-        self._run(query)
-        return table.current().drop("feed_latest"), table.side_table("quarantine", STATUS_FEED)
+        self._run(quarantine)
+        statuses = self._keyed_aggregate(
+            "feed_status", ["order_id"], events.join(known, "order_id", "left_semi"), [latest_event()]
+        )
+        latest = statuses.current()
+        merged = base.join(latest, "order_id", "left").select(
+            *[
+                F.coalesce(F.col("latest.status"), F.col("status")).alias("status")
+                if c == "status"
+                else F.col(c)
+                for c in base.columns
+            ],
+            F.when(F.col("latest").isNotNull(), F.lit("feed")).otherwise(F.lit("extract")).alias("status_source"),
+        )
+        quarantined = self.spark.read.schema(STATUS_FEED).parquet(f"{self.root}/quarantine")
+        return merged, quarantined
 
 
 # ------------------------------------------------------ results from state

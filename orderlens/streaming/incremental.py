@@ -1,11 +1,11 @@
 """Keeping the warehouse current as orders and lines arrive.
 
-Order lines, the largest input, are read as a stream and folded into two small
-keyed tables of partial sums (per order: amount and lines naming a product;
-per product: revenue and units). Sums merge, so each micro-batch only adds its
-own partial aggregates; the batch's version is committed last, so a restart
-neither loses nor repeats a batch. Order rows are appended exactly once by the
-streaming file sink. ``refresh`` then derives the fact and both dimensions from
+Order lines, the largest input, are read as a stream and aggregated in Spark's
+state store per order (amount, lines naming a product) and per product
+(revenue, units); each micro-batch appends the changed sums to a keyed
+merge-on-read table as one committed delta, so a restart neither loses nor
+repeats a batch. Order rows are appended exactly once by the streaming file
+sink. ``refresh`` then derives the fact and both dimensions from
 that state, with no pass over the raw lines, and publishes them as one version.
 RFM scores always rank all customers, so they are recomputed on each refresh.
 """
@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.functions.money import amount_or_zero
 from orderlens.plans import EXTRACT_DATE
@@ -25,7 +26,7 @@ from orderlens.schemas import AMOUNT, ORDER_ITEMS, ORDERS
 from orderlens.session import new_run_dir
 from orderlens.sources.publish import publish
 from orderlens.sources.tables import ShopTables
-from orderlens.streaming.tables import VersionedTable, read_stream
+from orderlens.streaming.tables import KeyedTable, read_stream
 
 DIM_PRODUCT_COLUMNS = [
     "product_id", "product_name", "category", "sub_category", "price", "cost",
@@ -33,15 +34,20 @@ DIM_PRODUCT_COLUMNS = [
 ]
 
 
-def _add_partials(previous: DataFrame | None, partials: DataFrame, key: str) -> DataFrame:
-    if previous is None:
-        return partials
-    measures = [c for c in partials.columns if c != key]
-    return (
-        previous.unionByName(partials)
-        .groupBy(key)
-        .agg(*[F.sum(c).cast(partials.schema[c].dataType).alias(c) for c in measures])
-    )
+ORDER_TOTALS = StructType(
+    [
+        StructField("order_id", LongType()),
+        StructField("total_amount", AMOUNT),
+        StructField("item_count", LongType()),
+    ]
+)
+PRODUCT_SALES = StructType(
+    [
+        StructField("product_id", LongType()),
+        StructField("revenue", AMOUNT),
+        StructField("units_sold", LongType()),
+    ]
+)
 
 
 class IncrementalWarehouse:
@@ -60,8 +66,8 @@ class IncrementalWarehouse:
         self.customers = customers
         self.products = products
         self.as_of = as_of
-        self.order_totals = VersionedTable(spark, f"{self.root}/order_totals", ["order_id"])
-        self.product_sales = VersionedTable(spark, f"{self.root}/product_sales", ["product_id"])
+        self.order_totals = KeyedTable(spark, f"{self.root}/order_totals", ["order_id"], ORDER_TOTALS)
+        self.product_sales = KeyedTable(spark, f"{self.root}/product_sales", ["product_id"], PRODUCT_SALES)
 
     @property
     def orders_path(self) -> str:
@@ -76,33 +82,37 @@ class IncrementalWarehouse:
         if query.exception() is not None:
             raise query.exception()
 
-    def ingest_lines(self, lines: DataFrame) -> None:
-        """Fold a stream of order lines into the per-order and per-product sums."""
-
-        def fold(batch: DataFrame, batch_id: int) -> None:
-            per_order = batch.groupBy("order_id").agg(
-                F.sum(amount_or_zero("total_amount")).cast(AMOUNT).alias("total_amount"),
-                F.count("product_id").cast("long").alias("item_count"),
-            )
-            per_product = (
-                batch.where(F.col("product_id").isNotNull())
-                .groupBy("product_id")
-                .agg(
-                    F.sum(amount_or_zero("total_amount")).cast(AMOUNT).alias("revenue"),
-                    F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units_sold"),
-                )
-            )
-            self.order_totals.apply(batch_id, lambda prev: _add_partials(prev, per_order, "order_id"))
-            self.product_sales.apply(batch_id, lambda prev: _add_partials(prev, per_product, "product_id"))
-
+    def _aggregate_into(self, name: str, table: KeyedTable, updates: DataFrame) -> None:
         query = (
-            lines.writeStream.foreachBatch(fold)
-            .option("checkpointLocation", self._checkpoint("lines"))
+            updates.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: table.append(batch_id, batch))
+            .option("checkpointLocation", self._checkpoint(name))
             .trigger(availableNow=True)
             .start()
         )
         self._wait(query)
 
+    def ingest_lines(self, lines: DataFrame) -> None:
+        """Keep per-order and per-product sums of a stream of order lines."""
+        self._aggregate_into(
+            "order_totals",
+            self.order_totals,
+            lines.groupBy("order_id").agg(
+                F.sum(amount_or_zero("total_amount")).cast(AMOUNT).alias("total_amount"),
+                F.count("product_id").cast("long").alias("item_count"),
+            ),
+        )
+        self._aggregate_into(
+            "product_sales",
+            self.product_sales,
+            lines.where(F.col("product_id").isNotNull())
+            .groupBy("product_id")
+            .agg(
+                F.sum(amount_or_zero("total_amount")).cast(AMOUNT).alias("revenue"),
+                F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units_sold"),
+            ),
+        )
+
     def ingest_orders(self, orders: DataFrame) -> None:
         """Append a stream of order rows, each exactly once, to the stored orders."""
         query = (
@@ -118,8 +128,6 @@ class IncrementalWarehouse:
     def fact(self) -> DataFrame:
         orders = self.spark.read.parquet(self.orders_path)
         totals = self.order_totals.current()
-        if totals is None:
-            totals = self.spark.createDataFrame([], "order_id bigint, total_amount decimal(18,2), item_count bigint")
         return orders.join(totals, "order_id", "left").select(
             "order_id",
             "customer_id",
@@ -132,8 +140,6 @@ class IncrementalWarehouse:
 
     def dim_products(self) -> DataFrame:
         sales = self.product_sales.current()
-        if sales is None:
-            sales = self.spark.createDataFrame([], "product_id bigint, revenue decimal(18,2), units_sold bigint")
         return product_profit(self.products, sales=sales).select(*DIM_PRODUCT_COLUMNS)
 
     def refresh(self) -> DataFrame:

@@ -1,28 +1,30 @@
-"""Tables updated in place by streaming micro-batches.
-
-A :class:`VersionedTable` keeps committed versions (see
-:mod:`orderlens.sources.publish`); micro-batch ``b`` writes version ``b`` and
-commits it last. A batch replayed after a restart finds its version already
-committed and does nothing, so each batch is applied exactly once.
+"""Keyed tables kept current by streaming micro-batches, merge on read.
+
+A :class:`KeyedTable` is a compacted base plus append-only deltas. Micro-batch
+``b`` appends the full current rows of the keys it changed as one committed
+delta (see :mod:`orderlens.sources.publish`), so a batch costs work in
+proportion to the batch, not to the table. A batch replayed after a restart
+finds its delta already committed and does nothing: each batch is applied
+exactly once. Readers take, per key, the row of the newest delta that holds the
+key, else the base row. Every ``compact_every`` batches the resolved table is
+written as a new base, which bounds the deltas a reader has to merge.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.sources.files import is_directory
-from orderlens.sources.publish import (
-    Publication,
-    is_committed,
-    latest_version,
-    published_paths,
-    read_published,
-)
+from orderlens.sources.publish import Publication, committed
 
-DATA = "data"
+BASE = "base"
+DELTA = "delta"
+# Version of a base written before any batch (it sorts before every batch).
+INITIAL = "a000000000000"
 
 
 def batch_version(batch_id: int) -> str:
@@ -43,60 +45,90 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-class VersionedTable:
-    """A keyed table whose every micro-batch publishes one committed version."""
+class KeyedTable:
+    """Rows keyed by ``keys``: a compacted base plus one committed delta per batch."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        schema: StructType,
+        compact_every: int = 50,
+    ):
         self.spark = spark
-        self.root = root
+        self.root = root.rstrip("/")
         self.keys = list(keys)
-
-    def current(self) -> DataFrame | None:
-        if latest_version(self.spark, self.root) is None:
-            return None
-        return read_published(self.spark, self.root, DATA)
-
-    def initialise(self, df: DataFrame, version: str = "a000000000000") -> None:
-        """Publish a starting version unless the table already has one."""
-        if latest_version(self.spark, self.root) is None:
-            publication = Publication(self.spark, self.root, version)
-            publication.write(DATA, df)
+        self.schema = schema
+        self.compact_every = compact_every
+
+    # ------------------------------------------------------------ metadata
+
+    def _records(self) -> list:
+        records = committed(self.spark, self.root)
+        return [] if records is None else records.collect()
+
+    def _layout(self, records=None) -> tuple[tuple[str, str] | None, list[tuple[str, str]]]:
+        """(newest base (version, path) or None, deltas newer than it, oldest first)."""
+        records = self._records() if records is None else records
+        bases = sorted((r["version"], r["path"]) for r in records if r["table_name"] == BASE)
+        base = bases[-1] if bases else None
+        floor = base[0] if base else ""
+        deltas = sorted(
+            {(r["version"], r["path"]) for r in records if r["table_name"] == DELTA and r["version"] > floor}
+        )
+        return base, deltas
+
+    # ------------------------------------------------------------- writing
+
+    def initialise(self, df: DataFrame) -> None:
+        """Publish ``df`` as the starting base unless the table already has data."""
+        if not self._records():
+            publication = Publication(self.spark, self.root, INITIAL)
+            publication.write(BASE, df.select(*self.schema.fieldNames()))
             publication.commit()
 
-    def apply(
-        self,
-        batch_id: int,
-        change: Callable[[DataFrame | None], DataFrame],
-        side_tables: Callable[[], dict[str, DataFrame]] | None = None,
-    ) -> None:
-        """Publish ``change(current)`` as the version of ``batch_id``, once.
-
-        ``side_tables`` (built only when the batch is applied) are committed in
-        the same version, e.g. rows the batch set aside.
-        """
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Commit ``rows`` (current values of the keys batch ``batch_id`` changed), once."""
         version = batch_version(batch_id)
-        if is_committed(self.spark, self.root, version):
+        records = self._records()
+        if any(r["version"] == version and r["table_name"] == DELTA for r in records):
             return
         publication = Publication(self.spark, self.root, version)
-        publication.write(DATA, change(self.current()))
-        for name, df in (side_tables() if side_tables else {}).items():
-            publication.write(name, df)
+        publication.write(DELTA, rows.select(*self.schema.fieldNames()))
+        publication.commit()
+        _, deltas = self._layout(records)
+        if len(deltas) + 1 >= self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the resolved table as a new base covering every committed delta."""
+        base, deltas = self._layout()
+        if not deltas:
+            return
+        publication = Publication(self.spark, self.root, deltas[-1][0])
+        publication.write(BASE, self.current())
         publication.commit()
 
-    def side_table(self, name: str, schema) -> DataFrame:
-        """Every committed copy of side table ``name``, unioned."""
-        paths = [path for _, path in published_paths(self.spark, self.root, name)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Replace the rows whose keys appear in ``rows`` and add the new ones."""
-
-        def merge(previous: DataFrame | None) -> DataFrame:
-            if previous is None:
-                return rows
-            kept = previous.join(rows.select(*self.keys), self.keys, "left_anti")
-            return kept.unionByName(rows)
-
-        self.apply(batch_id, merge)
+    # ------------------------------------------------------------- reading
+
+    def current(self) -> DataFrame:
+        base, deltas = self._layout()
+        columns = self.schema.fieldNames()
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(base[1]).withColumn("_order", F.lit(0)))
+        for i, (_, path) in enumerate(deltas, start=1):
+            parts.append(self.spark.read.schema(self.schema).parquet(path).withColumn("_order", F.lit(i)))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        if len(parts) == 1:
+            return parts[0].select(*columns)
+        stacked = parts[0]
+        for more in parts[1:]:
+            stacked = stacked.unionByName(more)
+        values = [c for c in columns if c not in self.keys]
+        newest = stacked.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("_order")).alias("_row")
+        )
+        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -1,0 +1,36 @@
+"""Merge-on-read keyed tables: newest row per key wins, replays change nothing,
+compaction keeps the answer."""
+
+from orderlens.sources.publish import committed
+from orderlens.streaming.tables import KeyedTable
+
+SCHEMA = "k bigint, v string"
+
+
+def _rows(table):
+    return sorted(tuple(r) for r in table.current().collect())
+
+
+def test_newest_row_per_key_wins_and_replays_are_ignored(spark, scratch):
+    table = KeyedTable(spark, scratch, ["k"], spark.createDataFrame([], SCHEMA).schema, compact_every=100)
+    table.initialise(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA))
+    table.append(0, spark.createDataFrame([(2, "c"), (3, "d")], SCHEMA))
+    table.append(1, spark.createDataFrame([(3, "e")], SCHEMA))
+    # Batch 1 replayed after a restart, with different content: must be ignored.
+    table.append(1, spark.createDataFrame([(3, "zzz")], SCHEMA))
+    assert _rows(table) == [(1, "a"), (2, "c"), (3, "e")]
+
+
+def test_compaction_bounds_deltas_and_keeps_rows(spark, scratch):
+    table = KeyedTable(spark, scratch, ["k"], spark.createDataFrame([], SCHEMA).schema, compact_every=3)
+    expected = {}
+    for batch in range(7):
+        rows = [(batch % 4, f"v{batch}"), (10 + batch, "x")]
+        for k, v in rows:
+            expected[k] = v
+        table.append(batch, spark.createDataFrame(rows, SCHEMA))
+    assert _rows(table) == sorted(expected.items())
+    base, deltas = table._layout()
+    assert base is not None and len(deltas) < 3
+    bases = committed(spark, scratch).where("table_name = 'base'").count()
+    assert bases >= 2
