@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import date_lit
-from orderlens.functions.money import amount_or_zero, sum_amount
+from orderlens.functions.money import sum_amount
 from orderlens.plans import EXTRACT_DATE
 from orderlens.plans.warehouse import order_totals
 from orderlens.schemas import AMOUNT, ORDERS

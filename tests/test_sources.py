@@ -1,7 +1,6 @@
 """Reads with declared schemas, CSV round trips, publication and validation."""
 
 import datetime as dt
-from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F

@@ -2,7 +2,7 @@
 
 import os
 
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.schemas import STATUS_FEED
@@ -13,8 +13,7 @@ from tests.oracle import duck, rows
 def _split_feed(spark, source_dir, out_dir, parts=3):
     """Write the feed as ``parts`` files, each a slice in arrival order, plus repeats."""
     events = spark.read.parquet(f"{source_dir}/order_status_feed.parquet")
-    ordered = events.withColumn("_slice", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at", "event_id")))
+    ordered = events.withColumn("_slice", F.ntile(parts).over(Window.orderBy("received_at", "event_id")))
     paths = []
     for i in range(1, parts + 1):
         path = f"{out_dir}/feed/part{i}"
