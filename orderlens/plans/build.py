@@ -19,12 +19,14 @@ from orderlens.plans import EXTRACT_DATE
 from orderlens.plans.reports import (
     daily_revenue,
     filter_domain,
+    filter_fact,
     filtered_fact,
     filtered_kpis,
     orders_by_status,
     recent_orders,
     revenue_by_payment,
     top_products,
+    top_products_from_dimension,
 )
 from orderlens.plans.rfm import dim_customers, score_customers, segment_profile
 from orderlens.plans.warehouse import (
@@ -38,7 +40,7 @@ from orderlens.schemas import FACT_ORDERS, SOURCE_TABLES
 from orderlens.session import new_run_dir
 from orderlens.sources.csv import publish_csv, read_csv
 from orderlens.sources.jdbc import export_tables
-from orderlens.sources.publish import Publication
+from orderlens.sources.publish import Publication, read_set
 from orderlens.sources.tables import ShopTables
 
 RAW_TABLES = ["shop_customers", "shop_products", "shop_orders", "shop_order_items"]
@@ -145,36 +147,47 @@ def filtered_export(
 
 def sales_report_set(
     spark: SparkSession,
-    shop: ShopTables,
+    shop: ShopTables | None,
     out_root: str,
     as_of: dt.date | str = EXTRACT_DATE,
     start_date=None,
     end_date=None,
     statuses: Sequence[str] | None = None,
+    warehouse_root: str | None = None,
 ) -> DataFrame:
     """Refresh every dashboard report in one run; returns (report, rows, path).
 
-    The filtered fact is written once and every filtered report reads it back;
-    product and segment reports use all data, as the dashboard defines them.
-    All reports and the CSV export are committed together.
+    With ``warehouse_root`` the reports read the newest published warehouse
+    (fact and both dimensions from one version), as a dashboard over a built
+    warehouse does; otherwise they are computed from the raw extracts of
+    ``shop``. The filtered fact is written once and every filtered report reads
+    it back; product and segment reports use all data. All reports and the CSV
+    export are committed together.
     """
     publication = Publication(spark, out_root)
-    publication.write(
-        "filtered_fact",
-        filtered_fact(shop.orders, shop.order_items, start_date, end_date, statuses).select(*FACT_COLUMNS),
-    )
+    if warehouse_root is not None:
+        tables = read_set(spark, warehouse_root, ["fact_orders", "dim_customers", "dim_products"])
+        kept = filter_fact(tables["fact_orders"], start_date, end_date, statuses).select(*FACT_COLUMNS)
+        customers_scored = tables["dim_customers"]
+        best_sellers = top_products_from_dimension(tables["dim_products"])
+        domain = filter_domain(tables["fact_orders"])
+    else:
+        kept = filtered_fact(shop.orders, shop.order_items, start_date, end_date, statuses).select(*FACT_COLUMNS)
+        customers_scored = score_customers(
+            customer_metrics(shop.customers, fact_orders(shop.orders, shop.order_items), as_of)
+        )
+        best_sellers = top_products(shop.products, shop.order_items)
+        domain = filter_domain(shop.orders)
+    publication.write("filtered_fact", kept)
     fact = spark.read.schema(FACT_ORDERS).parquet(publication.location("filtered_fact"))
-    scored = score_customers(
-        customer_metrics(shop.customers, fact_orders(shop.orders, shop.order_items), as_of)
-    )
     reports: Mapping[str, DataFrame] = {
-        "filter_domain": filter_domain(shop.orders),
+        "filter_domain": domain,
         "filtered_kpis": filtered_kpis(fact),
         "orders_by_status": orders_by_status(fact),
         "revenue_by_payment": revenue_by_payment(fact),
         "daily_revenue": daily_revenue(fact),
-        "top_products": top_products(shop.products, shop.order_items),
-        "segment_profile": segment_profile(scored),
+        "top_products": best_sellers,
+        "segment_profile": segment_profile(customers_scored),
         "recent_orders": recent_orders(fact),
     }
     for name, df in reports.items():

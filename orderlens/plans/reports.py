@@ -124,6 +124,19 @@ def top_products(products: DataFrame, order_items: DataFrame, k: int = 10) -> Da
     ).orderBy("rank")
 
 
+def top_products_from_dimension(dim_products: DataFrame, k: int = 10) -> DataFrame:
+    """The k products of a built product dimension with the highest revenue."""
+    order = [F.col("revenue").desc(), F.col("product_id").asc()]
+    top = dim_products.select("product_id", "product_name", "category", "revenue").orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "product_id",
+        "product_name",
+        "category",
+        "revenue",
+    ).orderBy("rank")
+
+
 def recent_orders(fact: DataFrame, k: int = 20) -> DataFrame:
     """The k newest fact rows, ties by higher order id."""
     order = [F.col("order_date").desc(), F.col("order_id").desc()]

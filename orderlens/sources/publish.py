@@ -139,3 +139,17 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
     if not copies:
         raise FileNotFoundError(f"no committed {name} under {root}")
     return spark.read.parquet(copies[-1][1])
+
+
+def read_set(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Tables ``names`` from one committed version (the newest), so they agree."""
+    version = latest_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"nothing has been published under {root}")
+    return {name: read_published(spark, root, name, version) for name in names}
+
+
+def register_views(spark: SparkSession, root: str, names: Sequence[str], prefix: str = "") -> None:
+    """Expose the newest committed copies of ``names`` as temporary views for Spark SQL."""
+    for name, df in read_set(spark, root, names).items():
+        df.createOrReplaceTempView(prefix + name)

@@ -114,3 +114,17 @@ def test_load_counts_fail_on_a_drifted_table(spark, sf0001, scratch):
     )
     with pytest.raises(SchemaMismatchError):
         build.load_counts_job(spark, scratch).collect()
+
+
+def test_report_set_from_a_built_warehouse_matches_raw(spark, sf0001, scratch):
+    shop = ShopTables(spark, sf0001)
+    warehouse_root = f"{scratch}/warehouse"
+    build.build_warehouse(spark, shop, warehouse_root, report=False)
+    params = {"start_date": "2026-03-01", "statuses": ["Completed", "Refunded"]}
+    build.sales_report_set(spark, shop, f"{scratch}/raw", **params)
+    build.sales_report_set(spark, None, f"{scratch}/built", warehouse_root=warehouse_root, **params)
+    for name in ("filtered_kpis", "orders_by_status", "daily_revenue", "top_products",
+                 "segment_profile", "recent_orders", "filter_domain"):
+        raw = read_published(spark, f"{scratch}/raw", name).collect()
+        built = read_published(spark, f"{scratch}/built", name).collect()
+        assert rows(raw) == rows(built), name

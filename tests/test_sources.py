@@ -74,3 +74,13 @@ def test_validation_splits_every_row(spark, odd, scratch):
         assert written.count() == source.count()
         clean = written.where(~F.col("quarantined").cast("boolean"))
         assert clean.where(F.size("broken_rules") > 0).count() == 0
+
+
+def test_published_set_as_sql_views(spark, scratch):
+    from orderlens.sources.publish import register_views
+
+    root = f"{scratch}/views"
+    publish(spark, root, {"a": spark.range(4), "b": spark.range(6)})
+    register_views(spark, root, ["a", "b"], prefix="published_")
+    assert spark.sql("SELECT COUNT(*) FROM published_a").first()[0] == 4
+    assert spark.sql("SELECT COUNT(*) FROM published_b").first()[0] == 6
