@@ -145,12 +145,13 @@ class FeedPipeline:
     def merge_into_fact(self, fact: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Keep ``fact`` (one row per order) current with the latest feed status.
 
-        The extract fact is stored once as the base; the stream keeps the
-        latest event of every known order in the state store and appends the
-        changed orders to a keyed status table; events of orders missing from
-        the fact go, exactly once, to a quarantine table. Returns the merged
-        fact (base joined with the status table on order_id) and the
-        quarantined events.
+        The extract fact is stored once as the base. The stream keeps the
+        latest event of every order in the state store and appends the changed
+        orders to a keyed status table, so a micro-batch never touches the
+        fact. The merged fact is the base joined with the status table on
+        order_id; orders missing from the base change nothing. Their events
+        are published as the run's quarantine table. Returns the merged fact
+        and the quarantined events.
         """
         base_root = f"{self.root}/fact_base"
         if latest_version(self.spark, base_root) is None:
@@ -158,21 +159,7 @@ class FeedPipeline:
             publication.write("fact", fact)
             publication.commit()
         base = read_published(self.spark, base_root, "fact")
-        known = base.select("order_id")
-        events = self._events_stream()
-
-        quarantine = (
-            events.join(known, "order_id", "left_anti")
-            .writeStream.format("parquet")
-            .option("path", f"{self.root}/quarantine")
-            .option("checkpointLocation", self._checkpoint("quarantine"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        self._run(quarantine)
-        statuses = self._keyed_aggregate(
-            "feed_status", ["order_id"], events.join(known, "order_id", "left_semi"), [latest_event()]
-        )
+        statuses = self._keyed_aggregate("feed_status", ["order_id"], self._events_stream(), [latest_event()])
         latest = statuses.current()
         merged = base.join(latest, "order_id", "left").select(
             *[
@@ -183,8 +170,12 @@ class FeedPipeline:
             ],
             F.when(F.col("latest").isNotNull(), F.lit("feed")).otherwise(F.lit("extract")).alias("status_source"),
         )
-        quarantined = self.spark.read.schema(STATUS_FEED).parquet(f"{self.root}/quarantine")
-        return merged, quarantined
+        unknown_orders = latest.select("order_id").join(base.select("order_id"), "order_id", "left_anti")
+        events = self.spark.read.schema(STATUS_FEED).parquet(self.events_path)
+        publication = Publication(self.spark, f"{self.root}/quarantine")
+        publication.write("events", events.join(unknown_orders, "order_id", "left_semi"))
+        publication.commit()
+        return merged, publication.read("events")
 
 
 # ------------------------------------------------------ results from state
