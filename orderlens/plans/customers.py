@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_start
@@ -141,11 +141,12 @@ def customer_clusters(metrics: DataFrame, k: int = 4, seed: int = 42) -> DataFra
         ]
     )
     assigned = pipeline.fit(features).transform(features)
+    # One row per cluster (k rows): numbering them in a single window is bounded.
     ordering = assigned.groupBy("_cluster").agg(F.avg(F.col("total_spent").cast("double")).alias("_mean"))
-    numbered = exact_rank(
-        ordering, [F.col("_mean").desc(), F.col("_cluster").asc()], rank_col="_order", ranges=1
+    numbered = ordering.withColumn(
+        "_order", F.row_number().over(Window.orderBy(F.col("_mean").desc(), F.col("_cluster").asc()))
     )
-    return assigned.join(numbered.select("_cluster", "_order"), "_cluster", "inner").select(
+    return assigned.join(F.broadcast(numbered.select("_cluster", "_order")), "_cluster", "inner").select(
         "customer_id",
         (F.col("_order") - 1).cast("int").alias("cluster"),
         "days_since_last_order",

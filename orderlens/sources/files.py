@@ -20,3 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hadoop_path = _fs_and_path(spark, path)
     return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    fs, hadoop_path = _fs_and_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]

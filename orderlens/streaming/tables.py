@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.sources.files import is_directory
-from orderlens.sources.publish import Publication, committed
+from orderlens.sources.files import exists, is_directory, list_names
+from orderlens.sources.publish import Publication
 
 BASE = "base"
 DELTA = "delta"
@@ -46,7 +46,13 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
 
 
 class KeyedTable:
-    """Rows keyed by ``keys``: a compacted base plus one committed delta per batch."""
+    """Rows keyed by ``keys``: a compacted base plus one committed delta per batch.
+
+    Bases and deltas are publications under ``<root>/base`` and
+    ``<root>/delta``. Their commit folders are named ``<version>-<attempt>``
+    and hold a ``_SUCCESS`` marker once complete, so the layout is found by
+    listing folder names, without reading any records.
+    """
 
     def __init__(
         self,
@@ -64,51 +70,52 @@ class KeyedTable:
 
     # ------------------------------------------------------------ metadata
 
-    def _records(self) -> list:
-        records = committed(self.spark, self.root)
-        return [] if records is None else records.collect()
-
-    def _layout(self, records=None) -> tuple[tuple[str, str] | None, list[tuple[str, str]]]:
+    def _commits(self, kind: str) -> list[tuple[str, str]]:
+        """(version, data path) of each complete commit of ``kind``, oldest first, one per version."""
+        commits_root = f"{self.root}/{kind}/_commits"
+        found: dict[str, str] = {}
+        for name in sorted(list_names(self.spark, commits_root)):
+            version, _, attempt = name.rpartition("-")
+            if not version or version in found:
+                continue
+            if exists(self.spark, f"{commits_root}/{name}/_SUCCESS"):
+                found[version] = f"{self.root}/{kind}/versions/{version}-{attempt}/{kind}"
+        return sorted(found.items())
+
+    def _layout(self) -> tuple[tuple[str, str] | None, list[tuple[str, str]]]:
         """(newest base (version, path) or None, deltas newer than it, oldest first)."""
-        records = self._records() if records is None else records
-        bases = sorted((r["version"], r["path"]) for r in records if r["table_name"] == BASE)
+        bases = self._commits(BASE)
         base = bases[-1] if bases else None
         floor = base[0] if base else ""
-        deltas = sorted(
-            {(r["version"], r["path"]) for r in records if r["table_name"] == DELTA and r["version"] > floor}
-        )
-        return base, deltas
+        return base, [d for d in self._commits(DELTA) if d[0] > floor]
+
+    def _publish(self, kind: str, version: str, df: DataFrame) -> None:
+        publication = Publication(self.spark, f"{self.root}/{kind}", version)
+        publication.write(kind, df.select(*self.schema.fieldNames()))
+        publication.commit()
 
     # ------------------------------------------------------------- writing
 
     def initialise(self, df: DataFrame) -> None:
         """Publish ``df`` as the starting base unless the table already has data."""
-        if not self._records():
-            publication = Publication(self.spark, self.root, INITIAL)
-            publication.write(BASE, df.select(*self.schema.fieldNames()))
-            publication.commit()
+        if not self._commits(BASE) and not self._commits(DELTA):
+            self._publish(BASE, INITIAL, df)
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Commit ``rows`` (current values of the keys batch ``batch_id`` changed), once."""
         version = batch_version(batch_id)
-        records = self._records()
-        if any(r["version"] == version and r["table_name"] == DELTA for r in records):
+        if any(v == version for v, _ in self._commits(DELTA)):
             return
-        publication = Publication(self.spark, self.root, version)
-        publication.write(DELTA, rows.select(*self.schema.fieldNames()))
-        publication.commit()
-        _, deltas = self._layout(records)
-        if len(deltas) + 1 >= self.compact_every:
+        self._publish(DELTA, version, rows)
+        _, deltas = self._layout()
+        if len(deltas) >= self.compact_every:
             self.compact()
 
     def compact(self) -> None:
         """Write the resolved table as a new base covering every committed delta."""
-        base, deltas = self._layout()
-        if not deltas:
-            return
-        publication = Publication(self.spark, self.root, deltas[-1][0])
-        publication.write(BASE, self.current())
-        publication.commit()
+        _, deltas = self._layout()
+        if deltas:
+            self._publish(BASE, deltas[-1][0], self.current())
 
     # ------------------------------------------------------------- reading
 

@@ -1,7 +1,6 @@
 """Merge-on-read keyed tables: newest row per key wins, replays change nothing,
 compaction keeps the answer."""
 
-from orderlens.sources.publish import committed
 from orderlens.streaming.tables import KeyedTable
 
 SCHEMA = "k bigint, v string"
@@ -32,5 +31,4 @@ def test_compaction_bounds_deltas_and_keeps_rows(spark, scratch):
     assert _rows(table) == sorted(expected.items())
     base, deltas = table._layout()
     assert base is not None and len(deltas) < 3
-    bases = committed(spark, scratch).where("table_name = 'base'").count()
-    assert bases >= 2
+    assert len(table._commits("base")) >= 2
