@@ -56,10 +56,16 @@ def build_warehouse(
     """Rebuild dim_customers, dim_products and fact_orders under ``root``.
 
     Returns (table_name, rows). Errors propagate; nothing is committed unless
-    all three tables were written.
+    all three tables were written. The fact is stored clustered by order date.
     """
     publication = Publication(spark, root)
-    publication.write("fact_orders", fact_orders(shop.orders, shop.order_items))
+    # Clustered by order date: each file and row group covers a narrow date
+    # range, so date-filtered reads of the fact skip the rest by statistics.
+    fact = fact_orders(shop.orders, shop.order_items)
+    publication.write(
+        "fact_orders",
+        fact.repartitionByRange("order_date", "order_id").sortWithinPartitions("order_date", "order_id"),
+    )
     fact = spark.read.schema(FACT_ORDERS).parquet(publication.location("fact_orders"))
     scored = score_customers(customer_metrics(shop.customers, fact, as_of))
     publication.write("dim_customers", dim_customers(shop.customers, scored))
