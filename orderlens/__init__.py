@@ -9,5 +9,3 @@ Structured Streaming, and reproducible shop tables of any size can be generated.
 Everything is expressed with DataFrame operations so Catalyst can prune,
 push down and plan the work; nothing passes whole through the driver.
 """
-
-__all__ = ["schemas"]

@@ -71,66 +71,71 @@ def _at_or_after(measure: str, cut: tuple, id_col: str = "customer_id") -> Colum
     return (m > F.lit(value)) | ((m == F.lit(value)) & (F.col(id_col) >= F.lit(boundary_id)))
 
 
+def _cut_points(base: DataFrame, measures: list[str], targets: list[int], n: int, accuracy: int) -> dict:
+    """Approximate (value, id) pair at each target rank of each measure.
+
+    One pass finds values near the target ranks with ``percentile_approx``;
+    one pass counts rows below and equal to each value; where a target falls
+    inside a block of equal values, one more pass places it among the block's
+    ids. Otherwise the value already sits at a block edge.
+    """
+    fractions = [min(1.0, max(0.0, (t - 0.5) / n)) for t in targets]
+    found = base.agg(*[F.percentile_approx(m, fractions, accuracy).alias(m) for m in measures]).first()
+    values = {m: list(found[m]) for m in measures}
+    counted = base.agg(
+        *[
+            agg.alias(f"{m}:{i}:{kind}")
+            for m in measures
+            for i, v in enumerate(values[m])
+            for kind, agg in (
+                ("below", F.count_if(F.col(m) < F.lit(v))),
+                ("equal", F.count_if(F.col(m) == F.lit(v))),
+            )
+        ]
+    ).first()
+    cuts, inside = {}, []
+    for m in measures:
+        for i, v in enumerate(values[m]):
+            below, equal = counted[f"{m}:{i}:below"], counted[f"{m}:{i}:equal"]
+            within = targets[i] - below
+            if 1 <= within <= equal:
+                inside.append(
+                    F.percentile_approx(
+                        F.when(F.col(m) == F.lit(v), F.col("customer_id")),
+                        min(1.0, (within - 0.5) / equal),
+                        accuracy,
+                    ).alias(f"{m}:{i}")
+                )
+            else:
+                cuts[(m, i)] = (v, -(2**63) if within <= 0 else 2**63 - 1)
+    if inside:
+        ids = base.agg(*inside).first()
+        for m in measures:
+            for i, v in enumerate(values[m]):
+                if (m, i) not in cuts:
+                    cuts[(m, i)] = (v, ids[f"{m}:{i}"])
+    return cuts
+
+
 def approx_rfm_scores(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """RFM scores from approximate quartile cut points, without any global sort.
 
-    For each measure the three cut ranks are located with ``percentile_approx``
-    on the measure; if a cut falls inside a block of tied values, a second
-    ``percentile_approx`` over the ids of that block places it. Scores are then
-    plain comparisons with the cut (value, id) pairs. Only customers whose rank
-    lies within about n / accuracy of a cut can get a neighbouring score.
+    The three cut ranks of each measure are located by :func:`_cut_points`
+    (at most three aggregation passes over the narrow measures); scores are
+    then plain comparisons with the cut (value, id) pairs. Only customers whose
+    rank lies within about n / accuracy of a cut can get a neighbouring score.
     """
     ensure_checkpoint_dir(metrics.sparkSession)
-    base = metrics.select("customer_id", "days_since_last_order", "total_orders", "total_spent").checkpoint()
-    n = base.count()
     measures = ["days_since_last_order", "total_orders", "total_spent"]
+    base = metrics.select("customer_id", *measures).checkpoint()
+    n = base.count()
     if n <= 1:
-        scored = base.select("customer_id", F.lit(4).alias("r_score"), F.lit(1).alias("f_score"), F.lit(1).alias("m_score"))
+        scored = base.select(
+            "customer_id", F.lit(4).alias("r_score"), F.lit(1).alias("f_score"), F.lit(1).alias("m_score")
+        )
     else:
         targets = [_first_rank_of_bucket(n, b) for b in (2, 3, 4)]
-        fractions = [min(1.0, max(0.0, (t - 0.5) / n)) for t in targets]
-        first = base.agg(
-            *[
-                F.percentile_approx(m, fractions, accuracy).alias(m)
-                for m in measures
-            ]
-        ).first()
-        values = {m: list(first[m]) for m in measures}
-        counts = base.agg(
-            *[
-                F.count_if(F.col(m) < F.lit(v)).alias(f"{m}:{i}:below")
-                for m in measures
-                for i, v in enumerate(values[m])
-            ],
-            *[
-                F.count_if(F.col(m) == F.lit(v)).alias(f"{m}:{i}:equal")
-                for m in measures
-                for i, v in enumerate(values[m])
-            ],
-        ).first()
-        tie_aggs, cuts = [], {}
-        for m in measures:
-            for i, v in enumerate(values[m]):
-                below, equal = counts[f"{m}:{i}:below"], counts[f"{m}:{i}:equal"]
-                within = targets[i] - below
-                if 1 <= within <= equal:
-                    tie_aggs.append(
-                        F.percentile_approx(
-                            F.when(F.col(m) == F.lit(v), F.col("customer_id")),
-                            min(1.0, (within - 0.5) / equal),
-                            accuracy,
-                        ).alias(f"{m}:{i}")
-                    )
-                    cuts[(m, i)] = None
-                else:
-                    # The approximate value already sits at a block edge.
-                    edge = -(2**63) if within <= 0 else 2**63 - 1
-                    cuts[(m, i)] = (v, edge)
-        if tie_aggs:
-            ids = base.agg(*tie_aggs).first()
-            for (m, i), cut in cuts.items():
-                if cut is None:
-                    cuts[(m, i)] = (values[m][i], ids[f"{m}:{i}"])
+        cuts = _cut_points(base, measures, targets, n, accuracy)
 
         def bucket(m: str) -> Column:
             return sum((F.when(_at_or_after(m, cuts[(m, i)]), 1).otherwise(0) for i in range(3)), F.lit(1))
@@ -141,9 +146,11 @@ def approx_rfm_scores(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
             bucket("total_orders").cast("int").alias("f_score"),
             bucket("total_spent").cast("int").alias("m_score"),
         )
-    return scored.withColumn("rfm_score", rfm_code("r_score", "f_score", "m_score")).withColumn(
-        "rfm_segment", segment_label("rfm_score")
-    ).select(*SCORE_COLUMNS)
+    return (
+        scored.withColumn("rfm_score", rfm_code("r_score", "f_score", "m_score"))
+        .withColumn("rfm_segment", segment_label("rfm_score"))
+        .select(*SCORE_COLUMNS)
+    )
 
 
 # ---------------------------------------------------------------- jobs
