@@ -26,12 +26,6 @@ _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
 
-def default_ranges(df: DataFrame) -> int:
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, shuffle)
-
-
 def exact_rank(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -45,13 +39,15 @@ def exact_rank(
 
     ``order_by`` must be a unique key within each group (add an id as the
     last column); ``group_by`` columns must not be null. ``count_col``, if given,
-    receives the number of rows of the group.
+    receives the number of rows of the group. Without ``ranges`` the session's
+    shuffle partitioning applies and adaptive execution may merge adjacent
+    small ranges, which keeps them in order.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    ranges = ranges or default_ranges(df)
     keys = [*(F.col(g) for g in group_by), *(F.col(c) if isinstance(c, str) else c for c in order_by)]
+    by_range = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
     ranged = (
-        df.repartitionByRange(ranges, *keys)
+        by_range
         .sortWithinPartitions(*keys)
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)

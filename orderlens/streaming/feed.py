@@ -9,7 +9,7 @@ events table as a stream and keep keyed aggregates up to date:
 * per order: latest event, event count, arrival and status milestones;
 * per (hour, status, order): events in the hour the change really happened;
 * per arrival day: events, late events and the largest delay;
-* the latest feed status of every known order, merged into the order fact.
+* the latest status of every order, merged into the order fact on read.
 
 Every query checkpoints its progress. Keyed results live in merge-on-read
 tables that each micro-batch extends by one committed delta holding the
@@ -32,8 +32,8 @@ from orderlens.plans import EXTRACT_DATE
 from orderlens.plans.warehouse import fact_orders
 from orderlens.schemas import STATUS_FEED
 from orderlens.session import new_run_dir
-from orderlens.sources.tables import ShopTables
 from orderlens.sources.publish import Publication, latest_version, read_published
+from orderlens.sources.tables import ShopTables
 from orderlens.streaming.tables import KeyedTable, read_stream
 
 LATE_AFTER_HOURS = 24
