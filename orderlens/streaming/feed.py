@@ -358,10 +358,20 @@ SELECT order_id, status, event_time FROM (
   FROM {_EVENTS}) WHERE rn = 1
 """
 
-FEED_DEDUP_SQL = f"SELECT * FROM {_EVENTS}"
+# Timestamps are returned as naive UTC values, the way Spark collects them.
+def _utc(column: str) -> str:
+    return f"timezone('UTC', {column})"
+
+
+FEED_DEDUP_SQL = f"""
+SELECT event_id, order_id, status, {_utc('event_time')} AS event_time,
+       {_utc('received_at')} AS received_at, source, note
+FROM {_EVENTS}
+"""
 
 ORDER_STATUS_CURRENT_SQL = f"""
-SELECT l.order_id, l.status, l.event_time, CAST(a.events AS BIGINT) AS events, a.last_received_at
+SELECT l.order_id, l.status, {_utc('l.event_time')} AS event_time, CAST(a.events AS BIGINT) AS events,
+       {_utc('a.last_received_at')} AS last_received_at
 FROM ({_LATEST}) l JOIN (
   SELECT order_id, COUNT(*) AS events, MAX(received_at) AS last_received_at FROM {_EVENTS}
   GROUP BY order_id) a ON l.order_id = a.order_id
@@ -375,7 +385,7 @@ FROM {_EVENTS} GROUP BY status
 """
 
 FULFILLMENT_TIMES_SQL = f"""
-SELECT order_id, processing_at, completed_at,
+SELECT order_id, {_utc('processing_at')} AS processing_at, {_utc('completed_at')} AS completed_at,
        (epoch_us(completed_at) - epoch_us(processing_at)) / 3600000000.0 AS hours
 FROM (SELECT order_id,
              MIN(event_time) FILTER (WHERE status = 'Processing') AS processing_at,
@@ -385,15 +395,15 @@ WHERE processing_at IS NOT NULL AND completed_at IS NOT NULL
 """
 
 FEED_UNKNOWN_ORDERS_SQL = f"""
-SELECT order_id, CAST(COUNT(*) AS BIGINT) AS events, MIN(event_time) AS first_event_time,
-       MAX(event_time) AS last_event_time
+SELECT order_id, CAST(COUNT(*) AS BIGINT) AS events, {_utc('MIN(event_time)')} AS first_event_time,
+       {_utc('MAX(event_time)')} AS last_event_time
 FROM {_EVENTS} e
 WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = e.order_id)
 GROUP BY order_id
 """
 
 STATUS_CHANGE_COUNTS_HOURLY_SQL = f"""
-SELECT to_timestamp(FLOOR(epoch(event_time) / 3600) * 3600) AS hour_start, status,
+SELECT {_utc('to_timestamp(FLOOR(epoch(event_time) / 3600) * 3600)')} AS hour_start, status,
        CAST(COUNT(*) AS BIGINT) AS events, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders
 FROM {_EVENTS} GROUP BY 1, 2
 """
@@ -415,7 +425,8 @@ WITH l AS (
     FROM {_EVENTS}
     WHERE epoch(event_time) < {utc_midnight_seconds(EXTRACT_DATE) + 86400}) WHERE rn = 1),
 o AS (SELECT DISTINCT order_id, status FROM shop_orders)
-SELECT o.order_id, o.status AS extract_status, l.status AS feed_status, l.event_time AS feed_event_time
+SELECT o.order_id, o.status AS extract_status, l.status AS feed_status,
+       {_utc('l.event_time')} AS feed_event_time
 FROM o JOIN l ON o.order_id = l.order_id
 WHERE o.status IS DISTINCT FROM l.status
 """
