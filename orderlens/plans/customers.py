@@ -9,8 +9,9 @@ account with a large share of all orders therefore never lands in one task.
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_start
@@ -75,7 +76,13 @@ def basket_size_distribution(orders: DataFrame, order_items: DataFrame) -> DataF
     )
 
 
-def revenue_pareto(metrics: DataFrame, top_fraction: float = 0.2) -> DataFrame:
+def _ceil_share(count: Column, share: Fraction) -> Column:
+    """ceil(share * count) in exact integer arithmetic (0.2 * 35 is not 7 in floating point)."""
+    p, q = share.numerator, share.denominator
+    return F.floor((count * F.lit(p) + F.lit(q - 1)) / F.lit(q)).cast("long")
+
+
+def revenue_pareto(metrics: DataFrame, top_share: Fraction = Fraction(1, 5)) -> DataFrame:
     """Share of spend from the top fifth of buyers (by spend, ties by lower id)."""
     buyers = metrics.where(F.col("total_orders") >= 1).select("customer_id", "total_spent")
     ranked = exact_rank(
@@ -84,7 +91,7 @@ def revenue_pareto(metrics: DataFrame, top_fraction: float = 0.2) -> DataFrame:
         rank_col="_rank",
         count_col="_n",
     )
-    cut = F.ceil(F.lit(top_fraction) * F.col("_n"))
+    cut = _ceil_share(F.col("_n"), top_share)
     summary = ranked.agg(
         F.count(F.lit(1)).cast("long").alias("buyers"),
         sum_amount(F.when(F.col("_rank") <= cut, F.col("total_spent"))).alias("top_revenue"),
@@ -92,7 +99,7 @@ def revenue_pareto(metrics: DataFrame, top_fraction: float = 0.2) -> DataFrame:
     )
     return summary.select(
         "buyers",
-        F.ceil(F.lit(top_fraction) * F.col("buyers")).cast("long").alias("top_buyers"),
+        _ceil_share(F.col("buyers"), top_share).alias("top_buyers"),
         "top_revenue",
         "total_revenue",
         ratio("top_revenue", "total_revenue").alias("top_share"),
@@ -238,11 +245,11 @@ REVENUE_PARETO_SQL = f"""
 WITH b AS (SELECT customer_id, total_spent FROM ({CUSTOMER_METRICS_SQL}) WHERE total_orders >= 1),
 r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY total_spent DESC, customer_id) AS rk,
              COUNT(*) OVER () AS n FROM b)
-SELECT CAST(COUNT(*) AS BIGINT) AS buyers, CAST(CEIL(0.2 * COUNT(*)) AS BIGINT) AS top_buyers,
-       CAST(COALESCE(SUM(total_spent) FILTER (WHERE rk <= CEIL(0.2 * n)), 0) AS DECIMAL(18,2))
+SELECT CAST(COUNT(*) AS BIGINT) AS buyers, CAST((COUNT(*) + 4) // 5 AS BIGINT) AS top_buyers,
+       CAST(COALESCE(SUM(total_spent) FILTER (WHERE rk <= (n + 4) // 5), 0) AS DECIMAL(18,2))
          AS top_revenue,
        CAST(COALESCE(SUM(total_spent), 0) AS DECIMAL(18,2)) AS total_revenue,
-       COALESCE(CAST(SUM(total_spent) FILTER (WHERE rk <= CEIL(0.2 * n)) AS DOUBLE)
+       COALESCE(CAST(SUM(total_spent) FILTER (WHERE rk <= (n + 4) // 5) AS DOUBLE)
                 / NULLIF(CAST(SUM(total_spent) AS DOUBLE), 0), 0) AS top_share
 FROM r
 """

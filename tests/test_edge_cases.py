@@ -87,3 +87,12 @@ def test_null_payment_method_is_its_own_group(spark):
     )
     got = {r[0]: r[1] for r in revenue_by_payment(fact_orders(orders, items)).collect()}
     assert got == {None: D("5.00"), "UPI": D("7.00")}
+
+
+def test_pareto_top_fifth_is_exact_for_35_buyers(spark):
+    from orderlens.plans.customers import revenue_pareto
+
+    rows = [(i, 1, D(str(i)), None, None, 1, 1) for i in range(1, 36)]
+    out = revenue_pareto(spark.createDataFrame(rows, METRICS)).first()
+    assert (out["buyers"], out["top_buyers"]) == (35, 7)
+    assert out["top_revenue"] == D(sum(range(29, 36)))
