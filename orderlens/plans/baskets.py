@@ -2,9 +2,10 @@
 
 Only products present in at least ``min_orders`` orders can be part of a pair
 that qualifies, so baskets are first cut down to those products (a semi join on
-the frequent set) before the self join on the order. Each order contributes
-one row per pair of its remaining products; a hot order is split by Spark's
-adaptive skew handling across several tasks.
+the frequent set) before the self join on the order. An order with more than
+``block`` remaining products is split into chunks by a hash of the product, and
+its pairs are formed per (order, chunk, chunk) block, so even an order holding
+a large share of all lines spreads its pairs over many tasks.
 """
 
 from __future__ import annotations
@@ -15,11 +16,57 @@ from pyspark.sql import functions as F
 from orderlens.functions.money import ratio
 from orderlens.sources.tables import ShopTables
 
+DEFAULT_BLOCK = 2000
 
-def product_pair_counts(order_items: DataFrame, min_orders: int = 5) -> DataFrame:
-    baskets = (
-        order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+
+def _baskets(order_items: DataFrame) -> DataFrame:
+    return order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+
+
+def _chunked(kept: DataFrame, block: int) -> DataFrame:
+    """Baskets with ``_chunks`` (1 for ordinary orders) and the product's ``_chunk``."""
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    # At most (rows / block) orders exceed a block: a bounded table to broadcast.
+    oversized = sizes.where(F.col("_size") > block).select(
+        "order_id", F.ceil(F.col("_size") / F.lit(block)).cast("int").alias("_chunks")
+    )
+    with_chunks = kept.join(F.broadcast(oversized), "order_id", "left").withColumn(
+        "_chunks", F.coalesce(F.col("_chunks"), F.lit(1))
+    )
+    return with_chunks.withColumn(
+        "_chunk", F.pmod(F.xxhash64("product_id"), F.col("_chunks")).cast("int")
+    )
+
+
+def _pairs(kept: DataFrame, block: int) -> DataFrame:
+    """(order_id, product_a, product_b) for every pair a < b within an order."""
+    chunked = _chunked(kept, block)
+    # The left side sends each product to the blocks (its chunk, j >= its chunk),
+    # the right side to the blocks (i <= its chunk, its chunk).
+    left = chunked.select(
+        "order_id",
+        F.col("_chunk").alias("_i"),
+        F.explode(F.sequence(F.col("_chunk"), F.col("_chunks") - 1)).alias("_j"),
+        F.col("product_id").alias("_x"),
+    )
+    right = chunked.select(
+        "order_id",
+        F.explode(F.sequence(F.lit(0), F.col("_chunk"))).alias("_i"),
+        F.col("_chunk").alias("_j"),
+        F.col("product_id").alias("_y"),
+    )
+    joined = left.join(right, ["order_id", "_i", "_j"], "inner").where(
+        (F.col("_i") < F.col("_j")) | (F.col("_x") < F.col("_y"))
+    )
+    return joined.select(
+        "order_id",
+        F.least("_x", "_y").alias("product_a"),
+        F.greatest("_x", "_y").alias("product_b"),
     )
+
+
+def product_pair_counts(order_items: DataFrame, min_orders: int = 5, block: int = DEFAULT_BLOCK) -> DataFrame:
+    baskets = _baskets(order_items)
     frequent = (
         baskets.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("_orders"))
@@ -27,11 +74,8 @@ def product_pair_counts(order_items: DataFrame, min_orders: int = 5) -> DataFram
         .select("product_id")
     )
     kept = baskets.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (
-        a.join(b, "order_id", "inner")
-        .where(F.col("product_a") < F.col("product_b"))
+        _pairs(kept, block)
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).cast("long").alias("orders_together"))
         .where(F.col("orders_together") >= min_orders)
@@ -45,6 +89,10 @@ def product_pair_counts(order_items: DataFrame, min_orders: int = 5) -> DataFram
     )
 
 
+def product_pair_counts_job(spark: SparkSession, source_dir: str, min_orders: int = 5) -> DataFrame:
+    return product_pair_counts(ShopTables(spark, source_dir).order_items, min_orders)
+
+
 def product_affinity_lift(order_items: DataFrame, min_orders: int = 5) -> DataFrame:
     """Confidence both ways and lift of the pairs bought together in min_orders orders.
 
@@ -52,9 +100,7 @@ def product_affinity_lift(order_items: DataFrame, min_orders: int = 5) -> DataFr
     * baskets / (orders with a * orders with b). Per-product basket counts
     are joined twice, by product id, to the (already filtered) pairs.
     """
-    baskets = (
-        order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    )
+    baskets = _baskets(order_items)
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     total = baskets.select("order_id").distinct().count()
     pairs = product_pair_counts(order_items, min_orders).select("product_a", "product_b", "orders_together")
@@ -77,10 +123,6 @@ def product_affinity_lift_job(spark: SparkSession, source_dir: str, min_orders:
     return product_affinity_lift(ShopTables(spark, source_dir).order_items, min_orders)
 
 
-def product_pair_counts_job(spark: SparkSession, source_dir: str, min_orders: int = 5) -> DataFrame:
-    return product_pair_counts(ShopTables(spark, source_dir).order_items, min_orders)
-
-
 PRODUCT_PAIR_COUNTS_SQL = """
 WITH b AS (SELECT DISTINCT order_id, product_id FROM shop_order_items WHERE product_id IS NOT NULL),
 n AS (SELECT COUNT(DISTINCT order_id) AS baskets FROM b),

@@ -96,3 +96,24 @@ def test_pareto_top_fifth_is_exact_for_35_buyers(spark):
     out = revenue_pareto(spark.createDataFrame(rows, METRICS)).first()
     assert (out["buyers"], out["top_buyers"]) == (35, 7)
     assert out["top_revenue"] == D(sum(range(29, 36)))
+
+
+def test_pairs_of_an_oversized_order_match_brute_force(spark):
+    from collections import Counter
+    from itertools import combinations
+
+    from orderlens.plans.baskets import product_pair_counts
+
+    # Made-up lines: order 1 holds 40 products, far above the block of 7, so
+    # its pairs are formed in chunk blocks; the other orders are small.
+    lines = [(1, p) for p in range(1, 41)]
+    for order in range(2, 40):
+        lines += [(order, order % 7 + 1), (order, order % 5 + 10), (order, order % 3 + 20), (order, order % 7 + 1)]
+    rows = [(i, o, p, 1, D("1.00"), D("0.00"), D("1.00")) for i, (o, p) in enumerate(lines, start=1)]
+    df = spark.createDataFrame(rows, ORDER_ITEMS)
+    got = {(r[0], r[1]): r[2] for r in product_pair_counts(df, min_orders=2, block=7).collect()}
+    baskets = {}
+    for order, product in lines:
+        baskets.setdefault(order, set()).add(product)
+    counted = Counter(pair for products in baskets.values() for pair in combinations(sorted(products), 2))
+    assert got == {pair: n for pair, n in counted.items() if n >= 2}
