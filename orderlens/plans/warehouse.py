@@ -60,15 +60,24 @@ def fact_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 
 def warehouse_kpis(fact: DataFrame) -> DataFrame:
-    """One row: buyers, distinct orders, revenue, mean per fact row, completed orders."""
-    return fact.agg(
-        F.count_distinct("customer_id").cast("long").alias("total_customers"),
-        F.count_distinct("order_id").cast("long").alias("total_orders"),
-        sum_amount("total_amount").alias("total_revenue"),
-        ratio(F.sum("total_amount"), F.count(F.lit(1))).alias("avg_order_value"),
-        F.count_distinct(F.when(F.col("status") == "Completed", F.col("order_id")))
-        .cast("long")
-        .alias("completed_orders"),
+    """One row: buyers, distinct orders, revenue, mean per fact row, completed orders.
+
+    Rows sharing an order id are copies, so the fact is first reduced per
+    order; the fact comes out of a join on order_id, so that reduction needs
+    no further shuffle, and only the buyer count remains a distinct count.
+    """
+    per_order = fact.groupBy("order_id").agg(
+        F.min("customer_id").alias("_customer"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("total_amount").alias("_revenue"),
+        F.max(F.col("status") == "Completed").alias("_completed"),
+    )
+    return per_order.agg(
+        F.count_distinct("_customer").cast("long").alias("total_customers"),
+        F.count("order_id").cast("long").alias("total_orders"),
+        sum_amount("_revenue").alias("total_revenue"),
+        ratio(F.sum("_revenue"), F.sum("_rows")).alias("avg_order_value"),
+        F.count_if(F.col("_completed") & F.col("order_id").isNotNull()).cast("long").alias("completed_orders"),
     )
 
 
