@@ -257,23 +257,50 @@ def status_snapshot_disagreement(
     )
 
 
-def status_transition_counts(feed: DataFrame) -> DataFrame:
-    """How often each status follows another within an order's event history.
+def _consecutive_events(feed: DataFrame) -> DataFrame:
+    """Each event next to the order's previous one: order_id, from/to status and times.
 
-    Events count once; within an order they are ordered by (event_time,
-    event_id). Each event is numbered by an exact per-order rank (range
-    partitioned, so even a very busy order is spread over several tasks) and
-    joined to the event numbered one higher: a lag without gathering an order's
-    events in one task.
+    Events count once and are ordered within an order by (event_time, event_id).
+    Each is numbered by an exact per-order rank (range partitioned, so even a
+    very busy order is spread over several tasks) and joined to the event
+    numbered one lower: a lag without gathering an order's events in one task.
     """
     from orderlens.operators.ranking import exact_rank
 
     events = feed.dropDuplicates(["event_id"]).select("order_id", "event_id", "event_time", "status")
     ranked = exact_rank(events, ["event_time", "event_id"], group_by=["order_id"], rank_col="seq")
-    earlier = ranked.select("order_id", (F.col("seq") + 1).alias("seq"), F.col("status").alias("from_status"))
-    steps = ranked.join(earlier, ["order_id", "seq"], "inner").select(
-        "order_id", "from_status", F.col("status").alias("to_status")
+    earlier = ranked.select(
+        "order_id",
+        (F.col("seq") + 1).alias("seq"),
+        F.col("status").alias("from_status"),
+        F.col("event_time").alias("from_time"),
+    )
+    return ranked.join(earlier, ["order_id", "seq"], "inner").select(
+        "order_id",
+        "from_status",
+        F.col("status").alias("to_status"),
+        "from_time",
+        F.col("event_time").alias("to_time"),
+    )
+
+
+def status_step_durations(feed: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per status transition: how many, and the median and 90th percentile hours it took.
+
+    Quantiles come from ``percentile_approx`` (rank error at most
+    transitions / accuracy), a bounded summary per transition.
+    """
+    steps = _consecutive_events(feed).withColumn("_hours", hours_between("to_time", "from_time"))
+    return steps.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).cast("long").alias("transitions"),
+        F.percentile_approx("_hours", 0.5, accuracy).alias("median_hours"),
+        F.percentile_approx("_hours", 0.9, accuracy).alias("p90_hours"),
     )
+
+
+def status_transition_counts(feed: DataFrame) -> DataFrame:
+    """How often each status follows another within an order's event history."""
+    steps = _consecutive_events(feed)
     per_order = steps.groupBy("from_status", "to_status", "order_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_order.groupBy("from_status", "to_status").agg(
         F.sum("_n").cast("long").alias("transitions"),
@@ -348,6 +375,10 @@ def status_snapshot_disagreement_job(
 def status_transition_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_transition_counts(ShopTables(spark, source_dir).status_feed)
 
+
+def status_step_durations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return status_step_durations(ShopTables(spark, source_dir).status_feed)
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _EVENTS = "(SELECT DISTINCT * FROM order_status_feed)"

@@ -107,3 +107,29 @@ def test_snapshot_disagreement_uses_only_events_before_cutoff(spark, sf0001):
 
 def test_feed_schema_is_declared():
     assert [f.name for f in STATUS_FEED.fields][:3] == ["event_id", "order_id", "status"]
+
+
+def test_step_durations_are_within_quantile_tolerance(spark, sf0001):
+    import math
+
+    got = {(r[0], r[1]): r for r in feed.status_step_durations_job(spark, sf0001).collect()}
+    steps = duck(sf0001).execute(
+        "WITH e AS (SELECT order_id, status, event_time, "
+        "LAG(status) OVER (PARTITION BY order_id ORDER BY event_time, event_id) AS f, "
+        "LAG(event_time) OVER (PARTITION BY order_id ORDER BY event_time, event_id) AS ft "
+        "FROM (SELECT DISTINCT * FROM order_status_feed)) "
+        "SELECT f, status, (epoch_us(event_time) - epoch_us(ft)) / 3600000000.0 FROM e WHERE f IS NOT NULL"
+    ).fetchall()
+    by_step = {}
+    for f, t, hours in steps:
+        by_step.setdefault((f, t), []).append(hours)
+    assert set(got) == set(by_step)
+    for key, values in by_step.items():
+        values.sort()
+        n = len(values)
+        assert got[key]["transitions"] == n
+        for column, p in (("median_hours", 0.5), ("p90_hours", 0.9)):
+            lo = sum(1 for v in values if v < got[key][column])
+            hi = sum(1 for v in values if v <= got[key][column])
+            target = math.ceil(p * n)
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (key, column)
