@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.session import new_run_dir
+
 _SLOTS = 1_000_003
 
 
@@ -27,3 +29,14 @@ def bounded_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
         return df
     chosen = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(_SLOTS))
     return df.where(chosen < F.lit(int(_SLOTS * limit / rows)))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in a new folder under the shared root, and read back.
+
+    Later steps start from the files, so a lost executor costs no more than the
+    step at hand. The folder is left to the cluster's retention of that root.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
