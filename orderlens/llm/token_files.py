@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -41,8 +42,8 @@ _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
-    For tokenizers that drop white space and never merge across it, the ids of a
-    text are those of its words in a row.
+    For tokenizers that ignore case, drop white space and never merge across it, the
+    ids of a text are those of its words in a row.
     """
 
     def __init__(self, definition: str):
@@ -52,13 +53,14 @@ class WordEncoder:
         self.plain = Tokenizer.from_str(definition)  # for single lower-case words: nothing to normalise or split
         self.plain.normalizer = None
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.specials = [t.content.lower().encode() for t in self.full.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
     @staticmethod
     def _encode(tokenizer, words: list[str]) -> Iterator[bytes]:
         for encoded in tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(encoded.ids, np.int32).tobytes()
+            yield array("i", encoded.ids).tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
         split, other = [], []
@@ -75,9 +77,14 @@ class WordEncoder:
         self.words.update((word, self.stems[stem] + self.stems[mark]) for word, stem, mark in split)
         self.words.update(zip((w for w, _ in other), self._encode(self.full, [t for _, t in other])))
 
+    def _split(self, data: bytes) -> list[bytes]:
+        """The words of a text, in lower case unless that could turn some of it into a special token."""
+        lower = data.lower()
+        return (data if any(special in lower for special in self.specials) else lower).split()
+
     def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
         """The ids of each text as 32-bit integers in a row, followed by ``end``."""
-        split = [(text or "").encode("utf-8", "replace").split() for text in texts]
+        split = [self._split((text or "").encode("utf-8", "replace")) for text in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         if len(self.stems) > CACHED_WORDS:
