@@ -9,7 +9,8 @@ together while few others meet, and the bits are then counted exactly.
 Copies share a fingerprint, so groups of copies shrink to one row first. Groups of
 near copies are tied to one hub per key before pairs are formed, and pairs are
 only formed between documents not yet connected: work does not grow with the
-square of a group.
+square of a group. Keys that few fingerprints share are settled in the
+aggregate that counts them.
 """
 
 from __future__ import annotations
@@ -86,18 +87,27 @@ def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
     Not every close pair is returned, but any two close fingerprints are connected.
     """
     members = stored(fingerprints.mapInPandas(_keys, "key long, fp long, copies long"), "simhash-keys")
-    bucket = F.shiftright("key", 1).alias("bucket")
-    hubs = (
-        members.groupBy(bucket)
-        .agg(F.max(F.struct("copies", "fp")).alias("hub"), F.min("fp").alias("lo"), F.max("fp").alias("hi"))
-        .where("lo != hi").select("bucket", F.col("hub.fp").alias("hub"))
+    bucket, side = F.shiftright("key", 1).alias("bucket"), F.col("key") % 2
+    sides = [F.when(side == k, F.col("fp")) for k in (0, 1)]
+    met = stored(
+        members.groupBy(bucket).agg(
+            F.max(F.struct("copies", "fp"))["fp"].alias("hub"), F.min("fp").alias("lo"), F.max("fp").alias("hi"),
+            F.greatest(*map(F.count, sides)).alias("most"),
+            F.array(*(f(x) for f in (F.min, F.max) for x in sides[:1])).alias("evens"),
+            F.array(*(f(x) for f in (F.min, F.max) for x in sides[1:])).alias("odds"),
+        ).where("lo != hi").drop("lo", "hi"),
+        "simhash-buckets",
     )
+    # With at most two fingerprints on each side, the least and greatest are all there are.
+    pairs = F.flatten(F.transform("evens", lambda a: F.transform("odds", lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    close = F.filter(pairs, lambda p: F.bit_count(p["a"].bitwiseXOR(p["b"])).between(1, MAX_BITS))
+    direct = met.where("most <= 2").select(F.explode(close).alias("p")).select("p.a", "p.b")
     crowded = stored(
-        members.select(bucket, (F.col("key") % 2).alias("side"), "fp").join(stored(hubs, "simhash-hubs"), "bucket"),
+        members.select(bucket, side.alias("side"), "fp").join(met.where("most > 2").select("bucket", "hub"), "bucket"),
         "simhash-crowded",
     )
     spokes = crowded.where(_apart("fp", "hub").between(1, MAX_BITS)).select(F.col("fp").alias("a"), F.col("hub").alias("b"))
-    spokes = stored(spokes.distinct(), "simhash-spokes")
+    spokes = stored(spokes.union(direct).distinct(), "simhash-spokes")
     tied = connected_components(spokes).withColumnRenamed("node", "fp")
     tagged = stored(
         crowded.drop("hub").join(tied, "fp", "left").withColumn("component", F.coalesce("component", "fp")),
