@@ -64,7 +64,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, text in zip(batch["doc_id"], batch["text"]):
             data = text.encode("utf-8", "replace")
             cut = chunk_ends(data)
-            begin = [0, *cut[:-1]]
+            begin = [0, *cut][:-1]
             ids.append(np.full(len(cut), key, np.int64))
             starts += begin
             ends += cut
