@@ -1,6 +1,6 @@
 """Approximate answers for very large order histories: distinct buyers per day
 (HyperLogLog++), order value quantiles (Greenwald-Khanna), best sellers
-(Misra-Gries) and RFM scores from approximate quartile cut points.
+(frequent-items sketch) and RFM scores from approximate quartile cut points.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.rfm import rfm_code, segment_label
-from orderlens.operators.sketches import heavy_hitters
 from orderlens.plans import EXTRACT_DATE
 from orderlens.plans.rfm import SCORE_COLUMNS
 from orderlens.plans.warehouse import customer_metrics, fact_orders
@@ -47,16 +46,22 @@ def approx_order_value_quantiles(
 
 
 def approx_top_products(
-    order_items: DataFrame, report_share: float = 0.0075, capacity: int = 2000
+    order_items: DataFrame, report_share: float = 0.0075, tracked: int = 10_000
 ) -> DataFrame:
     """Products on at least ``report_share`` of the lines naming a product.
 
-    With capacity 2000 each count is low by at most 0.05% of N, so products on
-    1% of lines are always reported and products under 0.5% never are.
+    One mergeable summary of at most ``tracked`` counters per task keeps counts
+    within 0.05% of all lines, so products on 1% of lines are always reported and
+    products under 0.5% never are.
     """
-    counts = heavy_hitters(order_items, "product_id", capacity)
-    return counts.where(F.col("approx_count") >= F.lit(report_share) * F.col("total")).select(
-        F.col("value").alias("product_id"), F.col("approx_count").cast("long").alias("approx_lines")
+    at_most = math.ceil(1 / report_share) + 1
+    summary = order_items.where("product_id is not null").agg(
+        F.expr(f"approx_top_k(product_id, {at_most}, {tracked})").alias("top"), F.count("product_id").alias("total")
+    )
+    return (
+        summary.select("total", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= F.lit(report_share) * F.col("total"))
+        .select(F.col("t.item").alias("product_id"), F.col("t.count").alias("approx_lines"))
     )
 
 

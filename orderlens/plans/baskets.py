@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import ratio
+from orderlens.operators.lookup import salted_lookup
 from orderlens.sources.tables import ShopTables
 
 DEFAULT_BLOCK = 2000
@@ -26,11 +27,10 @@ def _baskets(order_items: DataFrame) -> DataFrame:
 def _chunked(kept: DataFrame, block: int) -> DataFrame:
     """Baskets with ``_chunks`` (1 for ordinary orders) and the product's ``_chunk``."""
     sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    # At most (rows / block) orders exceed a block: a bounded table to broadcast.
     oversized = sizes.where(F.col("_size") > block).select(
         "order_id", F.ceil(F.col("_size") / F.lit(block)).cast("int").alias("_chunks")
     )
-    with_chunks = kept.join(F.broadcast(oversized), "order_id", "left").withColumn(
+    with_chunks = kept.join(oversized, "order_id", "left").withColumn(
         "_chunks", F.coalesce(F.col("_chunks"), F.lit(1))
     )
     return with_chunks.withColumn(
@@ -65,21 +65,26 @@ def _pairs(kept: DataFrame, block: int) -> DataFrame:
     )
 
 
-def product_pair_counts(order_items: DataFrame, min_orders: int = 5, block: int = DEFAULT_BLOCK) -> DataFrame:
-    baskets = _baskets(order_items)
+def _frequent_pairs(baskets: DataFrame, min_orders: int, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Pairs found together in at least ``min_orders`` orders, with that number."""
     frequent = (
         baskets.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("_orders"))
         .where(F.col("_orders") >= min_orders)
         .select("product_id")
     )
-    kept = baskets.join(frequent, "product_id", "left_semi")
-    pairs = (
+    kept = salted_lookup(baskets, frequent, "product_id", "order_id", "left_semi")
+    return (
         _pairs(kept, block)
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).cast("long").alias("orders_together"))
         .where(F.col("orders_together") >= min_orders)
     )
+
+
+def product_pair_counts(order_items: DataFrame, min_orders: int = 5, block: int = DEFAULT_BLOCK) -> DataFrame:
+    baskets = _baskets(order_items)
+    pairs = _frequent_pairs(baskets, min_orders, block)
     baskets_with_products = baskets.select("order_id").distinct().count()
     return pairs.select(
         "product_a",
@@ -103,7 +108,7 @@ def product_affinity_lift(order_items: DataFrame, min_orders: int = 5) -> DataFr
     baskets = _baskets(order_items)
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     total = baskets.select("order_id").distinct().count()
-    pairs = product_pair_counts(order_items, min_orders).select("product_a", "product_b", "orders_together")
+    pairs = _frequent_pairs(baskets, min_orders)
     a = per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("orders_a"))
     b = per_product.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("orders_b"))
     joined = pairs.join(a, "product_a", "inner").join(b, "product_b", "inner")

@@ -28,7 +28,7 @@ from orderlens.plans.reports import (
     top_products,
     top_products_from_dimension,
 )
-from orderlens.plans.rfm import dim_customers, score_customers, segment_profile
+from orderlens.plans.rfm import dim_customers, segment_customers, segment_profile
 from orderlens.plans.warehouse import (
     FACT_COLUMNS,
     customer_metrics,
@@ -67,7 +67,7 @@ def build_warehouse(
         fact.repartitionByRange("order_date", "order_id").sortWithinPartitions("order_date", "order_id"),
     )
     fact = spark.read.schema(FACT_ORDERS).parquet(publication.location("fact_orders"))
-    scored = score_customers(customer_metrics(shop.customers, fact, as_of))
+    scored = segment_customers(customer_metrics(shop.customers, fact, as_of))
     publication.write("dim_customers", dim_customers(shop.customers, scored))
     publication.write("dim_products", dim_products(shop.products, shop.order_items))
     counts = publication.commit()
@@ -179,7 +179,7 @@ def sales_report_set(
         domain = filter_domain(tables["fact_orders"])
     else:
         kept = filtered_fact(shop.orders, shop.order_items, start_date, end_date, statuses).select(*FACT_COLUMNS)
-        customers_scored = score_customers(
+        customers_scored = segment_customers(
             customer_metrics(shop.customers, fact_orders(shop.orders, shop.order_items), as_of)
         )
         best_sellers = top_products(shop.products, shop.order_items)
@@ -216,7 +216,7 @@ def export_warehouse(
 ) -> DataFrame:
     """Publish the three warehouse tables to a database given by the caller."""
     fact = fact_orders(shop.orders, shop.order_items)
-    scored = score_customers(customer_metrics(shop.customers, fact, as_of))
+    scored = segment_customers(customer_metrics(shop.customers, fact, as_of))
     tables = {
         "dim_customers": dim_customers(shop.customers, scored),
         "dim_products": dim_products(shop.products, shop.order_items),

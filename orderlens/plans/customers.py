@@ -131,6 +131,7 @@ def customer_clusters(metrics: DataFrame, k: int = 4, seed: int = 42) -> DataFra
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
+    spent = F.col("total_spent").cast("double")  # refunds can take it below zero
     features = metrics.select(
         "customer_id",
         "days_since_last_order",
@@ -138,7 +139,7 @@ def customer_clusters(metrics: DataFrame, k: int = 4, seed: int = 42) -> DataFra
         "total_spent",
         F.col("days_since_last_order").cast("double").alias("_recency"),
         F.log1p(F.col("total_orders").cast("double")).alias("_frequency"),
-        F.log1p(F.col("total_spent").cast("double")).alias("_monetary"),
+        (F.signum(spent) * F.log1p(F.abs(spent))).alias("_monetary"),
     )
     pipeline = Pipeline(
         stages=[

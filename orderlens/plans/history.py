@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import as_date
 from orderlens.functions.money import amount_or_zero, mean_as_double
 from orderlens.plans import EXTRACT_DATE
-from orderlens.plans.rfm import score_customers
+from orderlens.plans.rfm import segment_customers
 from orderlens.plans.warehouse import FACT_ORDERS_SQL, NO_ORDER_RECENCY, fact_orders
 from orderlens.sources.tables import ShopTables
 
@@ -82,7 +82,7 @@ def scores_at_snapshots(
     customers: DataFrame, fact: DataFrame, snapshots: Sequence[dt.date]
 ) -> DataFrame:
     metrics = metrics_at_snapshots(customers, fact, snapshots)
-    return score_customers(metrics, group_by=["snapshot_date"])
+    return segment_customers(metrics, group_by=["snapshot_date"])
 
 
 def rfm_monthly_history(

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.lookup import salted_lookup
 from orderlens.functions.dates import date_lit
 from orderlens.functions.money import sum_amount
 from orderlens.plans import EXTRACT_DATE
@@ -122,7 +123,7 @@ def unknown_customer_orders(
     """Per unregistered customer id: distinct orders and their revenue (copies once)."""
     unknown = (
         orders.select("order_id", "customer_id")
-        .join(customers.select("customer_id").distinct(), "customer_id", "left_anti")
+        .transform(lambda rows: salted_lookup(rows, customers, "customer_id", "order_id", "left_anti"))
         .dropDuplicates(["order_id"])
     )
     totals = order_totals(order_items).select("order_id", "total_amount")
@@ -214,14 +215,13 @@ def flag_violations(shop: ShopTables, as_of: dt.date | str = EXTRACT_DATE) -> di
         {rules["shop_products"][0]: F.col("price").isNull(), rules["shop_products"][1]: F.col("cost").isNull()},
     )
 
-    # Copies of an order row are told apart by a row tag; every copy but the
-    # one with the least tag is a repeat. The least tag per id comes from a
+    # Copies of an order row are told apart by their place in the files; every
+    # copy but the first is a repeat. The least tag per id comes from a
     # partial aggregate, so a hot id never gathers its rows in one task.
-    tagged = shop.orders.withColumn("_tag", F.monotonically_increasing_id())
+    tagged = shop.orders.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_tag"))
     first_tag = tagged.groupBy("order_id").agg(F.min("_tag").alias("_first_tag"))
-    orders = (
-        tagged.join(first_tag, "order_id", "left")
-        .join(_known(shop.customers, "customer_id", "_known_customer"), "customer_id", "left")
+    orders = salted_lookup(
+        tagged.join(first_tag, "order_id", "left"), shop.customers, "customer_id", "order_id", flag="_known_customer"
     )
     o = rules["shop_orders"]
     orders = _flag_rules(
@@ -236,9 +236,9 @@ def flag_violations(shop: ShopTables, as_of: dt.date | str = EXTRACT_DATE) -> di
     ).select(*ORDER_COLUMNS, "broken_rules")
 
     i = rules["shop_order_items"]
-    items = (
-        shop.order_items.join(_known(shop.orders, "order_id", "_known_order"), "order_id", "left")
-        .join(_known(shop.products, "product_id", "_known_product"), "product_id", "left")
+    items = salted_lookup(
+        shop.order_items.join(_known(shop.orders, "order_id", "_known_order"), "order_id", "left"),
+        shop.products, "product_id", "order_item_id", flag="_known_product",
     )
     items = _flag_rules(
         items,

@@ -196,7 +196,12 @@ def top_products_job(spark: SparkSession, source_dir: str, k: int = 10) -> DataF
 def recent_orders_job(
     spark: SparkSession, source_dir: str, start_date=None, end_date=None, statuses=None, k: int = 20
 ) -> DataFrame:
-    return recent_orders(_fact(spark, source_dir, start_date, end_date, statuses), k)
+    """The newest orders are picked first, so only their lines are totalled."""
+    shop = ShopTables(spark, source_dir)
+    kept = filter_fact(shop.orders, start_date, end_date, statuses)
+    newest = kept.orderBy(F.col("order_date").desc(), F.col("order_id").desc()).limit(k)
+    lines = shop.order_items.join(newest.select("order_id").distinct(), "order_id", "left_semi")
+    return recent_orders(fact_orders(newest, lines), k)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

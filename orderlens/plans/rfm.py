@@ -61,6 +61,15 @@ def score_customers(metrics: DataFrame, group_by: Sequence[str] = ()) -> DataFra
     return score_ranks(rank_customers(metrics, group_by))
 
 
+def segment_customers(metrics: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Metrics plus ``rfm_segment``, which depends on the recency score alone: one ranking."""
+    ranked = exact_rank(
+        metrics, ["days_since_last_order", "customer_id"], group_by=group_by, rank_col="r_rank", count_col="n"
+    )
+    r_score = F.lit(5) - quartile_bucket("r_rank", "n")
+    return ranked.withColumn("rfm_segment", segment_label(rfm_code(r_score, F.lit(1), F.lit(1)))).drop("r_rank", "n")
+
+
 class CustomerScores:
     """Customer measures and RFM scores of one shop at one ``as_of``, computed once."""
 
@@ -68,6 +77,7 @@ class CustomerScores:
         self.shop = shop
         self.as_of = as_of
         self._scored: DataFrame | None = None
+        self._segmented: DataFrame | None = None
 
     @property
     def metrics(self) -> DataFrame:
@@ -81,8 +91,15 @@ class CustomerScores:
             self._scored = score_customers(self.metrics)
         return self._scored
 
+    @property
+    def segmented(self) -> DataFrame:
+        """Metrics and segment per customer (materialised by the ranking)."""
+        if self._segmented is None:
+            self._segmented = segment_customers(self.metrics)
+        return self._segmented
+
     def dim_customers(self) -> DataFrame:
-        return dim_customers(self.shop.customers, self.scored)
+        return dim_customers(self.shop.customers, self.segmented)
 
 
 def dim_customers(customers: DataFrame, scored: DataFrame) -> DataFrame:
@@ -219,13 +236,13 @@ def dim_customers_job(
 def segment_distribution_job(
     spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE
 ) -> DataFrame:
-    return segment_distribution(_scores(spark, source_dir, as_of).scored)
+    return segment_distribution(_scores(spark, source_dir, as_of).segmented)
 
 
 def segment_profile_job(
     spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE
 ) -> DataFrame:
-    return segment_profile(_scores(spark, source_dir, as_of).scored)
+    return segment_profile(_scores(spark, source_dir, as_of).segmented)
 
 
 def rfm_cell_counts_job(
@@ -238,14 +255,14 @@ def segment_tier_matrix_job(
     spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE
 ) -> DataFrame:
     scores = _scores(spark, source_dir, as_of)
-    return segment_tier_matrix(scores.shop.customers, scores.scored)
+    return segment_tier_matrix(scores.shop.customers, scores.segmented)
 
 
 def top_customers_job(
     spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE, k: int = 10
 ) -> DataFrame:
     scores = _scores(spark, source_dir, as_of)
-    return top_customers(scores.shop.customers, scores.scored, k)
+    return top_customers(scores.shop.customers, scores.segmented, k)
 
 
 
@@ -253,7 +270,7 @@ def segment_payment_mix_job(
     spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE
 ) -> DataFrame:
     scores = _scores(spark, source_dir, as_of)
-    return segment_payment_mix(fact_orders(scores.shop.orders, scores.shop.order_items), scores.scored)
+    return segment_payment_mix(fact_orders(scores.shop.orders, scores.shop.order_items), scores.segmented)
 
 # ------------------------------------------------- reference SQL (DuckDB)
 

@@ -12,27 +12,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 EXPORT_SCHEMA = "table_name string, rows_written bigint, rows_in_database bigint"
 
 
-def text_column_types(df: DataFrame, text_type: str = "VARCHAR(32672)") -> str:
-    """``createTableColumnTypes`` giving every string column a full-length text type."""
-    return ", ".join(
-        f"{f.name} {text_type}" for f in df.schema.fields if isinstance(f.dataType, StringType)
-    )
-
-
 def write_table(
     df: DataFrame,
     url: str,
     table: str,
     connection: Mapping[str, str],
-    text_type: str = "VARCHAR(32672)",
     batch_size: int = 10_000,
 ) -> int:
-    """Replace ``table`` with ``df``; returns the rows written."""
+    """Replace ``table`` with ``df``; returns the rows written.
+
+    Column types, full-length text included, are those of Spark's dialect for the database.
+    """
     options = {
         **connection,
         "url": url,
@@ -40,9 +34,6 @@ def write_table(
         "truncate": "false",
         "batchsize": str(batch_size),
     }
-    column_types = text_column_types(df, text_type)
-    if column_types:
-        options["createTableColumnTypes"] = column_types
     observation = Observation()
     df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(
         "jdbc"
@@ -90,12 +81,11 @@ def export_tables(
     tables: Mapping[str, DataFrame],
     url: str,
     connection: Mapping[str, str],
-    text_type: str = "VARCHAR(32672)",
 ) -> DataFrame:
     """Write each table and confirm its count; a mismatch raises."""
     rows = []
     for name, df in tables.items():
-        written = write_table(df, url, name, connection, text_type)
+        written = write_table(df, url, name, connection)
         stored = count_table(spark, url, name, connection)
         if stored != written:
             raise RuntimeError(f"{name}: wrote {written} rows but the database holds {stored}")

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.functions.money import amount_or_zero
 from orderlens.plans import EXTRACT_DATE
-from orderlens.plans.rfm import dim_customers, score_customers
+from orderlens.plans.rfm import dim_customers, segment_customers
 from orderlens.plans.warehouse import customer_metrics, product_profit
 from orderlens.schemas import AMOUNT, ORDER_ITEMS, ORDERS
 from orderlens.session import new_run_dir
@@ -145,7 +145,7 @@ class IncrementalWarehouse:
     def refresh(self) -> DataFrame:
         """Publish fact_orders, dim_customers and dim_products as one version."""
         fact = self.fact()
-        scored = score_customers(customer_metrics(self.customers, fact, self.as_of))
+        scored = segment_customers(customer_metrics(self.customers, fact, self.as_of))
         return publish(
             self.spark,
             f"{self.root}/warehouse",

@@ -54,15 +54,12 @@ def test_top_products_report_the_heavy_ones(spark, sf001):
         assert abs(estimate - exact[product]) <= 0.001 * total
 
 
-def test_heavy_hitters_with_tiny_capacity_stays_within_bound(spark):
-    from orderlens.operators.sketches import heavy_hitters
-
-    values = [1] * 500 + [2] * 300 + list(range(10, 410))
-    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(4)
-    got = {r["value"]: r["approx_count"] for r in heavy_hitters(df, "v", capacity=20).collect()}
-    n = len(values)
-    assert got[1] >= 500 - n / 21 and got[1] <= 500
-    assert got[2] >= 300 - n / 21 and got[2] <= 300
+def test_top_products_with_null_and_very_large_ids(spark):
+    big = 2**60
+    values = [big] * 500 + [big + 1] * 300 + list(range(400)) + [None] * 300
+    df = spark.createDataFrame([(v,) for v in values], "product_id long").repartition(4)
+    got = {r["product_id"]: r["approx_lines"] for r in approx.approx_top_products(df).collect()}
+    assert got == {big: 500, big + 1: 300}
 
 
 def test_approx_rfm_differs_only_near_cuts(spark, sf001):
