@@ -14,6 +14,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,7 @@ from orderlens.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 PARQUET = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -36,7 +37,9 @@ PARQUET = {
 }
 
 # Words for which lower case and the tokenizer's other normalisation are the same thing.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,]")
+# A full stop or comma that ends a word is a token of its own, with or without a space before it.
+_WORD_END = re.compile(rb"(?<=[a-z])[.,](?=[ \n])")
 
 
 class WordEncoder:
@@ -55,7 +58,6 @@ class WordEncoder:
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.specials = [t.content.lower().encode() for t in self.full.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {}
 
     @staticmethod
     def _encode(tokenizer, words: list[str]) -> Iterator[bytes]:
@@ -63,32 +65,24 @@ class WordEncoder:
             yield array("i", encoded.ids).tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
-        split, other = [], []
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            plain = _PLAIN.fullmatch(text)
-            if plain:
-                split.append((word, plain[1].lower(), plain[2]))
-            else:
-                other.append((word, text))
-        stems = list({part for _, *parts in split for part in parts if part}.difference(self.stems))
-        self.stems.update(zip(stems, self._encode(self.plain, stems)))
-        self.stems[""] = b""
-        self.words.update((word, self.stems[stem] + self.stems[mark]) for word, stem, mark in split)
-        self.words.update(zip((w for w, _ in other), self._encode(self.full, [t for _, t in other])))
+        texts = [word.decode("utf-8", "replace") for word in words]
+        plain = [bool(_PLAIN.fullmatch(text)) for text in texts]
+        self.words.update(zip(compress(words, plain), self._encode(self.plain, [t.lower() for t in compress(texts, plain)])))
+        other = [not p for p in plain]
+        self.words.update(zip(compress(words, other), self._encode(self.full, list(compress(texts, other)))))
 
     def _split(self, data: bytes) -> list[bytes]:
         """The words of a text, in lower case unless that could turn some of it into a special token."""
         lower = data.lower()
-        return (data if any(special in lower for special in self.specials) else lower).split()
+        if any(special in lower for special in self.specials):
+            return data.split()
+        return _WORD_END.sub(rb" \g<0>", lower).split()
 
     def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
         """The ids of each text as 32-bit integers in a row, followed by ``end``."""
         split = [self._split((text or "").encode("utf-8", "replace")) for text in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        if len(self.stems) > CACHED_WORDS:
-            self.stems.clear()
         if new := set().union(*split).difference(self.words):
             self._learn(list(new))
         return [b"".join([*map(self.words.__getitem__, words), end]) for words in split]
