@@ -46,9 +46,15 @@ def _corrections() -> np.ndarray:
 _CORRECTIONS = _corrections()
 
 
-def nearby_codewords(words: np.ndarray) -> np.ndarray:
-    """Indices (0 to 4095) of the codewords within four bits of each word: six columns.
+def nearby_codewords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys (0 to 4095) that any two words differing in at most one bit have in common.
 
-    The first is the nearest codeword; it is repeated where there are no others.
+    Returns six columns and whether each is in use. The first is the nearest codeword.
+    Two such words with different nearest codewords are three bits from their own and four
+    from the other's; these codewords are seven bits apart, so just one has an even
+    number of ones. It is enough that words take that one, beside their own.
     """
-    return (words[:, None] ^ _CORRECTIONS[syndrome(words)]) >> 11
+    codewords = words[:, None] ^ _CORRECTIONS[syndrome(words)]
+    used = (codewords != codewords[:, :1]) & (np.bitwise_count(codewords) % 2 == 0)
+    used[:, 0] = True
+    return codewords >> 11, used

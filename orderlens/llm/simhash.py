@@ -1,16 +1,17 @@
 """Near-duplicate documents by SimHash fingerprints, found with Golay-code keys.
 
-A fingerprint's 64 bits are cut into three segments. If two fingerprints differ
-in at most three bits, at least two segments differ in at most one bit each, and
-there the nearest Golay codeword of one document is near the other's segment as
-well. Keys made of two segments' codewords therefore bring every such pair
-together while few others meet, and the bits are then counted exactly.
+A fingerprint's 64 bits are cut into three segments. If two fingerprints differ in
+at most three bits, either one segment is equal and another differs in at most one
+bit, or each segment differs in one bit and so half of each is equal. A key joins
+about 21 equal bits with a Golay codeword near a segment that differs in at most one
+bit. Such keys bring every close pair together while, even among billions of
+fingerprints, few others meet; the bits are then counted exactly.
 
 Copies share a fingerprint, so groups of copies shrink to one row first. Groups of
 near copies are tied to one hub per key before pairs are formed, and pairs are
 only formed between documents not yet connected: work does not grow with the
-square of a group. Keys that few fingerprints share are settled in the
-aggregate that counts them.
+square of a group. Keys that two fingerprints share are settled in the aggregate
+that counts them.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from orderlens.llm.tables import read, stored
 SEED = 42
 MAX_BITS = 3
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
+# (segment near a codeword, equal bits): another whole segment, or half of each other one.
+_KEYS = [(near, (_SEGMENTS[equal],)) for near in range(3) for equal in range(3) if near != equal]
+_KEYS += [(0, (half, other)) for half in ((22, 11), (33, 10)) for other in ((43, 11), (54, 10))]
 _PIECE = 200_000
 
 
@@ -52,29 +56,26 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > total).view(np.int64)[0])
 
 
+def _cut(bits: np.ndarray, start: int, width: int) -> np.ndarray:
+    return (bits >> np.uint64(start) & np.uint64((1 << width) - 1)).astype(np.int64)
+
+
 def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(key, fp, copies) per fingerprint: keys of one side are even, those they meet are odd."""
+    """(key, fp, copies) for each key of each fingerprint."""
     for batch in batches:
         bits = batch["fp"].to_numpy(np.int64).view(np.uint64)
-        near = [
-            nearby_codewords((bits >> np.uint64(start) & np.uint64((1 << width) - 1)).astype(np.int64))
-            for start, width in _SEGMENTS
-        ]
-        found = []
-        for pair, (a, b) in enumerate(((0, 1), (0, 2), (1, 2))):
-            for column in range(6):
-                for side, (x, y) in enumerate(((near[a][:, column], near[b][:, 0]), (near[a][:, 0], near[b][:, column]))):
-                    rows = np.arange(len(bits))
-                    if column:  # only where there are codewords beside the nearest
-                        rows = np.flatnonzero(near[(a, b)[side]][:, 1] != near[(a, b)[side]][:, 0])
-                    key = (((pair << 12 | x[rows]) << 12) | y[rows]) << 1 | side
-                    found.append(pd.DataFrame({"key": key, "row": rows}))
-        keys = pd.concat(found, ignore_index=True)
-        yield pd.DataFrame({
-            "key": keys["key"],
-            "fp": batch["fp"].to_numpy()[keys["row"]],
-            "copies": batch["copies"].to_numpy()[keys["row"]],
-        })
+        near = [nearby_codewords(_cut(bits, *segment)) for segment in _SEGMENTS]
+        for kind, (segment, equal) in enumerate(_KEYS):
+            exact = np.full(len(bits), kind)
+            for start, width in equal:
+                exact = exact << width | _cut(bits, start, width)
+            codewords, used = near[segment]
+            rows, columns = np.nonzero(used)
+            yield pd.DataFrame({
+                "key": exact[rows] << 12 | codewords[rows, columns],
+                "fp": batch["fp"].to_numpy()[rows],
+                "copies": batch["copies"].to_numpy()[rows],
+            })
 
 
 def _apart(a: str, b: str) -> F.Column:
@@ -87,25 +88,15 @@ def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
     Not every close pair is returned, but any two close fingerprints are connected.
     """
     members = stored(fingerprints.mapInPandas(_keys, "key long, fp long, copies long"), "simhash-keys")
-    bucket, side = F.shiftright("key", 1).alias("bucket"), F.col("key") % 2
-    sides = [F.when(side == k, F.col("fp")) for k in (0, 1)]
     met = stored(
-        members.groupBy(bucket).agg(
-            F.max(F.struct("copies", "fp"))["fp"].alias("hub"), F.min("fp").alias("lo"), F.max("fp").alias("hi"),
-            F.greatest(*map(F.count, sides)).alias("most"),
-            F.array(*(f(x) for f in (F.min, F.max) for x in sides[:1])).alias("evens"),
-            F.array(*(f(x) for f in (F.min, F.max) for x in sides[1:])).alias("odds"),
-        ).where("lo != hi").drop("lo", "hi"),
-        "simhash-buckets",
-    )
-    # With at most two fingerprints on each side, the least and greatest are all there are.
-    pairs = F.flatten(F.transform("evens", lambda a: F.transform("odds", lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    close = F.filter(pairs, lambda p: F.bit_count(p["a"].bitwiseXOR(p["b"])).between(1, MAX_BITS))
-    direct = met.where("most <= 2").select(F.explode(close).alias("p")).select("p.a", "p.b")
-    crowded = stored(
-        members.select(bucket, side.alias("side"), "fp").join(met.where("most > 2").select("bucket", "hub"), "bucket"),
-        "simhash-crowded",
+        members.groupBy("key").agg(
+            F.max(F.struct("copies", "fp"))["fp"].alias("hub"),
+            F.min("fp").alias("a"), F.max("fp").alias("b"), F.count("fp").alias("n"),
+        ).where("n > 1"),
+        "simhash-met",
     )
+    direct = met.where((F.col("n") == 2) & (_apart("a", "b") <= MAX_BITS)).select("a", "b")
+    crowded = stored(members.select("key", "fp").join(met.where("n > 2").select("key", "hub"), "key"), "simhash-crowded")
     spokes = crowded.where(_apart("fp", "hub").between(1, MAX_BITS)).select(F.col("fp").alias("a"), F.col("hub").alias("b"))
     spokes = stored(spokes.union(direct).distinct(), "simhash-spokes")
     tied = connected_components(spokes).withColumnRenamed("node", "fp")
@@ -114,16 +105,14 @@ def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
         "simhash-tagged",
     )
     main = (
-        tagged.groupBy("bucket", "component").agg(F.count("fp").alias("n"))
-        .groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("n").alias("parts"))
-        .where("parts > 1").select("bucket", "main")
-    )
-    mixed = stored(tagged.join(main, "bucket"), "simhash-mixed")
-    outside = mixed.where("component != main").select(
-        "bucket", (1 - F.col("side")).alias("side"), F.col("fp").alias("a"), F.col("component").alias("own")
+        tagged.groupBy("key", "component").agg(F.count("fp").alias("n"))
+        .groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("n").alias("parts"))
+        .where("parts > 1").select("key", "main")
     )
+    mixed = stored(tagged.join(main, "key"), "simhash-mixed")
+    outside = mixed.where("component != main").select("key", F.col("fp").alias("a"), F.col("component").alias("own"))
     bridges = (
-        mixed.select("bucket", "side", F.col("fp").alias("b"), "component").join(outside, ["bucket", "side"])
+        mixed.select("key", F.col("fp").alias("b"), "component").join(outside, "key")
         .where((F.col("own") != F.col("component")) & (_apart("a", "b") <= MAX_BITS))
     )
     return spokes.union(bridges.select("a", "b").distinct())

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,7 +81,23 @@ def test_golay_keys_meet_within_one_bit():
     draw = np.random.default_rng(4)
     a = draw.integers(0, 1 << 23, 5000)
     b = a ^ np.where(draw.random(5000) < 0.9, 1 << draw.integers(0, 23, 5000), 0)
-    assert (golay.nearby_codewords(a) == golay.nearby_codewords(b)[:, :1]).any(axis=1).all()
+    (near_a, used_a), (near_b, used_b) = golay.nearby_codewords(a), golay.nearby_codewords(b)
+    meet = (near_a[:, :, None] == near_b[:, None, :]) & used_a[:, :, None] & used_b[:, None, :]
+    assert meet.any(axis=(1, 2)).all()
+
+
+def test_simhash_keys_meet_within_three_bits():
+    draw = np.random.default_rng(5)
+    a = draw.integers(0, 1 << 64, 20_000, dtype=np.uint64)
+    b = a.copy()
+    for _ in range(3):
+        b ^= np.uint64(1) << draw.integers(0, 64, len(a), dtype=np.uint64)
+    keys = []
+    for prints in (a, b):
+        frame = pd.DataFrame({"fp": prints.view(np.int64), "copies": np.arange(len(a))})
+        keys.append(pd.concat(simhash._keys(iter([frame])))[["copies", "key"]])
+    assert not keys[0].duplicated().any()
+    assert keys[0].merge(keys[1])["copies"].nunique() == len(a)
 
 
 def test_components(spark):
