@@ -293,9 +293,9 @@ def validate_sources(
 # ---------------------------------------------------------------- jobs
 
 
-def dedup_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the deduplicated orders under a new run folder and read them back."""
-    publication = Publication(spark, new_run_dir(spark, "dedup_orders"))
+def dedup_orders_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the deduplicated orders under ``root`` (or a new run folder) and read them back."""
+    publication = Publication(spark, root or new_run_dir(spark, "dedup_orders"))
     publication.write("orders", dedup_orders(ShopTables(spark, source_dir).orders))
     publication.commit()
     return spark.read.schema(ORDERS).parquet(publication.location("orders"))
@@ -347,9 +347,9 @@ def line_pricing_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_validation_job(
-    spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE
+    spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE, root: str | None = None
 ) -> DataFrame:
-    out = new_run_dir(spark, "source_validation")
+    out = root or new_run_dir(spark, "source_validation")
     return validate_sources(spark, ShopTables(spark, source_dir), out, as_of)
 
 

@@ -9,7 +9,7 @@ events table as a stream and keep keyed aggregates up to date:
 * per order: latest event, event count, arrival and status milestones;
 * per (hour, status, order): events in the hour the change really happened;
 * per arrival day: events, late events and the largest delay;
-* the latest status of every order, merged into the order fact on read.
+* the latest status of every order, merged into the stored order fact.
 
 Every query checkpoints its progress. Keyed results live in merge-on-read
 tables that each micro-batch extends by one committed delta holding the
@@ -24,7 +24,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.dates import hours_between, utc_date, utc_hour_start, utc_midnight_seconds
 from orderlens.functions.money import ratio
@@ -32,9 +31,9 @@ from orderlens.plans import EXTRACT_DATE
 from orderlens.plans.warehouse import fact_orders
 from orderlens.schemas import STATUS_FEED
 from orderlens.session import new_run_dir
-from orderlens.sources.publish import Publication, latest_version, read_published
+from orderlens.sources.publish import Publication
 from orderlens.sources.tables import ShopTables
-from orderlens.streaming.tables import KeyedTable, read_stream
+from orderlens.streaming.tables import KeyedTable, read_stream, run_available
 
 LATE_AFTER_HOURS = 24
 
@@ -62,26 +61,19 @@ class FeedPipeline:
     def events_path(self) -> str:
         return f"{self.root}/events"
 
-    def _run(self, query: StreamingQuery) -> None:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-
     def _events_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(STATUS_FEED).parquet(self.events_path)
+        return read_stream(self.spark, self.events_path, STATUS_FEED)
 
     def _keyed_aggregate(self, name: str, keys: list[str], frame: DataFrame, aggregates: list) -> KeyedTable:
         """Keep ``aggregates`` per key in Spark's state store; append each batch's changes."""
         updates = frame.groupBy(*keys).agg(*aggregates)
         table = KeyedTable(self.spark, f"{self.root}/{name}", keys, updates.schema)
-        query = (
+        run_available(
+            self.spark,
             updates.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: table.append(batch_id, batch))
-            .option("checkpointLocation", self._checkpoint(name))
-            .trigger(availableNow=True)
-            .start()
+            .option("checkpointLocation", self._checkpoint(name)),
         )
-        self._run(query)
         return table
 
     # ------------------------------------------------------------ stages
@@ -89,15 +81,13 @@ class FeedPipeline:
     def deduplicate(self) -> DataFrame:
         """Append every distinct event once to the events table; returns that table."""
         feed = read_stream(self.spark, self.feed_path, STATUS_FEED, self.files_per_batch)
-        query = (
+        run_available(
+            self.spark,
             feed.dropDuplicates(["event_id"])
             .writeStream.format("parquet")
             .option("path", self.events_path)
-            .option("checkpointLocation", self._checkpoint("events"))
-            .trigger(availableNow=True)
-            .start()
+            .option("checkpointLocation", self._checkpoint("events")),
         )
-        self._run(query)
         return self.spark.read.schema(STATUS_FEED).parquet(self.events_path)
 
     def order_state(self) -> DataFrame:
@@ -143,39 +133,34 @@ class FeedPipeline:
         return table.current()
 
     def merge_into_fact(self, fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Keep ``fact`` (one row per order) current with the latest feed status.
+        """Merge the latest feed status of every order into ``fact`` and store the result.
 
-        The extract fact is stored once as the base. The stream keeps the
+        ``fact`` is the newest extract, one row per order. The stream keeps the
         latest event of every order in the state store and appends the changed
-        orders to a keyed status table, so a micro-batch never touches the
-        fact. The merged fact is the base joined with the status table on
-        order_id; orders missing from the base change nothing. Their events
-        are published as the run's quarantine table. Returns the merged fact
-        and the quarantined events.
+        orders to a keyed status table, so a micro-batch never touches the fact.
+        Each run publishes the merged fact under ``<root>/fact``, and the events
+        of orders missing from it under ``<root>/quarantine``. Returns both.
         """
-        base_root = f"{self.root}/fact_base"
-        if latest_version(self.spark, base_root) is None:
-            publication = Publication(self.spark, base_root)
-            publication.write("fact", fact)
-            publication.commit()
-        base = read_published(self.spark, base_root, "fact")
-        statuses = self._keyed_aggregate("feed_status", ["order_id"], self._events_stream(), [latest_event()])
-        latest = statuses.current()
-        merged = base.join(latest, "order_id", "left").select(
+        latest = self._keyed_aggregate("feed_status", ["order_id"], self._events_stream(), [latest_event()]).current()
+        merged = fact.join(latest, "order_id", "left").select(
             *[
                 F.coalesce(F.col("latest.status"), F.col("status")).alias("status")
                 if c == "status"
                 else F.col(c)
-                for c in base.columns
+                for c in fact.columns
             ],
             F.when(F.col("latest").isNotNull(), F.lit("feed")).otherwise(F.lit("extract")).alias("status_source"),
         )
-        unknown_orders = latest.select("order_id").join(base.select("order_id"), "order_id", "left_anti")
+        stored = Publication(self.spark, f"{self.root}/fact")
+        stored.write("fact_orders", merged)
+        stored.commit()
+        merged = stored.read("fact_orders")
+        unknown_orders = latest.select("order_id").join(merged.select("order_id"), "order_id", "left_anti")
         events = self.spark.read.schema(STATUS_FEED).parquet(self.events_path)
-        publication = Publication(self.spark, f"{self.root}/quarantine")
-        publication.write("events", events.join(unknown_orders, "order_id", "left_semi"))
-        publication.commit()
-        return merged, publication.read("events")
+        quarantine = Publication(self.spark, f"{self.root}/quarantine")
+        quarantine.write("events", events.join(unknown_orders, "order_id", "left_semi"))
+        quarantine.commit()
+        return merged, quarantine.read("events")
 
 
 # ------------------------------------------------------ results from state
@@ -234,13 +219,12 @@ def status_snapshot_disagreement(
 ) -> DataFrame:
     """Orders whose extract status differs from the feed's latest status at as_of.
 
-    A batch query: events count once and only those before midnight UTC that
-    ends as_of.
+    A batch query over the events before midnight UTC that ends as_of; repeated
+    events do not change which is the latest.
     """
     cutoff = utc_midnight_seconds(as_of) + 86400
     latest = (
-        feed.dropDuplicates(["event_id"])
-        .where(F.unix_seconds("event_time") < F.lit(cutoff))
+        feed.where(F.unix_seconds("event_time") < F.lit(cutoff))
         .groupBy("order_id")
         .agg(latest_event())
     )
@@ -309,55 +293,57 @@ def status_transition_counts(feed: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs
+# A job given the ``root`` of an earlier run takes up its checkpoints and reads only
+# what has arrived since. Jobs may share a root: they then share its events and state.
 
 
-def _pipeline(spark: SparkSession, source_dir: str, job: str) -> FeedPipeline:
+def _pipeline(spark: SparkSession, source_dir: str, job: str, root: str | None) -> FeedPipeline:
     shop = ShopTables(spark, source_dir)
-    return FeedPipeline(spark, shop.path("order_status_feed"), new_run_dir(spark, job))
+    return FeedPipeline(spark, shop.path("order_status_feed"), root or new_run_dir(spark, job))
 
 
-def feed_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir, "feed_dedup").deduplicate()
+def feed_dedup_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, "feed_dedup", root).deduplicate()
 
 
-def _order_state(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
-    pipeline = _pipeline(spark, source_dir, job)
+def _order_state(spark: SparkSession, source_dir: str, job: str, root: str | None) -> DataFrame:
+    pipeline = _pipeline(spark, source_dir, job, root)
     pipeline.deduplicate()
     return pipeline.order_state()
 
 
-def order_status_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return order_status_current(_order_state(spark, source_dir, "order_status_current"))
+def order_status_current_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return order_status_current(_order_state(spark, source_dir, "order_status_current", root))
 
 
-def status_funnel_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return status_funnel(_order_state(spark, source_dir, "status_funnel"))
+def status_funnel_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return status_funnel(_order_state(spark, source_dir, "status_funnel", root))
 
 
-def fulfillment_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fulfillment_times(_order_state(spark, source_dir, "fulfillment_times"))
+def fulfillment_times_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return fulfillment_times(_order_state(spark, source_dir, "fulfillment_times", root))
 
 
-def feed_unknown_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    state = _order_state(spark, source_dir, "feed_unknown_orders")
+def feed_unknown_orders_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    state = _order_state(spark, source_dir, "feed_unknown_orders", root)
     return feed_unknown_orders(state, ShopTables(spark, source_dir).orders)
 
 
-def status_change_counts_hourly_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    pipeline = _pipeline(spark, source_dir, "status_change_counts_hourly")
+def status_change_counts_hourly_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    pipeline = _pipeline(spark, source_dir, "status_change_counts_hourly", root)
     pipeline.deduplicate()
     return hourly_status_changes(pipeline.hourly_counts())
 
 
-def late_event_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    pipeline = _pipeline(spark, source_dir, "late_event_report")
+def late_event_report_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    pipeline = _pipeline(spark, source_dir, "late_event_report", root)
     pipeline.deduplicate()
     return late_event_report(pipeline.arrival_days())
 
 
-def fact_orders_status_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_orders_status_merge_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     shop = ShopTables(spark, source_dir)
-    pipeline = _pipeline(spark, source_dir, "fact_orders_status_merge")
+    pipeline = _pipeline(spark, source_dir, "fact_orders_status_merge", root)
     pipeline.deduplicate()
     fact = fact_orders(shop.orders, shop.order_items).dropDuplicates(["order_id"])
     merged, _ = pipeline.merge_into_fact(fact)

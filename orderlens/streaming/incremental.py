@@ -26,7 +26,7 @@ from orderlens.schemas import AMOUNT, ORDER_ITEMS, ORDERS
 from orderlens.session import new_run_dir
 from orderlens.sources.publish import publish
 from orderlens.sources.tables import ShopTables
-from orderlens.streaming.tables import KeyedTable, read_stream
+from orderlens.streaming.tables import KeyedTable, read_stream, run_available
 
 DIM_PRODUCT_COLUMNS = [
     "product_id", "product_name", "category", "sub_category", "price", "cost",
@@ -76,21 +76,13 @@ class IncrementalWarehouse:
     def _checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
-    @staticmethod
-    def _wait(query) -> None:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-
     def _aggregate_into(self, name: str, table: KeyedTable, updates: DataFrame) -> None:
-        query = (
+        run_available(
+            self.spark,
             updates.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: table.append(batch_id, batch))
-            .option("checkpointLocation", self._checkpoint(name))
-            .trigger(availableNow=True)
-            .start()
+            .option("checkpointLocation", self._checkpoint(name)),
         )
-        self._wait(query)
 
     def ingest_lines(self, lines: DataFrame) -> None:
         """Keep per-order and per-product sums of a stream of order lines."""
@@ -115,15 +107,13 @@ class IncrementalWarehouse:
 
     def ingest_orders(self, orders: DataFrame) -> None:
         """Append a stream of order rows, each exactly once, to the stored orders."""
-        query = (
+        run_available(
+            self.spark,
             orders.select("order_id", "customer_id", "order_date", "status", "payment_method")
             .writeStream.format("parquet")
             .option("path", self.orders_path)
-            .option("checkpointLocation", self._checkpoint("orders"))
-            .trigger(availableNow=True)
-            .start()
+            .option("checkpointLocation", self._checkpoint("orders")),
         )
-        self._wait(query)
 
     def fact(self) -> DataFrame:
         orders = self.spark.read.parquet(self.orders_path)

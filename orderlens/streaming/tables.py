@@ -16,11 +16,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from orderlens.sources.files import exists, is_directory, list_names
 from orderlens.sources.publish import Publication
 
+# Input of one micro-batch: a stopped run repeats no more than this.
+BATCH_BYTES = 32 << 30
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 BASE = "base"
 DELTA = "delta"
 # Version of a base written before any batch (it sorts before every batch).
@@ -34,17 +40,34 @@ def batch_version(batch_id: int) -> str:
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None):
     """A streaming read of a Parquet table stored as one file or as a folder of files.
 
-    Files are taken in arrival (modification time) order.
+    Files are taken in arrival (modification time) order, ``files_per_batch`` at a
+    time or else about ``BATCH_BYTES``.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*map(str, limit))
     if is_directory(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+def run_available(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process everything that has arrived, then stop.
+
+    State goes to RocksDB, so it may outgrow the executors' memory, unless the
+    session names another state store.
+    """
+    chosen = spark.conf.get(STATE_STORE, None)
+    if chosen is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if chosen is None:
+            spark.conf.unset(STATE_STORE)
+    query.awaitTermination()
+
+
 class KeyedTable:
     """Rows keyed by ``keys``: a compacted base plus one committed delta per batch.
 

@@ -1,5 +1,6 @@
 """Streaming feed jobs: exactly-once results across restarts and late files."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -99,6 +100,36 @@ def test_fact_merge_quarantines_unknown_orders(spark, sf0001, scratch):
     assert_same_rows(merged, feed.FACT_ORDERS_STATUS_MERGE_SQL, sf0001)
 
 
+def test_fact_merge_takes_in_new_orders(spark, sf0001, scratch):
+    from orderlens.sources.publish import read_published
+
+    # Made-up events and extracts: order 1 has two events at the same time, order 3 comes with the second extract.
+    at = dt.datetime(2026, 1, 5, 12)
+    events = [(1, 1, "Processing", at), (2, 1, "Shipped", at), (3, 3, "Refunded", at)]
+    spark.createDataFrame(
+        [(e, o, s, t, t, "shop", None) for e, o, s, t in events], STATUS_FEED
+    ).coalesce(1).write.parquet(f"{scratch}/feed")
+    extract = [(1, "Completed"), (2, "Cancelled"), (3, "Completed")]
+    for orders in (2, 3):
+        pipeline = feed.FeedPipeline(spark, f"{scratch}/feed", f"{scratch}/state")
+        pipeline.deduplicate()
+        pipeline.merge_into_fact(spark.createDataFrame(extract[:orders], "order_id long, status string"))
+        stored = sorted(map(tuple, read_published(spark, f"{scratch}/state/fact", "fact_orders").collect()))
+        assert stored == [(1, "Shipped", "feed"), (2, "Cancelled", "extract"), (3, "Refunded", "feed")][:orders]
+
+
+def test_job_resumes_under_its_root(spark, sf0001, scratch):
+    paths = _split_feed(spark, sf0001, scratch)
+    landing, root = f"{scratch}/source/order_status_feed.parquet", f"{scratch}/root"
+    _stage_files(paths, landing, 2)
+    feed.order_status_current_job(spark, f"{scratch}/source", root)
+    _stage_files(paths, landing, 3)
+    assert_same_rows(feed.order_status_current_job(spark, f"{scratch}/source", root), feed.ORDER_STATUS_CURRENT_SQL, sf0001)
+    # The last batch read the one new file alone.
+    with open(f"{root}/_checkpoints/events/sources/0/1") as log:
+        assert [line.count("slice2-") for line in log if line.startswith("{")] == [1]
+
+
 def test_snapshot_disagreement_uses_only_events_before_cutoff(spark, sf0001):
     df = feed.status_snapshot_disagreement_job(spark, sf0001)
     assert_same_rows(df, feed.STATUS_SNAPSHOT_DISAGREEMENT_SQL, sf0001)
