@@ -13,14 +13,23 @@ from pyspark.sql import functions as F
 SALTS = 16
 
 
+def salted_join(df: DataFrame, table: DataFrame, key: str, spread: str, how: str = "left") -> DataFrame:
+    """Join ``df`` with ``table``, which has few rows for each ``key``.
+
+    ``how`` keeps rows of ``df``: left, inner, left_semi or left_anti. ``spread`` is
+    a column of ``df`` with many values.
+    """
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def salted_lookup(df: DataFrame, keys: DataFrame, key: str, spread: str, how: str = "left", flag: str | None = None) -> DataFrame:
     """Join ``df`` with the distinct values of ``key`` in ``keys``.
 
-    ``how`` is left, left_semi or left_anti; with left, ``flag`` is true where the
-    value is known and null elsewhere. ``spread`` is a column of ``df`` with many values.
+    With ``how`` left, ``flag`` is true where the value is known and null elsewhere.
     """
-    known = keys.select(key).distinct().withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    known = keys.select(key).distinct()
     if flag:
         known = known.withColumn(flag, F.lit(True))
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"))
-    return salted.join(known, [key, "_salt"], how).drop("_salt")
+    return salted_join(df, known, key, spread, how)

@@ -20,7 +20,8 @@ from orderlens.sources.tables import ShopTables
 DEFAULT_BLOCK = 2000
 
 
-def _baskets(order_items: DataFrame) -> DataFrame:
+def order_baskets(order_items: DataFrame) -> DataFrame:
+    """The distinct products of each order."""
     return order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
 
 
@@ -65,7 +66,7 @@ def _pairs(kept: DataFrame, block: int) -> DataFrame:
     )
 
 
-def _frequent_pairs(baskets: DataFrame, min_orders: int, block: int = DEFAULT_BLOCK) -> DataFrame:
+def frequent_pairs(baskets: DataFrame, min_orders: int, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Pairs found together in at least ``min_orders`` orders, with that number."""
     frequent = (
         baskets.groupBy("product_id")
@@ -83,8 +84,8 @@ def _frequent_pairs(baskets: DataFrame, min_orders: int, block: int = DEFAULT_BL
 
 
 def product_pair_counts(order_items: DataFrame, min_orders: int = 5, block: int = DEFAULT_BLOCK) -> DataFrame:
-    baskets = _baskets(order_items)
-    pairs = _frequent_pairs(baskets, min_orders, block)
+    baskets = order_baskets(order_items)
+    pairs = frequent_pairs(baskets, min_orders, block)
     baskets_with_products = baskets.select("order_id").distinct().count()
     return pairs.select(
         "product_a",
@@ -105,10 +106,10 @@ def product_affinity_lift(order_items: DataFrame, min_orders: int = 5) -> DataFr
     * baskets / (orders with a * orders with b). Per-product basket counts
     are joined twice, by product id, to the (already filtered) pairs.
     """
-    baskets = _baskets(order_items)
+    baskets = order_baskets(order_items)
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     total = baskets.select("order_id").distinct().count()
-    pairs = _frequent_pairs(baskets, min_orders)
+    pairs = frequent_pairs(baskets, min_orders)
     a = per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("orders_a"))
     b = per_product.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("orders_b"))
     joined = pairs.join(a, "product_a", "inner").join(b, "product_b", "inner")

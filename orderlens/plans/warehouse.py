@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import date_lit
 from orderlens.functions.money import amount_or_zero, percent, ratio, sum_amount, zero_amount
+from orderlens.operators.lookup import salted_join
 from orderlens.plans import EXTRACT_DATE
 from orderlens.schemas import AMOUNT
+from orderlens.session import shared_root
+from orderlens.sources.publish import Publication
 from orderlens.sources.tables import ShopTables
 
 FACT_COLUMNS = [
@@ -59,6 +62,32 @@ def fact_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     )
 
 
+def fact_order_lines(order_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every order line with its order's customer, date, status and payment, and its product's category.
+
+    profit = amount - quantity * cost, 0.00 where the cost is unknown. A line of a
+    missing order or product keeps nulls in their columns.
+    """
+    placed = orders.select("order_id", "customer_id", "order_date", "status", "payment_method").dropDuplicates(["order_id"])
+    catalog = products.select("product_id", "category", "cost")
+    lines = salted_join(order_items, catalog, "product_id", "order_item_id").join(placed, "order_id", "left")
+    amount = amount_or_zero("total_amount")
+    profit = amount - F.coalesce("quantity", F.lit(0)) * F.col("cost")
+    return lines.select(
+        "order_item_id",
+        "order_id",
+        "product_id",
+        "customer_id",
+        "order_date",
+        "status",
+        "payment_method",
+        "category",
+        "quantity",
+        amount.alias("total_amount"),
+        amount_or_zero(profit).alias("profit"),
+    )
+
+
 def warehouse_kpis(fact: DataFrame) -> DataFrame:
     """One row: buyers, distinct orders, revenue, mean per fact row, completed orders.
 
@@ -215,6 +244,15 @@ def fact_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_orders(shop.orders, shop.order_items)
 
 
+def fact_order_lines_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the line-level fact under ``root`` in place of the one stored before, and read it back."""
+    shop = ShopTables(spark, source_dir)
+    publication = Publication(spark, root or f"{shared_root(spark)}/orderlens/fact_order_lines")
+    publication.write("fact_order_lines", fact_order_lines(shop.order_items, shop.orders, shop.products))
+    publication.commit()
+    return publication.read("fact_order_lines")
+
+
 def warehouse_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = ShopTables(spark, source_dir)
     return warehouse_kpis(fact_orders(shop.orders, shop.order_items))
@@ -250,6 +288,14 @@ SELECT o.order_id, o.customer_id, o.order_date, o.status, o.payment_method,
 FROM shop_orders o LEFT JOIN totals t ON o.order_id = t.order_id
 """
 
+FACT_ORDER_LINES_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM shop_orders)
+SELECT l.order_item_id, l.order_id, l.product_id, o.customer_id, o.order_date, o.status, o.payment_method,
+       p.category, l.quantity, COALESCE(l.total_amount, 0) AS total_amount,
+       CAST(COALESCE(COALESCE(l.total_amount, 0) - COALESCE(l.quantity, 0) * p.cost, 0) AS DECIMAL(18,2)) AS profit
+FROM shop_order_items l LEFT JOIN o USING (order_id) LEFT JOIN shop_products p ON p.product_id = l.product_id
+"""
+
 ORDER_TOTALS_SQL = """
 SELECT order_id,
        CAST(SUM(COALESCE(total_amount, 0)) AS DECIMAL(18,2)) AS total_amount,

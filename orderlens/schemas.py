@@ -84,6 +84,14 @@ STATUS_FEED = _struct(
     ("note", StringType()),
 )
 
+ORDER_ARCHIVE = _struct(
+    ("order_id", LongType()),
+    ("order_date", DateType()),
+    ("status", StringType()),
+    ("payment_method", StringType()),
+    ("total_amount", AMOUNT),
+)
+
 FACT_ORDERS = _struct(
     ("order_id", LongType()),
     ("customer_id", LongType()),
@@ -130,6 +138,7 @@ SOURCE_TABLES: dict[str, StructType] = {
     "shop_orders": ORDERS,
     "shop_order_items": ORDER_ITEMS,
     "order_status_feed": STATUS_FEED,
+    "shop_order_archive": ORDER_ARCHIVE,
 }
 
 WAREHOUSE_TABLES: dict[str, StructType] = {

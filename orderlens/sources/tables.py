@@ -100,5 +100,9 @@ class ShopTables:
     def status_feed(self) -> DataFrame:
         return read_source(self.spark, self.source_dir, "order_status_feed")
 
+    @cached_property
+    def order_archive(self) -> DataFrame:
+        return read_source(self.spark, self.source_dir, "shop_order_archive")
+
     def path(self, name: str) -> str:
         return table_path(self.source_dir, name)

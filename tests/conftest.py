@@ -17,6 +17,7 @@ SOURCE_TABLES = [
     "shop_orders",
     "shop_order_items",
     "order_status_feed",
+    "shop_order_archive",
 ]
 
 

@@ -3,14 +3,19 @@
 import pytest
 
 from orderlens.plans import (
+    accounts,
     baskets,
     breakdowns,
     build,
     customers,
     history,
+    planning,
     quality,
+    recommendations,
+    reconciliation,
     reports,
     rfm,
+    trends,
     warehouse,
 )
 from orderlens.streaming import feed
@@ -87,6 +92,14 @@ CASES = [
     (feed.status_transition_counts_job, feed.STATUS_TRANSITION_COUNTS_SQL),
     (baskets.product_affinity_lift_job, baskets.PRODUCT_AFFINITY_LIFT_SQL),
     (rfm.segment_payment_mix_job, rfm.SEGMENT_PAYMENT_MIX_SQL),
+    (warehouse.fact_order_lines_job, warehouse.FACT_ORDER_LINES_SQL),
+    (accounts.customer_account_groups_job, accounts.CUSTOMER_ACCOUNT_GROUPS_SQL),
+    (planning.customer_lifetime_value_job, planning.CUSTOMER_LIFETIME_VALUE_SQL),
+    (planning.reorder_plan_job, planning.REORDER_PLAN_SQL),
+    (recommendations.product_recommendations_job, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
+    (reconciliation.revenue_reconciliation_job, reconciliation.REVENUE_RECONCILIATION_SQL),
+    (trends.weekly_revenue_yoy_job, trends.WEEKLY_REVENUE_YOY_SQL),
+    (trends.order_backlog_daily_job, trends.ORDER_BACKLOG_DAILY_SQL),
 ]
 
 
@@ -95,20 +108,6 @@ def test_matches_reference_sql(spark, sf0001, job, sql):
     assert_same(job(spark, sf0001), sql, sf0001)
 
 
-ODD_CASES = [c for c in CASES if c[0] in {
-    warehouse.fact_orders_job,
-    warehouse.customer_metrics_job,
-    warehouse.dim_products_job,
-    rfm.rfm_scores_job,
-    reports.filtered_kpis_job,
-    quality.source_validation_job,
-    quality.duplicate_emails_job,
-    build.csv_snapshot_job,
-    feed.order_status_current_job,
-    feed.fact_orders_status_merge_job,
-}]
-
-
-@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows_match_reference_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
