@@ -14,11 +14,11 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +28,7 @@ from orderlens.session import new_run_dir
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 CACHED_WORDS = 1_000_000
+ROWS_AT_ONCE = 1000
 PARQUET = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -36,56 +37,60 @@ PARQUET = {
     "parquet.page.size": str(256 << 10),
 }
 
-# Words for which lower case and the tokenizer's other normalisation are the same thing.
-_PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,]")
-# A full stop or comma that ends a word is a token of its own, with or without a space before it.
-_WORD_END = re.compile(rb"(?<=[a-z])[.,](?=[ \n])")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# Letters for which lower case and the tokenizer's other normalisation are the same thing, then marks that make tokens of their own.
+_PLAIN = re.compile(rf"([{_LETTERS}]+)([!-/:-@\[-`{{-~]*)")
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
-    For tokenizers that ignore case, drop white space and never merge across it, the
-    ids of a text are those of its words in a row.
+    For byte-level tokenizers that ignore case, drop white space and never merge
+    across it or between letters and marks, the ids of a text are those of its words in a row.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.full = Tokenizer.from_str(definition)
-        self.plain = Tokenizer.from_str(definition)  # for single lower-case words: nothing to normalise or split
-        self.plain.normalizer = None
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.specials = [t.content.lower().encode() for t in self.full.get_added_tokens_decoder().values()]
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(256)) if _PLAIN.fullmatch(c)}
+        self.specials = [t.content.lower() for t in self.full.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
 
-    @staticmethod
-    def _encode(tokenizer, words: list[str]) -> Iterator[bytes]:
-        for encoded in tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield array("i", encoded.ids).tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode("utf-8", "replace") for word in words]
-        plain = [bool(_PLAIN.fullmatch(text)) for text in texts]
-        self.words.update(zip(compress(words, plain), self._encode(self.plain, [t.lower() for t in compress(texts, plain)])))
-        other = [not p for p in plain]
-        self.words.update(zip(compress(words, other), self._encode(self.full, list(compress(texts, other)))))
-
-    def _split(self, data: bytes) -> list[bytes]:
-        """The words of a text, in lower case unless that could turn some of it into a special token."""
-        lower = data.lower()
-        if any(special in lower for special in self.specials):
-            return data.split()
-        return _WORD_END.sub(rb" \g<0>", lower).split()
-
-    def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
-        """The ids of each text as 32-bit integers in a row, followed by ``end``."""
-        split = [self._split((text or "").encode("utf-8", "replace")) for text in texts]
+    def _ids(self, word: str) -> bytes:
+        """The ids of a word as 32-bit integers in a row."""
+        plain = _PLAIN.fullmatch(word)
+        if not plain:
+            return array("i", self.full.encode(word, add_special_tokens=False).ids).tobytes()
+        letters, marks = plain.groups()
+        if marks:
+            return self._known(letters.encode()) + self._known(marks.encode())
+        return array("i", [t.id for t in self.full.model.tokenize(letters.lower().translate(self.spelling))]).tobytes()
+
+    def _known(self, word: bytes) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.words[word] = self._ids(word.decode("utf-8", "replace"))
+        return ids
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of each text, followed by ``end_id``. Null texts count as empty."""
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        if new := set().union(*split).difference(self.words):
-            self._learn(list(new))
-        return [b"".join([*map(self.words.__getitem__, words), end]) for words in split]
+        texts = pc.fill_null(texts, "")
+        lower = pc.ascii_lower(texts)
+        for special in self.specials:  # lower case could turn some of these texts into a special token
+            lower = pc.if_else(pc.match_substring(lower, special, ignore_case=True), texts, lower)
+        split = pc.ascii_split_whitespace(lower)
+        words = split.flatten().dictionary_encode()
+        ids = [self._known(word) for word in words.dictionary.cast(pa.binary()).to_pylist()]
+        bounds = np.cumsum([0, *(len(x) // 4 for x in ids)])
+        per_word = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        taken = per_word.take(words.indices)
+        ends = np.concatenate([[0], np.cumsum(np.diff(bounds)[words.indices.to_numpy()])])[split.offsets.to_numpy()]
+        values = np.insert(taken.flatten().to_numpy(), ends[1:], end_id)
+        return pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends)), pa.int32()), pa.array(values, pa.int32()))
 
 
 @lru_cache(maxsize=1)
@@ -103,19 +108,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     The tokenizer file is read here and sent to the tasks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    end = np.array([end_id], np.int32).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = _encoder(definition), 0
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                part = batch.slice(first, 200)
-                ids = encoder.encode(part["text"].to_pylist(), end)
-                offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
-                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                ids = encoder.encode(part["text"], end_id)
+                offsets = ids.offsets.to_numpy().astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(offsets[:-1] + written), pa.array(np.diff(offsets)),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)],
+                    [part["doc_id"], pa.array(offsets[:-1] + written), pa.array(np.diff(offsets)), ids],
                     ["doc_id", "offset", "n_tokens", "token_ids"],
                 )
                 written += int(offsets[-1])

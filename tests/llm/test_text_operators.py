@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm import chat, components, decontaminate, golay, language, mixing, passages, quality, simhash, syncmers, token_files, toxicity
+from orderlens.llm import chat, decontaminate, golay, language, mixing, passages, quality, simhash, syncmers, token_files, toxicity
+from orderlens.operators import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -182,7 +183,8 @@ def test_token_files_equal_the_tokenizer(spark, docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
     # Texts made up to upset the word cache: special tokens, combining marks, odd white space.
-    odd = [(-3, "It's<|endoftext|> éÅ <|EndOfText|> 12,5."), (-2, "a B\x1cc\tİI ΣΑΣ Straße..."), (-1, " Été,ÉTÉ. don't ")]
+    odd = [(-3, "It's<|endoftext|> éÅ <|EndOfText|> 12,5."), (-2, "a B\x1cc\tİI ΣΑΣ Straße..."), (-1, " Été,ÉTÉ. don't "),
+           (-4, "a$$$ é... x's, ≠ a≠ '' 's. ½ 日本語。 _b_c_ \u0000")]
     table = docs.select("doc_id", "text").where("doc_id != 504").union(spark.createDataFrame(odd, "doc_id long, text string"))
     tokenizer, start = Tokenizer.from_file(path), 0
     got = {r["doc_id"]: r for r in token_files.tokenized(table, path).collect()}
