@@ -80,8 +80,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every passage of ``docs`` (doc_id, text) that another document has too.
 
     One row per occurrence: doc_id, ``start`` and ``end`` (byte offsets in the UTF-8
-    text), ``first_doc_id`` (the smallest id that has part of it) and ``first``,
-    true where the passage stands in the document that keeps it. Passages of fewer than
+    text), ``first_doc_id`` (the smallest id that has part of it, or the document's
+    own where it keeps the passage) and ``first``, true where it does. Each chunk is
+    kept by the smallest id that has it, so no text is lost everywhere. Passages of fewer than
     ``LEAST_PASSAGE`` bytes and repeats within one document do not count. Rows
     without text or id have no passages; rows with equal ids are one document.
     """
@@ -89,17 +90,25 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     chunks = stored(usable.mapInPandas(_chunks, "doc_id long, start int, end int, digest long"), "passage-chunks")
     owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
     shared = stored(owners.where("owner != last").select("digest", "owner"), "shared-chunks")
-    found = chunks.join(shared, "digest").dropDuplicates(["doc_id", "start"])
-    before = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = found.withColumn("run", F.col("end") - F.sum(F.col("end") - F.col("start")).over(before))
+    found = chunks.join(shared, "digest").dropDuplicates(["doc_id", "start"]).repartition("doc_id")
+    parts = _joined(found.withColumn("first", F.col("owner") == F.col("doc_id")))
+    # A short part that an earlier document has too is no repeat of its own, so it stays with the text around it.
+    kept = F.col("first") | (F.col("end") - F.col("start") < LEAST_PASSAGE)
     return (
-        runs.groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("owner").alias("first_doc_id"))
-        .where(F.col("end") - F.col("start") >= LEAST_PASSAGE)
-        .select("doc_id", "start", "end", "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("first"))
+        _joined(parts.withColumn("first", kept)).where(F.col("end") - F.col("start") >= LEAST_PASSAGE)
+        .select("doc_id", "start", "end", F.when(F.col("first"), F.col("doc_id")).otherwise(F.col("owner")).alias("first_doc_id"), "first")
     )
 
 
+def _joined(spans: DataFrame) -> DataFrame:
+    """Neighbouring ``spans`` (doc_id, start, end, owner, first) of a document joined where ``first`` is the same."""
+    before = Window.partitionBy("doc_id", "first").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = spans.withColumn("run", F.col("end") - F.sum(F.col("end") - F.col("start")).over(before))
+    return runs.groupBy("doc_id", "first", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("owner").alias("owner")
+    ).drop("run")
+
+
 def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with every repeated passage cut out, except in the document that has it first."""
     spans = passages.where("not first").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))

@@ -170,6 +170,18 @@ def test_repeated_passages(spark):
     assert all(cut[i] == text for i, text in rows if i != 2)
 
 
+def test_copies_that_share_lines_with_an_earlier_document_keep_one_text(spark):
+    draw = random.Random(11)
+    lines = [words(draw, 13) for _ in range(8)]
+    copied = "\n".join(f"{words(draw, 40)}\n{line}" for line in lines)
+    rows = [(2, "\n".join(f"{words(draw, 30)}\n{line}" for line in lines)), (5, copied), (9, copied)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = passages.repeated_passages(table)
+    assert {(r["first_doc_id"], r["first"]) for r in found.where("doc_id = 5").collect()} == {(5, True)}
+    cut = {r["doc_id"]: r["text"] for r in passages.without_repeats(table, found).collect()}
+    assert cut == {2: rows[0][1], 5: copied, 9: ""}
+
+
 def test_chunks_cover_the_text_and_return_after_an_insertion():
     data = words(random.Random(8), 3000).encode()
     before, after = passages.chunk_ends(data), passages.chunk_ends(b"inserted" + data)
