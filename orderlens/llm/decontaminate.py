@@ -4,7 +4,8 @@ Both sides become templates: numbers, the units after them and names inside
 sentences turn into typed placeholders. Windows of template words are matched
 through a hash join. Where an item has placeholders, their fillers must also
 change consistently: if the item says 12 twice, the document must repeat
-whatever it put there. All steps are DataFrame expressions.
+whatever it put there. Each occurrence in a document is judged by itself, and
+one that passes is enough. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from orderlens.llm.tables import read, stored
 WINDOW = 5
 LEAST_SHARE = 0.8
 LEAST_PLAIN_WORDS = 3
+SHIFT = 4  # words that an occurrence may gain or lose on the way and still be followed as one
 # Benchmark windows up to this number are sent to every task (about 50 MB); more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -25,6 +27,7 @@ UNITS = (
     "hours|hour|minutes|minute|seconds|second|days|day|weeks|week|months|month|years|year|"
     "dollars|dollar|euros|euro|cents|cent|percent|degrees|usd|eur"
 )
+OCCURRENCE = ["doc_id", "item_id", "alignment"]
 _MARK = "\u0001"
 # A capital inside a sentence: after a word, or after a comma or semicolon.
 _NAME = r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{L}+"
@@ -62,9 +65,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item it contains.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns doc_id,
-    item_id, ``share`` (of the item's template windows found in the document, at
-    least ``LEAST_SHARE``) and ``consistency`` (share of slots filled alike
-    throughout, at least as high; 1 without slots). Windows of mostly
+    item_id, ``share`` (of the item's template windows found in its most consistent
+    occurrence, at least ``LEAST_SHARE``) and ``consistency`` (share of slots filled
+    alike throughout it, at least as high; 1 without slots). Windows of mostly
     placeholders identify nothing and are ignored, so items of fewer than
     ``WINDOW`` words, like null and empty texts, match nothing. Rows without an id
     are ignored; repeated rows change nothing.
@@ -84,32 +87,47 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = _windows(docs.where("doc_id is not null"), "doc_id", "text").join(wanted, "window")
     hits = stored(found.select("doc_id", "item_id", "pos", "item_pos", "slots"), "benchmark-hits")
     sizes = sought.groupBy("item_id").agg(F.countDistinct("item_pos").alias("windows"))
+    placed = hits.withColumn("alignment", F.explode(_alignments(F.col("pos") - F.col("item_pos"))))
     matched = (
-        hits.select("doc_id", "item_id", "item_pos").distinct().groupBy("doc_id", "item_id").agg(F.count("item_pos").alias("n"))
+        placed.select(*OCCURRENCE, "item_pos").distinct().groupBy(*OCCURRENCE).agg(F.count("item_pos").alias("n"))
         .join(sizes, "item_id").withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= LEAST_SHARE)
-        .select("doc_id", "item_id", "share")
+        .select(*OCCURRENCE, "share")
     )
     return (
-        matched.join(_consistency(docs, hits.where("slots > 0").join(matched, ["doc_id", "item_id"], "left_semi"), item_slots),
-                     ["doc_id", "item_id"], "left")
+        matched.join(_consistency(docs, placed.where("slots > 0").join(matched, OCCURRENCE, "left_semi"), item_slots), OCCURRENCE, "left")
         .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
         .where(F.col("consistency") >= LEAST_SHARE)
+        .groupBy("doc_id", "item_id").agg(F.max(F.struct("consistency", "share")).alias("best"))
+        .select("doc_id", "item_id", "best.share", "best.consistency")
     )
 
 
+def _alignments(shift: Column) -> Column:
+    """The ways to read a hit as part of one occurrence of the item, given its distance from the item's own place.
+
+    Hits at exactly the same distance, hits within ``SHIFT`` words of each other (in
+    overlapping bands), and all hits in the document, for items spread over it.
+    """
+    band = F.floor(shift / SHIFT)
+    return F.array(*(
+        F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at"))
+        for kind, at in (("exact", shift), ("near", band), ("near", band - 1), ("anywhere", F.lit(0)))
+    ))
+
+
 def _consistency(docs: DataFrame, hits: DataFrame, item_slots: DataFrame) -> DataFrame:
-    """(doc_id, item_id, consistency): how often a filler of the item has its usual counterpart."""
+    """``OCCURRENCE`` and consistency: how often a filler of the item has its usual counterpart there."""
     concerned = docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
     places = hits.select(
-        "doc_id", "item_id", "pos", "item_pos", F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))).alias("j")
-    ).select("doc_id", "item_id", (F.col("item_pos") + F.col("j")).alias("at"), (F.col("pos") + F.col("j")).alias("doc_at"))
+        *OCCURRENCE, "pos", "item_pos", F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))).alias("j")
+    ).select(*OCCURRENCE, (F.col("item_pos") + F.col("j")).alias("at"), (F.col("pos") + F.col("j")).alias("doc_at"))
     pairs = (
         places.distinct().join(item_slots, ["item_id", "at"])
         .join(_slots(concerned, "doc_id", "text", "given").withColumnRenamed("at", "doc_at"), ["doc_id", "doc_at"])
     )
-    counts = pairs.groupBy("doc_id", "item_id", "filler", "given").agg(F.count("at").alias("n"))
-    usual = counts.groupBy("doc_id", "item_id", "filler").agg(F.max("n").alias("most"), F.sum("n").alias("all"))
-    return usual.groupBy("doc_id", "item_id").agg((F.sum("most") / F.sum("all")).alias("consistency"))
+    counts = pairs.groupBy(*OCCURRENCE, "filler", "given").agg(F.count("at").alias("n"))
+    usual = counts.groupBy(*OCCURRENCE, "filler").agg(F.max("n").alias("most"), F.sum("n").alias("all"))
+    return usual.groupBy(*OCCURRENCE).agg((F.sum("most") / F.sum("all")).alias("consistency"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

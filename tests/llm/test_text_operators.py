@@ -157,6 +157,19 @@ def test_reparameterised_items_are_found(spark):
     assert decontaminate.leaks(table, benchmark.where("false")).count() == 0
 
 
+def test_each_occurrence_of_an_item_is_judged_by_itself(spark):
+    # Made-up exam questions: sentences of one pattern, and an item next to a variant with other numbers and units.
+    pens = "A pen costs 5 dollars at the shop. A book costs 9 dollars at the shop."
+    walk = "they walk 12 km to the old mill and then 12 km back to the farm"
+    other = "they walk 30 miles to the old mill and then 30 miles back to the farm"
+    extra = walk.replace("old mill", "very old mill")
+    rows = [(1, f"before it {pens} after"), (2, f"{walk} while {other}"), (3, f"{extra} while {other}"), (4, walk.replace("12", "7", 1).replace("km", "miles", 1))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, pens), (2, walk)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["consistency"] for r in decontaminate.leaks(table, benchmark).collect()}
+    assert found[1, 1] == found[2, 2] == 1 and set(found) == {(1, 1), (2, 2), (3, 2)}
+
+
 def test_repeated_passages(spark):
     draw = random.Random(7)
     shared, line = words(draw, 55), words(draw, 11)
