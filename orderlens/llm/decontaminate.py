@@ -18,6 +18,7 @@ from orderlens.llm.tables import read, stored
 WINDOW = 5
 LEAST_SHARE = 0.8
 LEAST_PLAIN_WORDS = 3
+MOST_SLOTS = 2  # in a window that is looked for
 SHIFT = 4  # words that an occurrence may gain or lose on the way and still be followed as one
 # Benchmark windows up to this number are sent to every task (about 50 MB); more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
@@ -29,11 +30,16 @@ UNITS = (
 )
 OCCURRENCE = ["doc_id", "item_id", "alignment"]
 _MARK = "\u0001"
+_NO_UNIT = _MARK + "u"  # follows a number without a unit
 # A capital inside a sentence: after a word, or after a comma or semicolon.
 _NAME = r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{L}+"
 _NUMBER = r"(\d+(?:[.,:/]\d+)*)(?:\s?((?:" + UNITS + r")\b|[%€$£]))?"
 _PUNCTUATION = r"[^\p{L}\p{N}\s.,%€$£" + _MARK + r"]+|[.,](?!\d)"
 
+# Words and numbers, and signs beside a number: 12 + 7 is not 12 - 7.
+_SIGN = r"[-+*/=<>^\u00d7\u00f7\u2212]"
+_EXACT_WORD = r"\p{L}[\p{L}\p{M}]*|\p{N}+(?:[.,:/]\p{N}+)*|(?<=\p{N}\s?)" + _SIGN + "|" + _SIGN + r"(?=\s?\p{N})"
+
 
 def marked(text: Column) -> Column:
     """The text in lower case without punctuation, each slot marked by type and followed by its filler."""
@@ -47,12 +53,51 @@ def template(marked_text: Column) -> Column:
     return F.regexp_replace(marked_text, _MARK + r"(.)\S*", _MARK + "$1")
 
 
-def _windows(df: DataFrame, key: str, text: str) -> DataFrame:
-    """(``key``, pos, window): a hash for every ``WINDOW`` template words in a row."""
-    words = df.select(key, F.split(template(marked(F.col(text))), " ").alias("words"))
+def _windows(df: DataFrame, key: str, text: str, *keep: str) -> DataFrame:
+    """(``key``, ``keep``, pos, window): a hash for every ``WINDOW`` template words in a row."""
+    words = df.select(key, *keep, F.split(template(marked(F.col(text))), " ").alias("words"))
     places = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW))
     hashes = F.transform(places, lambda i: F.xxhash64(*(F.get("words", i + j) for j in range(WINDOW))))
-    return words.select(key, F.posexplode(hashes).alias("pos", "window"))
+    return words.select(key, *keep, F.posexplode(hashes).alias("pos", "window"))
+
+
+def _telling_windows(items: DataFrame) -> DataFrame:
+    """(item_id, item_pos, window, slots) for the windows of items that say enough to identify them."""
+    filled = items.withColumn("filled", F.split(marked(F.col("item")), " "))
+    windows = _windows(filled, "item_id", "item", "filled").withColumnRenamed("pos", "item_pos")
+
+    def plain(words: Column) -> Column:
+        return F.size(F.filter(words, lambda w: ~w.startswith(_MARK)))
+
+    part = F.slice("filled", F.col("item_pos") + 1, WINDOW)
+    return (
+        windows.withColumn("slots", F.size(F.filter(part, lambda w: w.startswith(_MARK) & (w != _NO_UNIT))))
+        .where((F.col("slots") <= MOST_SLOTS) & (plain(part) >= WINDOW - MOST_SLOTS - 1) & (plain(F.col("filled")) >= LEAST_PLAIN_WORDS))
+        .drop("filled")
+    )
+
+
+def _verbatim(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, item_id) where a document has all words, numbers and signs of an item in a row."""
+    def words(text: str) -> Column:
+        return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_EXACT_WORD), F.lit(0))
+
+    def pieces(size: int) -> Column:
+        places = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.struct(i.alias("pos"), F.xxhash64(*(F.get("words", i + j) for j in range(size))).alias("piece")))
+
+    sought = items.select("item_id", words("item").alias("words")).where(F.size("words") > 0)
+    sought = stored(sought.withColumn("size", F.least(F.size("words"), F.lit(WINDOW))), "benchmark-short-items")
+    sizes = sorted(r["size"] for r in sought.select("size").distinct().collect())
+    if not sizes:
+        return sought.select(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "item_id")
+    own = F.coalesce(*(F.when(F.col("size") == size, pieces(size)) for size in sizes))
+    wanted = sought.select("item_id", F.size(own).alias("pieces"), F.explode(own).alias("p")).select("item_id", "pieces", "p.piece", F.col("p.pos").alias("item_pos"))
+    given = docs.where("doc_id is not null").select("doc_id", words("text").alias("words"))
+    given = given.select("doc_id", F.explode(F.concat(*map(pieces, sizes))).alias("p")).select("doc_id", "p.*")
+    hits = given.join(wanted, "piece").select("doc_id", "item_id", "pieces", "item_pos", (F.col("pos") - F.col("item_pos")).alias("shift"))
+    whole = hits.distinct().groupBy("doc_id", "item_id", "shift", "pieces").agg(F.count("item_pos").alias("n")).where("n = pieces")
+    return whole.select("doc_id", "item_id").distinct()
 
 
 def _slots(df: DataFrame, key: str, text: str, value: str) -> DataFrame:
@@ -68,21 +113,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_id, ``share`` (of the item's template windows found in its most consistent
     occurrence, at least ``LEAST_SHARE``) and ``consistency`` (share of slots filled
     alike throughout it, at least as high; 1 without slots). Windows of mostly
-    placeholders identify nothing and are ignored, so items of fewer than
-    ``WINDOW`` words, like null and empty texts, match nothing. Rows without an id
-    are ignored; repeated rows change nothing.
+    placeholders identify nothing and are ignored. Items without any other window,
+    such as those of fewer than ``WINDOW`` words, are found where they stand word
+    for word; an item of one word is thus found wherever that word is. Null and empty
+    texts match nothing. Rows without an id are ignored; repeated rows change nothing.
     """
     items = benchmark.where("item_id is not null").select("item_id", F.col("text").alias("item")).dropDuplicates(["item_id"])
-    plain = F.size(F.filter(F.split(template(marked(F.col("item"))), " "), lambda w: ~w.startswith(_MARK)))
-    sought = _windows(items.where(plain >= LEAST_PLAIN_WORDS), "item_id", "item").withColumnRenamed("pos", "item_pos")
-    item_slots = stored(_slots(items, "item_id", "item", "filler"), "benchmark-slots")
-    marks = item_slots.select("item_id", F.explode(F.sequence(F.greatest(F.col("at") - WINDOW + 1, F.lit(0)), "at")).alias("item_pos"))
-    marks = marks.groupBy("item_id", "item_pos").agg(F.count("item_id").alias("slots"))
-    sought = stored(
-        sought.join(marks, ["item_id", "item_pos"], "left").withColumn("slots", F.coalesce("slots", F.lit(0)))
-        .where(WINDOW - F.col("slots") >= LEAST_PLAIN_WORDS),
-        "benchmark-windows",
-    )
+    item_slots = stored(_slots(items, "item_id", "item", "filler").where(F.col("filler") != _NO_UNIT), "benchmark-slots")
+    sought = stored(_telling_windows(items), "benchmark-windows")
+    verbatim = _verbatim(docs, items.join(sought, "item_id", "left_anti"))
     wanted = F.broadcast(sought) if sought.count() <= BROADCAST_WINDOWS else sought
     found = _windows(docs.where("doc_id is not null"), "doc_id", "text").join(wanted, "window")
     hits = stored(found.select("doc_id", "item_id", "pos", "item_pos", "slots"), "benchmark-hits")
@@ -99,6 +138,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .where(F.col("consistency") >= LEAST_SHARE)
         .groupBy("doc_id", "item_id").agg(F.max(F.struct("consistency", "share")).alias("best"))
         .select("doc_id", "item_id", "best.share", "best.consistency")
+        .unionByName(verbatim.select("*", F.lit(1.0).alias("share"), F.lit(1.0).alias("consistency")))
     )
 
 

@@ -170,6 +170,16 @@ def test_each_occurrence_of_an_item_is_judged_by_itself(spark):
     assert found[1, 1] == found[2, 2] == 1 and set(found) == {(1, 1), (2, 2), (3, 2)}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    # Made-up exam questions, too short or with too many numbers to be known by their pattern.
+    items = ["What is 12 + 7?", "Who wrote Hamlet?", "Sort 5, 3, 9, 1, 4, 8", "", None, "?!"]
+    rows = [(0, "Then: what is 12 + 7? Nobody knew."), (1, "Question 4. Who wrote Hamlet?"), (2, "Now sort 5, 3, 9, 1, 4, 8 by size"),
+            (3, "What is 12 - 7? What is 12 + 75? Who wrote it? Hamlet? Sort 5, 3, 9, 1, 4, 7"), (4, None), (5, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted(map(tuple, decontaminate.leaks(table, benchmark).collect())) == [(i, i, 1.0, 1.0) for i in range(3)]
+
+
 def test_repeated_passages(spark):
     draw = random.Random(7)
     shared, line = words(draw, 55), words(draw, 11)
