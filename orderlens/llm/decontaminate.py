@@ -1,7 +1,8 @@
 """Benchmark items leaked into documents, also with other numbers, names or units.
 
 Both sides become templates: numbers, the units after them and names inside
-sentences turn into typed placeholders. Windows of template words are matched
+sentences turn into typed placeholders. A looser template also takes the
+capitalised first words of sentences for names. Windows of template words are matched
 through a hash join. Where an item has placeholders, their fillers must also
 change consistently: if the item says 12 twice, the document must repeat
 whatever it put there. Each occurrence in a document is judged by itself, and
@@ -28,11 +29,14 @@ UNITS = (
     "hours|hour|minutes|minute|seconds|second|days|day|weeks|week|months|month|years|year|"
     "dollars|dollar|euros|euro|cents|cent|percent|degrees|usd|eur"
 )
-OCCURRENCE = ["doc_id", "item_id", "alignment"]
+OCCURRENCE = ["doc_id", "item_id", "loose", "alignment"]
 _MARK = "\u0001"
+_NAME_SLOT, _FIRST_WORD = _MARK + "n", _MARK + "s"
 _NO_UNIT = _MARK + "u"  # follows a number without a unit
 # A capital inside a sentence: after a word, or after a comma or semicolon.
 _NAME = r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{L}+"
+# Other capitalised words mostly begin a sentence: names or not, so they are tried as both.
+_FIRST = r"(?<![\p{L}\p{N}])\p{Lu}\p{L}+"
 _NUMBER = r"(\d+(?:[.,:/]\d+)*)(?:\s?((?:" + UNITS + r")\b|[%€$£]))?"
 _PUNCTUATION = r"[^\p{L}\p{N}\s.,%€$£" + _MARK + r"]+|[.,](?!\d)"
 
@@ -44,34 +48,44 @@ _EXACT_WORD = r"\p{L}[\p{L}\p{M}]*|\p{N}+(?:[.,:/]\p{N}+)*|(?<=\p{N}\s?)" + _SIG
 def marked(text: Column) -> Column:
     """The text in lower case without punctuation, each slot marked by type and followed by its filler."""
     names = F.regexp_replace(F.coalesce(text, F.lit("")), _NAME, _MARK + "n$0")
+    names = F.regexp_replace(names, _FIRST, _MARK + "s$0")
     numbers = F.regexp_replace(names, "(?i)" + _NUMBER, f" {_MARK}d$1 {_MARK}u$2 ")
     return F.trim(F.regexp_replace(F.lower(F.regexp_replace(numbers, _PUNCTUATION, " ")), r"\s+", " "))
 
 
-def template(marked_text: Column) -> Column:
-    """Marked text with the fillers taken out, word for word in the same places."""
-    return F.regexp_replace(marked_text, _MARK + r"(.)\S*", _MARK + "$1")
+def template(marked_text: Column, loose: bool = False) -> Column:
+    """Marked text with the fillers taken out, word for word in the same places.
+
+    Capitalised words that begin a sentence stay, or are names too if ``loose``.
+    """
+    firsts = F.replace(marked_text, F.lit(_FIRST_WORD), F.lit(_NAME_SLOT if loose else ""))
+    return F.regexp_replace(firsts, _MARK + r"(.)\S*", _MARK + "$1")
 
 
 def _windows(df: DataFrame, key: str, text: str, *keep: str) -> DataFrame:
-    """(``key``, ``keep``, pos, window): a hash for every ``WINDOW`` template words in a row."""
-    words = df.select(key, *keep, F.split(template(marked(F.col(text))), " ").alias("words"))
-    places = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW))
-    hashes = F.transform(places, lambda i: F.xxhash64(*(F.get("words", i + j) for j in range(WINDOW))))
-    return words.select(key, *keep, F.posexplode(hashes).alias("pos", "window"))
+    """(``key``, ``keep``, pos, windows): two hashes for every ``WINDOW`` words in a row, of the strict and the loose template."""
+    slotted = df.select(key, *keep, marked(F.col(text)).alias("slotted"))
+    words = slotted.select(key, *keep, *(F.split(template(F.col("slotted"), loose), " ").alias(name) for name, loose in (("strict", False), ("loose", True))))
+    places = F.when(F.size("strict") >= WINDOW, F.sequence(F.lit(0), F.size("strict") - WINDOW))
+    hashes = F.transform(places, lambda i: F.array(*(F.xxhash64(*(F.get(name, i + j) for j in range(WINDOW))) for name in ("strict", "loose"))))
+    return words.select(key, *keep, F.posexplode(hashes).alias("pos", "windows"))
 
 
 def _telling_windows(items: DataFrame) -> DataFrame:
-    """(item_id, item_pos, window, slots) for the windows of items that say enough to identify them."""
+    """(item_id, loose, item_pos, window, slots) for the windows of items that say enough to identify them."""
     filled = items.withColumn("filled", F.split(marked(F.col("item")), " "))
     windows = _windows(filled, "item_id", "item", "filled").withColumnRenamed("pos", "item_pos")
+    windows = windows.select("item_id", "filled", "item_pos", F.posexplode("windows").alias("loose", "window"))
+
+    def is_plain(word: Column) -> Column:
+        return ~word.startswith(_MARK) | (word.startswith(_FIRST_WORD) & (F.col("loose") == 0))
 
     def plain(words: Column) -> Column:
-        return F.size(F.filter(words, lambda w: ~w.startswith(_MARK)))
+        return F.size(F.filter(words, is_plain))
 
     part = F.slice("filled", F.col("item_pos") + 1, WINDOW)
     return (
-        windows.withColumn("slots", F.size(F.filter(part, lambda w: w.startswith(_MARK) & (w != _NO_UNIT))))
+        windows.withColumn("slots", F.size(F.filter(part, lambda w: ~is_plain(w) & (w != _NO_UNIT))))
         .where((F.col("slots") <= MOST_SLOTS) & (plain(part) >= WINDOW - MOST_SLOTS - 1) & (plain(F.col("filled")) >= LEAST_PLAIN_WORDS))
         .drop("filled")
     )
@@ -101,9 +115,9 @@ def _verbatim(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _slots(df: DataFrame, key: str, text: str, value: str) -> DataFrame:
-    """(``key``, at, ``value``) for every placeholder with its filler."""
-    words = df.select(key, F.posexplode(F.split(marked(F.col(text)), " ")).alias("at", value))
-    return words.where(F.col(value).startswith(_MARK))
+    """(``key``, at, ``value``, first) for every placeholder with its filler; ``first`` for those of the loose template alone."""
+    words = df.select(key, F.posexplode(F.split(marked(F.col(text)), " ")).alias("at", value)).where(F.col(value).startswith(_MARK))
+    return words.withColumn("first", F.col(value).startswith(_FIRST_WORD)).withColumn(value, F.replace(value, F.lit(_FIRST_WORD), F.lit(_NAME_SLOT)))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -123,13 +137,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sought = stored(_telling_windows(items), "benchmark-windows")
     verbatim = _verbatim(docs, items.join(sought, "item_id", "left_anti"))
     wanted = F.broadcast(sought) if sought.count() <= BROADCAST_WINDOWS else sought
-    found = _windows(docs.where("doc_id is not null"), "doc_id", "text").join(wanted, "window")
-    hits = stored(found.select("doc_id", "item_id", "pos", "item_pos", "slots"), "benchmark-hits")
-    sizes = sought.groupBy("item_id").agg(F.countDistinct("item_pos").alias("windows"))
+    given = _windows(docs.where("doc_id is not null"), "doc_id", "text").select("doc_id", "pos", F.explode(F.array_distinct("windows")).alias("window"))
+    hits = stored(given.join(wanted, "window").select("doc_id", "item_id", "loose", "pos", "item_pos", "slots").distinct(), "benchmark-hits")
+    sizes = sought.groupBy("item_id", "loose").agg(F.countDistinct("item_pos").alias("windows"))
     placed = hits.withColumn("alignment", F.explode(_alignments(F.col("pos") - F.col("item_pos"))))
     matched = (
         placed.select(*OCCURRENCE, "item_pos").distinct().groupBy(*OCCURRENCE).agg(F.count("item_pos").alias("n"))
-        .join(sizes, "item_id").withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= LEAST_SHARE)
+        .join(sizes, ["item_id", "loose"]).withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= LEAST_SHARE)
         .select(*OCCURRENCE, "share")
     )
     return (
@@ -162,7 +176,7 @@ def _consistency(docs: DataFrame, hits: DataFrame, item_slots: DataFrame) -> Dat
         *OCCURRENCE, "pos", "item_pos", F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))).alias("j")
     ).select(*OCCURRENCE, (F.col("item_pos") + F.col("j")).alias("at"), (F.col("pos") + F.col("j")).alias("doc_at"))
     pairs = (
-        places.distinct().join(item_slots, ["item_id", "at"])
+        places.distinct().join(item_slots, ["item_id", "at"]).where("loose = 1 or not first").drop("first")
         .join(_slots(concerned, "doc_id", "text", "given").withColumnRenamed("at", "doc_at"), ["doc_id", "doc_at"])
     )
     counts = pairs.groupBy(*OCCURRENCE, "filler", "given").agg(F.count("at").alias("n"))

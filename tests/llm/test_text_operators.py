@@ -180,6 +180,16 @@ def test_short_items_are_found_word_for_word(spark):
     assert sorted(map(tuple, decontaminate.leaks(table, benchmark).collect())) == [(i, i, 1.0, 1.0) for i in range(3)]
 
 
+def test_names_that_begin_sentences_may_change(spark):
+    # Made-up exam question; the second document names two people where the question names one.
+    item = "Tom has 3 apples. Tom buys 4 more. Tom eats 2 of them. How many are left?"
+    two = item.replace("Tom", "Ann", 1).replace("Tom", "Eve", 1).replace("Tom", "Bob").replace("3", "8")
+    rows = [(1, "Some text. " + item.replace("Tom", "Ann").replace("3", "8")), (2, two), (3, f"It says {item}"), (4, "Nothing like it. Nothing at all.")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.leaks(table, spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert sorted((r["doc_id"], r["consistency"]) for r in found.collect()) == [(1, 1), (3, 1)]
+
+
 def test_repeated_passages(spark):
     draw = random.Random(7)
     shared, line = words(draw, 55), words(draw, 11)
