@@ -141,13 +141,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = stored(given.join(wanted, "window").select("doc_id", "item_id", "loose", "pos", "item_pos", "slots").distinct(), "benchmark-hits")
     sizes = sought.groupBy("item_id", "loose").agg(F.countDistinct("item_pos").alias("windows"))
     placed = hits.withColumn("alignment", F.explode(_alignments(F.col("pos") - F.col("item_pos"))))
-    matched = (
+    # Stored, so that its small size is known and texts need not be shuffled to meet it.
+    matched = stored(
         placed.select(*OCCURRENCE, "item_pos").distinct().groupBy(*OCCURRENCE).agg(F.count("item_pos").alias("n"))
         .join(sizes, ["item_id", "loose"]).withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= LEAST_SHARE)
-        .select(*OCCURRENCE, "share")
+        .select(*OCCURRENCE, "share"),
+        "benchmark-occurrences",
     )
     return (
-        matched.join(_consistency(docs, placed.where("slots > 0").join(matched, OCCURRENCE, "left_semi"), item_slots), OCCURRENCE, "left")
+        matched.join(_consistency(docs.join(matched.select("doc_id").distinct(), "doc_id", "left_semi"), placed.where("slots > 0").join(matched, OCCURRENCE, "left_semi"), item_slots), OCCURRENCE, "left")
         .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
         .where(F.col("consistency") >= LEAST_SHARE)
         .groupBy("doc_id", "item_id").agg(F.max(F.struct("consistency", "share")).alias("best"))
@@ -171,13 +173,12 @@ def _alignments(shift: Column) -> Column:
 
 def _consistency(docs: DataFrame, hits: DataFrame, item_slots: DataFrame) -> DataFrame:
     """``OCCURRENCE`` and consistency: how often a filler of the item has its usual counterpart there."""
-    concerned = docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
     places = hits.select(
         *OCCURRENCE, "pos", "item_pos", F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))).alias("j")
     ).select(*OCCURRENCE, (F.col("item_pos") + F.col("j")).alias("at"), (F.col("pos") + F.col("j")).alias("doc_at"))
     pairs = (
         places.distinct().join(item_slots, ["item_id", "at"]).where("loose = 1 or not first").drop("first")
-        .join(_slots(concerned, "doc_id", "text", "given").withColumnRenamed("at", "doc_at"), ["doc_id", "doc_at"])
+        .join(_slots(docs, "doc_id", "text", "given").withColumnRenamed("at", "doc_at"), ["doc_id", "doc_at"])
     )
     counts = pairs.groupBy(*OCCURRENCE, "filler", "given").agg(F.count("at").alias("n"))
     usual = counts.groupBy(*OCCURRENCE, "filler").agg(F.max("n").alias("most"), F.sum("n").alias("all"))
