@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import byte_features
-from orderlens.llm.tables import bounded_sample, held_out, read
+from orderlens.llm.tables import held_out, read, sample_of_each
 
 UNKNOWN = "und"
 RESULT = "lang_pred string, score double, ambiguous boolean"
@@ -88,11 +88,11 @@ class LanguageModel:
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
         max_rows: int = 4000, bins: int = 4096) -> LanguageModel:
-    """Learn from at most about ``max_rows`` labelled rows, chosen by a hash of ``key``.
+    """Learn from about ``max_rows`` labelled rows, chosen by a hash of ``key``, and some of every language.
 
     Rows without a language or text are not learned from; without any, every
     text is predicted as unknown. Profiles are computed in tasks, and only
-    these ``max_rows`` x ``bins`` numbers reach the driver.
+    the ``bins`` numbers of each of these rows reach the driver.
     """
     usable = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).dropna()
 
@@ -105,7 +105,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
                 "k": batch["k"].astype("string"),
             })
 
-    sample = bounded_sample(usable, "k", max_rows).mapInPandas(profiles, "l string, p binary, k string")
+    sample, _ = sample_of_each(usable, "k", "l", max_rows)
+    sample = sample.mapInPandas(profiles, "l string, p binary, k string")
     rows = sorted(sample.collect(), key=lambda r: (r["k"], r["l"], bytes(r["p"])))
     languages = sorted({r["l"] for r in rows})
     if not rows:

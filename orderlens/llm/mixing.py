@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import bounded_sample, read, stored
+from orderlens.llm.tables import read, sample_of_each, stored
 
 VOCABULARY = 2000
 EVIDENCE = 20  # a text counts as much as this many of its known words, so mixed texts keep mixed shares
@@ -33,10 +33,10 @@ def domain_words(labelled: DataFrame, max_rows: int = 4000) -> tuple[list[str],
     """The domains of ``labelled`` (doc_id, text, domain), their shares, and a classifier table.
 
     The table holds the ``VOCABULARY`` words that tell domains apart best, each
-    with its log-likelihood in every domain (w0, w1, ...). It is learned from at
-    most about ``max_rows`` rows; rows without a domain are ignored.
+    with its log-likelihood in every domain (w0, w1, ...). It is learned from
+    about ``max_rows`` rows and some of every domain; rows without a domain are ignored.
     """
-    sample = bounded_sample(labelled.where("domain is not null"), "doc_id", max_rows)
+    sample, rates = sample_of_each(labelled, "doc_id", "domain", max_rows)
     counts = stored(_words(sample, "domain").where("word is not null").groupBy("word", "domain").agg(F.count("word").alias("n")), "domain-words")
     totals = {r["domain"]: r["n"] for r in counts.groupBy("domain").agg(F.sum("n").alias("n")).collect()}
     domains, everything = sorted(totals), sum(totals.values())
@@ -47,7 +47,8 @@ def domain_words(labelled: DataFrame, max_rows: int = 4000) -> tuple[list[str],
     likely = [F.log((F.col(f"n{k}") + s) / (totals[d] + 1)) for k, (d, s) in enumerate(zip(domains, shares))]
     telling = sum((F.col(f"n{k}") * (likely[k] - F.log(F.col("n") / everything)) for k in range(len(domains))), F.lit(0.0))
     best = per_word.orderBy(telling.desc(), "word").limit(VOCABULARY)
-    return domains, shares, stored(best.select("word", *(x.alias(f"w{k}") for k, x in enumerate(likely))), "domain-model")
+    real = [totals[d] / rates[d] for d in domains]  # rare domains are sampled more densely
+    return domains, [n / sum(real) for n in real], stored(best.select("word", *(x.alias(f"w{k}") for k, x in enumerate(likely))), "domain-model")
 
 
 def memberships(docs: DataFrame, domains: list[str], shares: list[float], model: DataFrame) -> DataFrame:

@@ -31,6 +31,23 @@ def bounded_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
     return df.where(chosen < F.lit(int(_SLOTS * limit / rows)))
 
 
+def sample_of_each(df: DataFrame, key: str, group: str, limit: int, least: int = 50) -> tuple[DataFrame, dict[str, float]]:
+    """About ``limit`` rows of ``df`` by a hash of ``key``, but of each ``group`` about ``least`` or all it has.
+
+    Also returns the share of rows taken from each group. Rows without a group are left out.
+    """
+    df = df.where(F.col(group).isNotNull())
+    counts = {r[group]: r["count"] for r in df.groupBy(group).count().collect()}
+    rows = sum(counts.values())
+    if rows <= limit:
+        return df, dict.fromkeys(counts, 1.0)
+    # A group of up to twice ``least`` rows is taken whole, so that chance cannot leave it out.
+    rates = {g: 1.0 if n <= 2 * least else max(limit / rows, least / n) for g, n in counts.items()}
+    rate = F.element_at(F.create_map(*(F.lit(x) for pair in rates.items() for x in pair)), F.col(group))
+    chosen = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(_SLOTS))
+    return df.where(chosen < rate * _SLOTS), rates
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in a new folder under the shared root, and read back.
 

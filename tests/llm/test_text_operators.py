@@ -49,6 +49,18 @@ def test_language(spark, docs):
     assert nothing.count() == 0
 
 
+def test_rare_classes_are_learned(spark):
+    draw = random.Random(12)
+    letters = {"xa": "abcdefgh", "xb": "mnopqrst", "xc": "uvwxyz"}
+    rows = [(i, words(draw, 30, letters[lang]), lang) for i in range(6000) for lang in ["xc" if i % 1000 == 3 else "xa" if i % 2 else "xb"]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").persist()
+    model = language.fit(table, max_rows=300)
+    rare = language.identify(table.where("lang = 'xc'"), model).collect()
+    assert model.languages == ["xa", "xb", "xc"] and {r["lang_pred"] for r in rare} == {"xc"}
+    domains, shares, _ = mixing.domain_words(table.withColumnRenamed("lang", "domain"), max_rows=300)
+    assert domains == ["xa", "xb", "xc"] and shares[2] == pytest.approx(0.001, rel=0.5)
+
+
 def test_toxicity_finds_marked_words(spark):
     # Made-up texts: the word "zog" stands for toxic ones.
     draw = random.Random(2)
