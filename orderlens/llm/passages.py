@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.tables import read, stored
 
-LEAST_CHUNK = 16
+LEAST_CHUNK = 8
 LONGEST_CHUNK = 1024
-CUT_BITS = 5  # a chunk ends after every 32 bytes on average, once it has LEAST_CHUNK
-LEAST_PASSAGE = 96  # bytes of equal chunks in a row; single common lines are shorter
+CUT_BITS = 4  # a chunk ends after every 16 bytes on average, once it has LEAST_CHUNK
+# Bytes of equal chunks in a row; single common lines are shorter. A shared text also needs some bytes
+# before its first and after its last common boundary, so one just above this length can be missed.
+LEAST_PASSAGE = 96
 
 _SLICE = 1 << 20
 _GEAR = np.random.default_rng(2024).integers(0, 1 << 16, 256, dtype=np.uint16)

@@ -227,6 +227,14 @@ def test_copies_that_share_lines_with_an_earlier_document_keep_one_text(spark):
     assert cut == {2: rows[0][1], 5: copied, 9: ""}
 
 
+def test_shared_passages_of_a_few_lines_are_found(spark):
+    draw = random.Random(13)
+    shared = [words(draw, 70)[:260] for _ in range(100)]
+    rows = [(2 * i + j, f"{words(draw, 40)} {text} {words(draw, 40)}") for i, text in enumerate(shared) for j in (0, 1)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.where("not first").collect()} == set(range(1, 200, 2))
+
+
 def test_chunks_cover_the_text_and_return_after_an_insertion():
     data = words(random.Random(8), 3000).encode()
     before, after = passages.chunk_ends(data), passages.chunk_ends(b"inserted" + data)
