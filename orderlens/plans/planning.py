@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import as_date, date_lit
@@ -86,23 +86,24 @@ def _order_habits(customers: DataFrame, orders: DataFrame, as_of: dt.date) -> Da
     return known.fillna(0.0, ["rate", "lately", "freshness", "ordered"]).withColumn("root_rate", F.sqrt("rate"))
 
 
-def _fit_propensity(habits: DataFrame, seed: int, max_rows: int):
-    """Logistic regression on about ``max_rows`` customers at most, chosen by a hash of id and ``seed``."""
-    from pyspark.ml import Pipeline
+FEATURES = ["rate", "root_rate", "lately", "freshness"]
+
+
+def _propensity(habits: DataFrame, seed: int, max_rows: int) -> Column:
+    """The chance to order soon, learned by logistic regression from about ``max_rows`` customers at most.
+
+    Customers are chosen by a hash of id and ``seed``. The result is a plain formula of
+    the learned weights, so that scoring doesn't carry the fitted model to the tasks.
+    """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
     share = min(1.0, max_rows / max(habits.count(), 1))
     chosen = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30))
-    features = VectorAssembler(inputCols=["rate", "root_rate", "lately", "freshness"], outputCol="_features")
-    model = LogisticRegression(featuresCol="_features", labelCol="ordered", probabilityCol="_chances", regParam=1e-4)
-    return Pipeline(stages=[features, model]).fit(habits.where(chosen))
-
-
-def _chance(model, habits: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
-
-    return model.transform(habits).withColumn("probability", F.get(vector_to_array("_chances"), F.lit(1)))
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(habits.where(chosen))
+    model = LogisticRegression(featuresCol="_features", labelCol="ordered", regParam=1e-4).fit(rows)
+    weighted = sum((F.col(c) * float(w) for c, w in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    return 1 / (1 + F.exp(-weighted))
 
 
 def purchase_propensity(
@@ -121,12 +122,12 @@ def purchase_propensity(
     if known.isEmpty() or customers.isEmpty():
         return customers.select("customer_id", F.lit(0.0).alias("probability"))
     last = _order_habits(customers, known, day - period)
-    tested = _chance(_fit_propensity(_order_habits(customers, known, day - 2 * period), seed, max_rows), last)
+    tested = last.withColumn("probability", _propensity(_order_habits(customers, known, day - 2 * period), seed, max_rows))
     means = tested.agg(F.avg("probability").alias("predicted"), F.avg("ordered").alias("actual")).first()
     area = BinaryClassificationEvaluator(labelCol="ordered", rawPredictionCol="probability").evaluate(tested)
     print(f"purchase propensity, tested on orders from {day - period} to {day}:",
           {"area_under_roc": round(area, 4), "mean_predicted": round(means["predicted"], 4), "ordered": round(means["actual"], 4)})
-    return _chance(_fit_propensity(last, seed, max_rows), _order_habits(customers, known, day)).select("customer_id", "probability")
+    return _order_habits(customers, known, day).select("customer_id", _propensity(last, seed, max_rows).alias("probability"))
 
 
 # ---------------------------------------------------------------- jobs

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from orderlens.plans.planning import purchase_propensity, purchase_propensity_job
+from orderlens.sources.publish import write_counted
 from orderlens.sources.tables import ShopTables
 from tests import fixtures
 
@@ -37,3 +38,10 @@ def test_later_orders_change_nothing_and_no_orders_give_zero(spark):
     with_later = purchase_propensity(customers, orders, day).toPandas().set_index("customer_id").sort_index()
     without = purchase_propensity(customers, orders.where(F.col("order_date") <= day), day).toPandas()
     assert with_later.equals(without.set_index("customer_id").sort_index())
+
+
+def test_runs_after_a_table_was_published_in_the_same_session(spark, sf0001, scratch):
+    """Row counts observed while writing stay with the session, which scoring must not send to the tasks."""
+    write_counted(spark.range(10).toDF("n"), f"{scratch}/published")
+    shop = ShopTables(spark, sf0001)
+    assert purchase_propensity_job(spark, sf0001).count() == shop.customers.count()
