@@ -1,15 +1,19 @@
 """Scans of the raw shop extracts with their declared schemas.
 
 Each table is stored as ``<source_dir>/<table>.parquet`` (a file or a folder of
-part files). Reads never infer types: the file's own schema is checked against
+part files). Reads never infer types: the schema of every file is checked against
 the declared one first, so a drifted extract fails loudly instead of silently
 turning a column to null.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+import pandas as pd
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -46,6 +50,55 @@ def schema_differences(found: StructType, declared: StructType) -> list[str]:
     return problems
 
 
+def _stored_columns(uri: str) -> list[str]:
+    """Column names in the footer of one Parquet file."""
+    import pyarrow.parquet as pq
+    from pyarrow.fs import FileSystem
+
+    system, path = FileSystem.from_uri(uri)
+    with system.open_input_file(path) as file:
+        return pq.read_schema(file).names
+
+
+def files_lacking_columns(spark: SparkSession, files: Sequence[str], columns: Sequence[str]) -> list[tuple[str, str]]:
+    """(column, a file without it) for each of ``columns`` that some of the Parquet ``files`` lack.
+
+    Tasks read the footers and nothing else. Where files lie in a store that only
+    Spark can open, it is asked for the schema of each instead.
+    """
+
+    def lacking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(c, uri) for uri in batch["uri"] for c in set(columns) - set(_stored_columns(uri))]
+            yield pd.DataFrame(found, columns=["column", "uri"])
+
+    try:
+        _stored_columns(files[0])
+    except (OSError, ValueError, NotImplementedError):
+        with ThreadPoolExecutor(16) as pool:
+            schemas = pool.map(lambda uri: spark.read.parquet(uri).columns, files)
+        return sorted({c: uri for uri, names in zip(files, schemas) for c in set(columns) - set(names)}.items())
+    tasks = min(len(files), 10 * spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame([(uri,) for uri in files], "uri string").repartition(tasks)
+    found = listed.mapInPandas(lacking, "column string, uri string").groupBy("column").agg({"uri": "min"})
+    return sorted(map(tuple, found.collect()))
+
+
+def table_differences(spark: SparkSession, path: str, declared: StructType) -> list[str]:
+    """Differences between the schema of any file of the table at ``path`` and the declared one."""
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    problems = schema_differences(table.schema, declared)
+    if problems or len(files) < 2:
+        return problems
+    try:  # finds other types and columns that were not declared, but takes missing ones for null
+        problems = schema_differences(spark.read.option("mergeSchema", True).parquet(path).schema, declared)
+    except Py4JJavaError as error:
+        return [f"files differ: {error.java_exception.getMessage()}"]
+    lacking = files_lacking_columns(spark, files, declared.fieldNames())
+    return problems + [f"missing column {column} in {uri}" for column, uri in lacking]
+
+
 # (application id, path, declared schema) already checked in this process.
 _VERIFIED: set[tuple[str, str, str]] = set()
 
@@ -53,15 +106,14 @@ _VERIFIED: set[tuple[str, str, str]] = set()
 def read_table(
     spark: SparkSession, path: str, schema: StructType, name: str | None = None
 ) -> DataFrame:
-    """Read a Parquet table with ``schema``, failing on any mismatch.
+    """Read a Parquet table with ``schema``, failing if any of its files differs from it.
 
-    The stored schema is checked once per table and application; a table
-    replaced by an incompatible one later still fails when its columns are read.
+    Files are checked once per table and application; one replaced by an
+    incompatible one later still fails when columns of another type are read.
     """
     key = (spark.sparkContext.applicationId, path, schema.json())
     if key not in _VERIFIED:
-        found = spark.read.parquet(path).schema
-        problems = schema_differences(found, schema)
+        problems = table_differences(spark, path, schema)
         if problems:
             raise SchemaMismatchError(f"{name or path}: " + "; ".join(problems))
         _VERIFIED.add(key)

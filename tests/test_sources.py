@@ -1,6 +1,8 @@
 """Reads with declared schemas, CSV round trips, publication and validation."""
 
 import datetime as dt
+import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +23,35 @@ def test_schema_mismatch_is_an_error(spark, scratch):
         read_source(spark, scratch, "shop_orders")
 
 
+# Changes to the second of two files, made up for the test.
+DRIFTS = {
+    "missing column": lambda df: df.drop("payment_method"),
+    "undeclared column": lambda df: df.withColumn("coupon", F.lit("x")),
+    "files differ": lambda df: df.withColumn("is_gift", F.lit("yes")),
+}
+
+
+@pytest.mark.parametrize("first", [0, 1])
+@pytest.mark.parametrize("problem", DRIFTS)
+def test_every_file_of_a_table_is_checked(spark, sf0001, scratch, first, problem):
+    orders = ShopTables(spark, sf0001).orders.limit(5)
+    table = f"{scratch}/some orders/shop_orders.parquet"
+    for number, df in enumerate([orders, DRIFTS[problem](orders)]):
+        df.coalesce(1).write.parquet(f"{table}/part={number ^ first}")
+        os.rename(f"{table}/part={number ^ first}", f"{scratch}/{number}")
+    for number in (0, 1):
+        (name,) = [n for n in os.listdir(f"{scratch}/{number}") if n.endswith(".parquet")]
+        shutil.copy(f"{scratch}/{number}/{name}", f"{table}/part-{number ^ first}.parquet")
+    with pytest.raises(SchemaMismatchError, match="column|differ"):
+        read_source(spark, f"{scratch}/some orders", "shop_orders")
+
+
+def test_a_table_of_equal_files_is_read(spark, sf0001, scratch):
+    orders = ShopTables(spark, sf0001).orders
+    orders.repartition(3).write.parquet(f"{scratch}/shop_orders.parquet")
+    assert read_source(spark, scratch, "shop_orders").count() == orders.count()
+
+
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     # Made-up orders with commas, quotes, newlines, accents, padding and nulls.
     rows = [
