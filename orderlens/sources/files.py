@@ -22,9 +22,8 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+def make_directory(spark: SparkSession, path: str) -> str:
+    """Make the folder ``path`` unless it exists; returns it."""
     fs, hadoop_path = _fs_and_path(spark, path)
-    if not fs.exists(hadoop_path):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+    fs.mkdirs(hadoop_path)
+    return path

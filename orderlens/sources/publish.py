@@ -5,7 +5,9 @@ A :class:`Publication` writes each table of a set into a folder of its own,
 then appends one commit record per table under ``<root>/_commits``. Readers
 resolve the newest committed version, so a run that stops part-way leaves the
 previous set in place and a rerun simply commits a newer one. Nothing is ever
-deleted or overwritten: replacing a table means committing a newer version.
+deleted or overwritten: replacing a table means committing a newer version. A
+table may consist of parts, each in a folder of its own; a version that replaces
+some of them refers to the old folders of the others.
 Row counts come from ``observe`` on the writes themselves, not a second scan.
 """
 
@@ -15,7 +17,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -71,6 +73,22 @@ class Publication:
         self.records.append((self.version, name, rows, self.location(name), fmt))
         return rows
 
+    def replace_parts(self, name: str, df: DataFrame, part: str, former: Sequence[Row]) -> None:
+        """Write the parts of table ``name`` that ``df`` holds, and take over all others of ``former``.
+
+        ``part`` is a column whose values can stand in folder names; it isn't stored with
+        the rows. ``former`` are the records of the version to replace parts of.
+        """
+        df.write.mode("errorifexists").partitionBy(part).parquet(self.location(name))
+        written = {f"{part}={r[part]}": r["count"] for r in self.read(name).groupBy(part).count().collect()}
+        kept = [(r["path"], r["rows"]) for r in former if r["path"].rsplit("/", 1)[1] not in written]
+        for path, rows in [*kept, *((f"{self.location(name)}/{folder}", rows) for folder, rows in written.items())]:
+            self.records.append((self.version, name, rows, path, "parquet"))
+
+    def take_over(self, records: Sequence[Row]) -> None:
+        """Make folders that another publication wrote a part of this one."""
+        self.records += [(self.version, r["table_name"], r["rows"], r["path"], r["fmt"]) for r in records]
+
     def read(self, name: str) -> DataFrame:
         """A table written by this publication (for reuse before the commit)."""
         return self.spark.read.parquet(self.location(name))
@@ -84,7 +102,10 @@ class Publication:
         return self.counts()
 
     def counts(self) -> DataFrame:
-        return self.spark.createDataFrame([(r[1], r[2]) for r in self.records], COUNTS_SCHEMA)
+        rows: dict[str, int] = {}
+        for _, name, count, _, _ in self.records:
+            rows[name] = rows.get(name, 0) + count
+        return self.spark.createDataFrame(list(rows.items()), COUNTS_SCHEMA)
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
@@ -112,6 +133,14 @@ def is_committed(spark: SparkSession, root: str, version: str) -> bool:
     return records.where(F.col("version") == version).limit(1).count() > 0
 
 
+def newest_records(spark: SparkSession, root: str, name: str) -> list[Row]:
+    """The records of table ``name`` in its newest committed version; one for each part."""
+    records = committed(spark, root)
+    rows = records.where(F.col("table_name") == name).collect() if records is not None else []
+    last = max((r["version"] for r in rows), default=None)
+    return [r for r in rows if r["version"] == last]
+
+
 def published_paths(spark: SparkSession, root: str, name: str) -> list[tuple[str, str]]:
     """(version, path) of every committed copy of table ``name``, oldest first."""
     records = committed(spark, root)
@@ -138,7 +167,7 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
         copies = [c for c in copies if c[0] == version]
     if not copies:
         raise FileNotFoundError(f"no committed {name} under {root}")
-    return spark.read.parquet(copies[-1][1])
+    return spark.read.parquet(*[path for v, path in copies if v == copies[-1][0]])
 
 
 def read_set(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -11,11 +11,10 @@ events table as a stream and keep keyed aggregates up to date:
 * per arrival day: events, late events and the largest delay;
 * the latest status of every order, merged into the stored order fact.
 
-Every query checkpoints its progress. Keyed results live in merge-on-read
-tables that each micro-batch extends by one committed delta holding the
-current rows of the keys it changed (see :mod:`orderlens.streaming.tables`),
-so a batch costs work in proportion to the batch and a restart neither loses
-nor repeats events.
+Every query checkpoints its progress. Each micro-batch appends the current
+rows of the keys it changed to a Parquet table, whose newest row of a key counts
+(see :mod:`orderlens.streaming.tables`), so a batch costs work in proportion to
+the batch and a restart neither loses nor repeats events.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ from orderlens.schemas import STATUS_FEED
 from orderlens.session import new_run_dir
 from orderlens.sources.publish import Publication
 from orderlens.sources.tables import ShopTables
-from orderlens.streaming.tables import KeyedTable, read_stream, run_available
+from orderlens.streaming.tables import keep_changes, newest, read_stream, run_available
 
 LATE_AFTER_HOURS = 24
 
@@ -64,17 +63,11 @@ class FeedPipeline:
     def _events_stream(self) -> DataFrame:
         return read_stream(self.spark, self.events_path, STATUS_FEED)
 
-    def _keyed_aggregate(self, name: str, keys: list[str], frame: DataFrame, aggregates: list) -> KeyedTable:
-        """Keep ``aggregates`` per key in Spark's state store; append each batch's changes."""
+    def _keyed_aggregate(self, name: str, keys: list[str], frame: DataFrame, aggregates: list) -> DataFrame:
+        """Keep ``aggregates`` per key in Spark's state store; returns them as of now."""
         updates = frame.groupBy(*keys).agg(*aggregates)
-        table = KeyedTable(self.spark, f"{self.root}/{name}", keys, updates.schema)
-        run_available(
-            self.spark,
-            updates.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: table.append(batch_id, batch))
-            .option("checkpointLocation", self._checkpoint(name)),
-        )
-        return table
+        keep_changes(updates, f"{self.root}/{name}", self._checkpoint(name))
+        return newest(self.spark, f"{self.root}/{name}", keys, updates.schema)
 
     # ------------------------------------------------------------ stages
 
@@ -93,7 +86,7 @@ class FeedPipeline:
     def order_state(self) -> DataFrame:
         events = self._events_stream()
         status = F.col("status")
-        table = self._keyed_aggregate(
+        return self._keyed_aggregate(
             "order_state",
             ["order_id"],
             events,
@@ -108,19 +101,17 @@ class FeedPipeline:
                 F.collect_set("status").alias("statuses"),
             ],
         )
-        return table.current()
 
     def hourly_counts(self) -> DataFrame:
         events = self._events_stream().withColumn("hour_start", utc_hour_start("event_time"))
-        table = self._keyed_aggregate(
+        return self._keyed_aggregate(
             "hourly", ["hour_start", "status", "order_id"], events, [F.count(F.lit(1)).alias("events")]
         )
-        return table.current()
 
     def arrival_days(self) -> DataFrame:
         events = self._events_stream().withColumn("received_date", utc_date("received_at"))
         delay = hours_between("received_at", "event_time")
-        table = self._keyed_aggregate(
+        return self._keyed_aggregate(
             "arrivals",
             ["received_date"],
             events,
@@ -130,18 +121,17 @@ class FeedPipeline:
                 F.max(delay).alias("max_delay_hours"),
             ],
         )
-        return table.current()
 
     def merge_into_fact(self, fact: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Merge the latest feed status of every order into ``fact`` and store the result.
 
         ``fact`` is the newest extract, one row per order. The stream keeps the
         latest event of every order in the state store and appends the changed
-        orders to a keyed status table, so a micro-batch never touches the fact.
+        orders to a status table, so a micro-batch never touches the fact.
         Each run publishes the merged fact under ``<root>/fact``, and the events
         of orders missing from it under ``<root>/quarantine``. Returns both.
         """
-        latest = self._keyed_aggregate("feed_status", ["order_id"], self._events_stream(), [latest_event()]).current()
+        latest = self._keyed_aggregate("feed_status", ["order_id"], self._events_stream(), [latest_event()])
         merged = fact.join(latest, "order_id", "left").select(
             *[
                 F.coalesce(F.col("latest.status"), F.col("status")).alias("status")

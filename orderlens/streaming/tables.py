@@ -1,13 +1,9 @@
-"""Keyed tables kept current by streaming micro-batches, merge on read.
-
-A :class:`KeyedTable` is a compacted base plus append-only deltas. Micro-batch
-``b`` appends the full current rows of the keys it changed as one committed
-delta (see :mod:`orderlens.sources.publish`), so a batch costs work in
-proportion to the batch, not to the table. A batch replayed after a restart
-finds its delta already committed and does nothing: each batch is applied
-exactly once. Readers take, per key, the row of the newest delta that holds the
-key, else the base row. Every ``compact_every`` batches the resolved table is
-written as a new base, which bounds the deltas a reader has to merge.
+"""Streams of Parquet files, and tables of what they add up to so far.
+
+A streaming aggregate changes some of its keys with every micro-batch. Their
+current rows are appended to a plain Parquet table together with the number of the
+batch; the newest row of a key is its present state. A batch repeated after a
+restart appends the same rows again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -17,24 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from orderlens.sources.files import exists, is_directory, list_names
-from orderlens.sources.publish import Publication
+from orderlens.sources.files import exists, is_directory
 
 # Input of one micro-batch: a stopped run repeats no more than this.
 BATCH_BYTES = 32 << 30
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-BASE = "base"
-DELTA = "delta"
-# Version of a base written before any batch (it sorts before every batch).
-INITIAL = "a000000000000"
-
-
-def batch_version(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+BATCH = "_batch"
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None):
@@ -68,97 +55,28 @@ def run_available(spark: SparkSession, writer: DataStreamWriter) -> None:
     query.awaitTermination()
 
 
-class KeyedTable:
-    """Rows keyed by ``keys``: a compacted base plus one committed delta per batch.
+def keep_changes(updates: DataFrame, path: str, checkpoint: str) -> None:
+    """Append the rows that each micro-batch of ``updates`` changed to the table at ``path``."""
+    run_available(
+        updates.sparkSession,
+        updates.writeStream.outputMode("update")
+        .foreachBatch(lambda rows, batch: rows.withColumn(BATCH, F.lit(batch).cast("long")).write.mode("append").parquet(path))
+        .option("checkpointLocation", checkpoint),
+    )
+
+
+def changes_schema(schema: StructType) -> StructType:
+    """Columns of a table written by :func:`keep_changes` from rows of ``schema``."""
+    return StructType([*schema.fields]).add(BATCH, LongType())
 
-    Bases and deltas are publications under ``<root>/base`` and
-    ``<root>/delta``. Their commit folders are named ``<version>-<attempt>``
-    and hold a ``_SUCCESS`` marker once complete, so the layout is found by
-    listing folder names, without reading any records.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: Sequence[str],
-        schema: StructType,
-        compact_every: int = 50,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.schema = schema
-        self.compact_every = compact_every
-
-    # ------------------------------------------------------------ metadata
-
-    def _commits(self, kind: str) -> list[tuple[str, str]]:
-        """(version, data path) of each complete commit of ``kind``, oldest first, one per version."""
-        commits_root = f"{self.root}/{kind}/_commits"
-        found: dict[str, str] = {}
-        for name in sorted(list_names(self.spark, commits_root)):
-            version, _, attempt = name.rpartition("-")
-            if not version or version in found:
-                continue
-            if exists(self.spark, f"{commits_root}/{name}/_SUCCESS"):
-                found[version] = f"{self.root}/{kind}/versions/{version}-{attempt}/{kind}"
-        return sorted(found.items())
-
-    def _layout(self) -> tuple[tuple[str, str] | None, list[tuple[str, str]]]:
-        """(newest base (version, path) or None, deltas newer than it, oldest first)."""
-        bases = self._commits(BASE)
-        base = bases[-1] if bases else None
-        floor = base[0] if base else ""
-        return base, [d for d in self._commits(DELTA) if d[0] > floor]
-
-    def _publish(self, kind: str, version: str, df: DataFrame) -> None:
-        publication = Publication(self.spark, f"{self.root}/{kind}", version)
-        publication.write(kind, df.select(*self.schema.fieldNames()))
-        publication.commit()
-
-    # ------------------------------------------------------------- writing
-
-    def initialise(self, df: DataFrame) -> None:
-        """Publish ``df`` as the starting base unless the table already has data."""
-        if not self._commits(BASE) and not self._commits(DELTA):
-            self._publish(BASE, INITIAL, df)
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Commit ``rows`` (current values of the keys batch ``batch_id`` changed), once."""
-        version = batch_version(batch_id)
-        if any(v == version for v, _ in self._commits(DELTA)):
-            return
-        self._publish(DELTA, version, rows)
-        _, deltas = self._layout()
-        if len(deltas) >= self.compact_every:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the resolved table as a new base covering every committed delta."""
-        _, deltas = self._layout()
-        if deltas:
-            self._publish(BASE, deltas[-1][0], self.current())
-
-    # ------------------------------------------------------------- reading
-
-    def current(self) -> DataFrame:
-        base, deltas = self._layout()
-        columns = self.schema.fieldNames()
-        parts = []
-        if base is not None:
-            parts.append(self.spark.read.schema(self.schema).parquet(base[1]).withColumn("_order", F.lit(0)))
-        for i, (_, path) in enumerate(deltas, start=1):
-            parts.append(self.spark.read.schema(self.schema).parquet(path).withColumn("_order", F.lit(i)))
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        if len(parts) == 1:
-            return parts[0].select(*columns)
-        stacked = parts[0]
-        for more in parts[1:]:
-            stacked = stacked.unionByName(more)
-        values = [c for c in columns if c not in self.keys]
-        newest = stacked.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("_order")).alias("_row")
-        )
-        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+def newest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, among: DataFrame | None = None) -> DataFrame:
+    """The present row of each key of a table written by :func:`keep_changes`, or of the keys in ``among`` alone."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    changes = spark.read.schema(changes_schema(schema)).parquet(path)
+    if among is not None:
+        changes = changes.join(among, list(keys), "left_semi")
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -1,12 +1,15 @@
 """The streamed warehouse ends equal to a full rebuild, also across restarts."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans.build import build_warehouse
 from orderlens.schemas import ORDER_ITEMS, ORDERS
-from orderlens.sources.publish import read_published
+from orderlens.sources.publish import Publication, newest_records, read_published
 from orderlens.sources.tables import ShopTables
 from orderlens.streaming.incremental import IncrementalWarehouse
 from orderlens.streaming.tables import read_stream
@@ -68,3 +71,67 @@ def test_incremental_equals_full_rebuild(spark, sf0001, scratch):
         full = read_published(spark, full_root, name)
         assert _same(incremental, full), name
     assert counts["fact_orders"] == shop.orders.count()
+
+
+# Made-up orders and lines of three months; a later file brings one order and one late line.
+FIRST_ORDERS = [(1, 1, dt.date(2026, 1, 5)), (2, 2, dt.date(2026, 2, 5)), (2, 2, dt.date(2026, 2, 5)), (3, 1, dt.date(2026, 3, 5))]
+FIRST_LINES = [(1, 1, 10), (2, 2, 20)]
+LATER_ORDERS = [(4, 2, dt.date(2026, 3, 9))]
+LATER_LINES = [(3, 1, 5), (4, 4, 7)]
+
+
+def _arrive(spark, scratch, orders, lines):
+    order_rows = [(o, c, day, "Shipped", None, None, None, False) for o, c, day in orders]
+    spark.createDataFrame(order_rows, ORDERS).coalesce(1).write.mode("append").parquet(f"{scratch}/orders")
+    line_rows = [(i, o, 1, 1, Decimal(amount), Decimal(0), Decimal(amount)) for i, o, amount in lines]
+    spark.createDataFrame(line_rows, ORDER_ITEMS).coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+
+
+def _warehouse(spark, scratch, sf0001):
+    shop = ShopTables(spark, sf0001)
+    warehouse = IncrementalWarehouse(spark, f"{scratch}/root", shop.customers, shop.products)
+    warehouse.ingest_lines(read_stream(spark, f"{scratch}/lines", ORDER_ITEMS))
+    warehouse.ingest_orders(read_stream(spark, f"{scratch}/orders", ORDERS))
+    return warehouse
+
+
+def _months(spark, scratch):
+    return {r["path"].rsplit("=", 1)[1]: (r["path"], r["rows"]) for r in newest_records(spark, f"{scratch}/root/warehouse", "fact_orders")}
+
+
+def _totals(spark, scratch):
+    fact = read_published(spark, f"{scratch}/root/warehouse", "fact_orders")
+    return sorted((r["order_id"], int(r["total_amount"])) for r in fact.collect())
+
+
+def test_only_months_with_changes_are_written_again(spark, sf0001, scratch):
+    _arrive(spark, scratch, FIRST_ORDERS, FIRST_LINES)
+    _warehouse(spark, scratch, sf0001).refresh()
+    before = _months(spark, scratch)
+    assert {month: rows for month, (_, rows) in before.items()} == {"2026-01": 1, "2026-02": 2, "2026-03": 1}
+    _arrive(spark, scratch, LATER_ORDERS, LATER_LINES)
+    _warehouse(spark, scratch, sf0001).refresh()
+    after = _months(spark, scratch)
+    assert after["2026-02"] == before["2026-02"]
+    assert after["2026-01"][0] != before["2026-01"][0] and after["2026-03"][1] == 2
+    assert _totals(spark, scratch) == [(1, 15), (2, 20), (2, 20), (3, 0), (4, 7)]
+    _warehouse(spark, scratch, sf0001).refresh()
+    assert _months(spark, scratch) == after
+
+
+def test_a_stopped_refresh_leaves_the_old_table_and_is_made_up_for(spark, sf0001, scratch, monkeypatch):
+    _arrive(spark, scratch, FIRST_ORDERS, FIRST_LINES)
+    _warehouse(spark, scratch, sf0001).refresh()
+    before = _totals(spark, scratch)
+    _arrive(spark, scratch, LATER_ORDERS, LATER_LINES)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Publication, "commit", stop)
+        with pytest.raises(Exception, match="stopped"):
+            _warehouse(spark, scratch, sf0001).refresh()
+    assert _totals(spark, scratch) == before
+    _warehouse(spark, scratch, sf0001).refresh()
+    assert _totals(spark, scratch) == [(1, 15), (2, 20), (2, 20), (3, 0), (4, 7)]
