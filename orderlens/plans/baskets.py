@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import ratio
-from orderlens.operators.lookup import salted_lookup
+from orderlens.operators.lookup import hot_keys, salted_lookup
 from orderlens.sources.tables import ShopTables
 
 DEFAULT_BLOCK = 2000
@@ -66,15 +66,13 @@ def _pairs(kept: DataFrame, block: int) -> DataFrame:
     )
 
 
-def frequent_pairs(baskets: DataFrame, min_orders: int, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Pairs found together in at least ``min_orders`` orders, with that number."""
-    frequent = (
-        baskets.groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("_orders"))
-        .where(F.col("_orders") >= min_orders)
-        .select("product_id")
-    )
-    kept = salted_lookup(baskets, frequent, "product_id", "order_id", "left_semi")
+def frequent_pairs(order_items: DataFrame, min_orders: int, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Pairs of products found together in at least ``min_orders`` orders, with that number."""
+    kept = order_baskets(order_items)
+    if min_orders > 1:  # products in fewer orders cannot be part of such a pair
+        sold = kept.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+        frequent = sold.where(F.col("_orders") >= min_orders)
+        kept = salted_lookup(kept, frequent, "product_id", "order_id", "left_semi", hot=hot_keys(order_items, "product_id"))
     return (
         _pairs(kept, block)
         .groupBy("product_a", "product_b")
@@ -85,7 +83,7 @@ def frequent_pairs(baskets: DataFrame, min_orders: int, block: int = DEFAULT_BLO
 
 def product_pair_counts(order_items: DataFrame, min_orders: int = 5, block: int = DEFAULT_BLOCK) -> DataFrame:
     baskets = order_baskets(order_items)
-    pairs = frequent_pairs(baskets, min_orders, block)
+    pairs = frequent_pairs(order_items, min_orders, block)
     baskets_with_products = baskets.select("order_id").distinct().count()
     return pairs.select(
         "product_a",
@@ -109,7 +107,7 @@ def product_affinity_lift(order_items: DataFrame, min_orders: int = 5) -> DataFr
     baskets = order_baskets(order_items)
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     total = baskets.select("order_id").distinct().count()
-    pairs = frequent_pairs(baskets, min_orders)
+    pairs = frequent_pairs(order_items, min_orders)
     a = per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("orders_a"))
     b = per_product.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("orders_b"))
     joined = pairs.join(a, "product_a", "inner").join(b, "product_b", "inner")

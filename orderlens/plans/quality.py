@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.lookup import salted_lookup
+from orderlens.operators.lookup import hot_keys, salted_lookup
 from orderlens.functions.dates import date_lit
 from orderlens.functions.money import sum_amount
 from orderlens.plans import EXTRACT_DATE
@@ -221,7 +221,8 @@ def flag_violations(shop: ShopTables, as_of: dt.date | str = EXTRACT_DATE) -> di
     tagged = shop.orders.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_tag"))
     first_tag = tagged.groupBy("order_id").agg(F.min("_tag").alias("_first_tag"))
     orders = salted_lookup(
-        tagged.join(first_tag, "order_id", "left"), shop.customers, "customer_id", "order_id", flag="_known_customer"
+        tagged.join(first_tag, "order_id", "left"), shop.customers, "customer_id", "order_id", flag="_known_customer",
+        hot=hot_keys(shop.orders, "customer_id"),
     )
     o = rules["shop_orders"]
     orders = _flag_rules(
@@ -238,7 +239,7 @@ def flag_violations(shop: ShopTables, as_of: dt.date | str = EXTRACT_DATE) -> di
     i = rules["shop_order_items"]
     items = salted_lookup(
         shop.order_items.join(_known(shop.orders, "order_id", "_known_order"), "order_id", "left"),
-        shop.products, "product_id", "order_item_id", flag="_known_product",
+        shop.products, "product_id", "order_item_id", flag="_known_product", hot=hot_keys(shop.order_items, "product_id"),
     )
     items = _flag_rules(
         items,

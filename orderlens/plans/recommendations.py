@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.lookup import salted_join
+from orderlens.operators.lookup import hot_keys, salted_join
 from orderlens.plans.baskets import frequent_pairs, order_baskets
 from orderlens.sources.tables import ShopTables
 
 
 def product_neighbours(order_items: DataFrame, neighbours: int = 20) -> DataFrame:
     """(product_id, neighbour, together): the products most often in one order with each product."""
-    pairs = frequent_pairs(order_baskets(order_items), min_orders=1)
+    pairs = frequent_pairs(order_items, min_orders=1)
     both = pairs.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("neighbour"), "orders_together").union(
         pairs.select("product_b", "product_a", "orders_together")
     )
@@ -27,7 +27,7 @@ def product_recommendations(orders: DataFrame, order_items: DataFrame, neighbour
     owned = order_baskets(order_items).join(placed, "order_id").select("customer_id", "product_id").distinct()
     near = product_neighbours(order_items, neighbours)
     candidates = (
-        salted_join(owned, near, "product_id", "customer_id", "inner")
+        salted_join(owned, near, "product_id", "customer_id", "inner", hot=hot_keys(order_items, "product_id"))
         .groupBy("customer_id", F.col("neighbour").alias("product_id"))
         .agg(F.sum("together").alias("score"))
         .join(owned, ["customer_id", "product_id"], "left_anti")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from orderlens.operators.lookup import salted_lookup
+from orderlens.operators.lookup import hot_keys, salted_lookup
 from orderlens.plans.customers import customer_clusters
 
 
@@ -25,6 +25,12 @@ def test_lookup_spreads_a_hot_key(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_only_dominant_keys_are_hot(spark):
+    rows = spark.range(10_000).select(F.when(F.col("id") % 10 == 0, 7).when(F.col("id") % 50 == 1, None).otherwise(F.col("id")).alias("k"))
+    assert hot_keys(rows, "k") == [7]
+    assert hot_keys(rows.limit(0), "k") == []
+
+
 def test_clusters_accept_customers_refunded_below_zero(spark):
     rows = [(i, i, i % 5, float(i * 10)) for i in range(20)] + [(99, 5, 1, -50.0)]
     metrics = spark.createDataFrame(rows, "customer_id long, days_since_last_order int, total_orders long, total_spent double")
