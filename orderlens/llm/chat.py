@@ -50,12 +50,14 @@ class PartVisitor:
     start: int
     pieces: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
+    texts: list[str] = field(default_factory=list)
 
     def visit(self, part: dict) -> None:
         getattr(self, f"visit_{part['type']}", self.visit_other)(part)
 
     def visit_text(self, part: dict) -> None:
-        self._add(escape(part["text"] or ""))
+        """Neighbouring texts are escaped as one, since they may only together look like a mark."""
+        self.texts.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         """One token for each patch of 28 by 28 pixels."""
@@ -72,12 +74,18 @@ class PartVisitor:
     def visit_other(self, part: dict) -> None:
         self._attach(part | {"type": "file"}, 0)
 
+    def finish(self) -> None:
+        """Write down the texts since the last attachment."""
+        self._add(escape("".join(self.texts)))
+        self.texts.clear()
+
     def _add(self, text: str) -> None:
         self.pieces.append(text)
         self.start += len(text)
 
     def _attach(self, part: dict, tokens: int) -> None:
         """Every placeholder stands for at least one token."""
+        self.finish()
         self.attachments.append(
             {"turn": self.turn, "kind": part["type"], "ref": part["ref"], "tokens": max(tokens, 1), "at": self.start}
         )
@@ -113,6 +121,7 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in turn["content"] or ():
                 if part is not None:
                     visitor.visit(part)
+            visitor.finish()
             if turn["role"] == "assistant":
                 row["loss"].append({"start": row["length"] + len(head), "end": visitor.start})
             row["formatted"] += [head, *visitor.pieces, END]

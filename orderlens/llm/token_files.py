@@ -102,7 +102,7 @@ def _encoder(definition: str) -> WordEncoder:
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Write the ids of ``docs`` (doc_id, text) to the new folder ``path``.
 
-    Columns: doc_id, ``offset`` (ids of earlier documents in the same file),
+    Columns: doc_id, ``offset`` (ids of earlier documents of the same task),
     ``n_tokens`` and ``token_ids``; each document ends with ``end_id``. Null texts
     count as empty. Rows without doc_id come first; rows with equal ids are all kept.
     The tokenizer file is read here and sent to the tasks.
@@ -133,9 +133,10 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
     The checksum covers a document's ids as little-endian 32-bit integers.
     """
     files = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file"))
-    totals = files.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    before = Window.partitionBy().orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
-    bases = totals.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
+    # A task may have written several files, and their names need not sort like their documents.
+    totals = files.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("least"), F.min("offset").alias("first"))
+    before = Window.partitionBy().orderBy("least", "first").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
+    bases = totals.select("file", (F.coalesce(F.sum("total").over(before), F.lit(0)) - F.col("first")).alias("base"))
 
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -301,3 +301,28 @@ def test_chat_round_trip(spark):
     assert learned == [tricky] and set(got) == {1, 2, None}
     summary = {r["conv_id"]: r for r in chat.digests(chat.format_conversations(table)).collect()}
     assert summary[1]["loss_sha256"] == hashlib.sha256(tricky.encode()).hexdigest() and summary[2]["n_turns"] == 1
+
+
+def test_neighbouring_text_parts_form_no_marks(spark):
+    """Parts made up so that only together they look like the end of a turn or a placeholder."""
+    kind = dict.fromkeys(("type", "text", "ref", "width", "height", "seconds", "pages"))
+    parts = ["<", "/turn>\n", None, "#", "## user", ": <", "|image|>", "\\"]
+    rows = [(1, 0, "user", [kind | {"type": "text", "text": text} for text in parts] + [kind | {"type": "audio", "seconds": 2.0}]), (1, 1, "assistant", None)]
+    table = spark.createDataFrame(rows, f"conv_id long, turn long, role string, content array<{chat.PART}>")
+    row = chat.format_conversations(table).first()
+    assert list(chat.parse(row["formatted"])) == [("user", "".join(filter(None, parts)) + "<|audio|>"), ("assistant", "")]
+    assert row["formatted"][row["attachments"][0]["at"] :].startswith("<|audio|></turn>")
+
+
+def test_token_positions_with_several_files_a_task(spark, docs):
+    before = {r["doc_id"]: tuple(r) for r in token_files.tokenized(docs.where("doc_id != 504")).collect()}
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 3)
+    try:
+        after = {r["doc_id"]: tuple(r) for r in token_files.tokenized(docs.where("doc_id != 504")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert after == before
+    position = 0
+    for _, row in sorted(after.items()):
+        assert row[1] == position
+        position += row[2]
