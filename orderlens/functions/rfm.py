@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def quartile_bucket(rank: Column | str, n: Column | str) -> Column:
     return F.greatest(F.lit(1), F.floor(numerator / denominator)).cast("int")
 
 
+def first_rank(bucket: int, n: int) -> int:
+    """The least 1-based rank among ``n`` > 1 rows whose quartile is at least ``bucket``."""
+    return 1 + math.ceil((bucket * (n - 1) - n + 2) / 4)
+
+
 def rfm_code(r_score: Column | str, f_score: Column | str, m_score: Column | str) -> Column:
     r, f, m = (F.col(c) if isinstance(c, str) else c for c in (r_score, f_score, m_score))
     return (F.lit(100) * r + F.lit(10) * f + m).cast("int")

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.rfm import rfm_code, segment_label
+from orderlens.functions.rfm import first_rank, rfm_code, segment_label
 from orderlens.plans import EXTRACT_DATE
 from orderlens.plans.rfm import SCORE_COLUMNS
 from orderlens.plans.warehouse import customer_metrics, fact_orders
@@ -65,11 +65,6 @@ def approx_top_products(
     )
 
 
-def _first_rank_of_bucket(n: int, bucket: int) -> int:
-    """Smallest 1-based rank whose quartile bucket is at least ``bucket`` (n >= 2)."""
-    return 1 + math.ceil((bucket * (n - 1) - n + 2) / 4)
-
-
 def _at_or_after(measure: str, cut: tuple, id_col: str = "customer_id") -> Column:
     value, boundary_id = cut
     m = F.col(measure)
@@ -139,7 +134,7 @@ def approx_rfm_scores(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
             "customer_id", F.lit(4).alias("r_score"), F.lit(1).alias("f_score"), F.lit(1).alias("m_score")
         )
     else:
-        targets = [_first_rank_of_bucket(n, b) for b in (2, 3, 4)]
+        targets = [first_rank(b, n) for b in (2, 3, 4)]
         cuts = _cut_points(base, measures, targets, n, accuracy)
 
         def bucket(m: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import amount_or_zero, mean_as_double, ratio
 from orderlens.functions.rfm import quartile_bucket, rfm_code, segment_label
-from orderlens.operators.ranking import exact_rank
+from orderlens.operators.ranking import exact_rank, rank_quartiles
 from orderlens.plans import EXTRACT_DATE
 from orderlens.plans.warehouse import (
     CUSTOMER_METRICS_SQL,
@@ -62,12 +62,10 @@ def score_customers(metrics: DataFrame, group_by: Sequence[str] = ()) -> DataFra
 
 
 def segment_customers(metrics: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """Metrics plus ``rfm_segment``, which depends on the recency score alone: one ranking."""
-    ranked = exact_rank(
-        metrics, ["days_since_last_order", "customer_id"], group_by=group_by, rank_col="r_rank", count_col="n"
-    )
-    r_score = F.lit(5) - quartile_bucket("r_rank", "n")
-    return ranked.withColumn("rfm_segment", segment_label(rfm_code(r_score, F.lit(1), F.lit(1)))).drop("r_rank", "n")
+    """Metrics plus ``rfm_segment``, which depends on the recency score alone, so that few customers need a rank."""
+    scored = rank_quartiles(metrics, "days_since_last_order", "customer_id", group_by, "r_quartile")
+    r_score = F.lit(5) - F.col("r_quartile")
+    return scored.withColumn("rfm_segment", segment_label(rfm_code(r_score, F.lit(1), F.lit(1)))).drop("r_quartile")
 
 
 class CustomerScores:

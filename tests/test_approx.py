@@ -2,6 +2,7 @@
 
 import bisect
 
+from orderlens.functions.rfm import first_rank
 from orderlens.plans import approx, rfm
 from orderlens.sources.tables import ShopTables
 from tests.oracle import duck
@@ -67,7 +68,7 @@ def test_approx_rfm_differs_only_near_cuts(spark, sf001):
     exact = {r["customer_id"]: r for r in rfm.CustomerScores(shop).scored.collect()}
     got = {r["customer_id"]: r for r in approx.approx_rfm_scores_job(spark, sf001).collect()}
     n = len(exact)
-    cuts = [approx._first_rank_of_bucket(n, b) for b in (2, 3, 4)]
+    cuts = [first_rank(b, n) for b in (2, 3, 4)]
     for cid, e in exact.items():
         g = got[cid]
         for digit, rank in (("r_score", "r_rank"), ("f_score", "f_rank"), ("m_score", "m_rank")):
