@@ -87,6 +87,23 @@ def exact_rank(
     return ranked.drop("_pos", "_range", "_local", "_span_rows", "_span_first", "_before")
 
 
+def running_sum(df: DataFrame, order_by: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before this one. ``order_by`` must be a unique key.
+
+    Rows are dealt out in ranges, as for :func:`exact_rank`, and each range adds the sum of those before it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        .withColumn("_pos", F.monotonically_increasing_id()).checkpoint().withColumn("_range", F.shiftright("_pos", _LOCAL_BITS))
+    )
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # a row per range
+    sums = ranged.groupBy("_range").agg(F.sum(value).alias("_sum")).select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_range").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0))).join(F.broadcast(sums), "_range")
+    return summed.withColumn(name, F.col("_before") + F.col("_inside")).drop("_pos", "_range", "_inside", "_before")
+
+
 @dataclass
 class _Cut:
     """The row at which a quartile begins: the ``place``-th by key of those with ``value`` and a key from low to high."""

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import month_start
+from orderlens.functions.dates import as_date, month_start
 from orderlens.functions.money import ratio, sum_amount
 from orderlens.operators.ranking import exact_rank
 from orderlens.plans import EXTRACT_DATE
@@ -163,9 +163,31 @@ def customer_clusters(metrics: DataFrame, k: int = 4, seed: int = 42) -> DataFra
     )
 
 
+def time_to_next_order(orders: DataFrame, as_of: dt.date | str = EXTRACT_DATE) -> DataFrame:
+    """After how many days customers order again: a Kaplan-Meier estimate of the share still waiting.
+
+    Each day on which a customer orders begins a wait for the next one. Waits that
+    go on at ``as_of`` count among those at risk up to their length so far.
+    """
+    day = F.lit(as_date(as_of))
+    days = orders.where((F.col("order_date") <= day) & F.col("customer_id").isNotNull()).select("customer_id", "order_date").distinct()
+    following = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    waits = days.select(F.datediff(F.coalesce(following, day), "order_date").alias("days"), following.isNotNull().alias("_back"))
+    lengths = waits.groupBy("days").agg(F.count(F.lit(1)).alias("_waits"), F.count_if("_back").alias("returned"))
+    # One row per number of days from here on.
+    longer = Window.orderBy(F.desc("days"))
+    at_risk = lengths.withColumn("at_risk", F.sum("_waits").over(longer)).where("returned > 0")
+    still = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
+    return at_risk.select("days", "at_risk", "returned", still.alias("share_waiting"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def time_to_next_order_job(spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE) -> DataFrame:
+    return time_to_next_order(ShopTables(spark, source_dir).orders, as_of)
+
+
 def repeat_purchase_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeat_purchase_rate(ShopTables(spark, source_dir).orders)
 
@@ -262,3 +284,15 @@ SELECT CAST(date_trunc('month', c.signup_date) AS DATE) AS signup_month,
        CAST(COUNT(b.customer_id) AS DOUBLE) / COUNT(*) AS conversion
 FROM shop_customers c LEFT JOIN b ON c.customer_id = b.customer_id GROUP BY 1
 """
+
+TIME_TO_NEXT_ORDER_SQL = f"""
+WITH d AS (SELECT DISTINCT customer_id, order_date FROM shop_orders WHERE order_date <= DATE '{EXTRACT_DATE}'),
+w AS (SELECT order_date, LEAD(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS next FROM d),
+l AS (SELECT COALESCE(next, DATE '{EXTRACT_DATE}') - order_date AS days, next IS NOT NULL AS back FROM w),
+r AS (
+  SELECT a.days, (SELECT COUNT(*) FROM l b WHERE b.days >= a.days) AS at_risk, a.returned
+  FROM (SELECT days, COUNT(*) AS returned FROM l WHERE back GROUP BY days) a)
+SELECT CAST(days AS INTEGER) AS days, at_risk, returned,
+       (SELECT product(1 - CAST(b.returned AS DOUBLE) / b.at_risk) FROM r b WHERE b.days <= r.days) AS share_waiting
+FROM r
+"""

@@ -21,6 +21,8 @@ from orderlens.functions.money import amount_or_zero, mean_as_double
 from orderlens.plans import EXTRACT_DATE
 from orderlens.plans.rfm import segment_customers
 from orderlens.plans.warehouse import FACT_ORDERS_SQL, NO_ORDER_RECENCY, fact_orders
+from orderlens.session import shared_root
+from orderlens.sources.publish import Publication
 from orderlens.sources.tables import ShopTables
 
 
@@ -110,9 +112,49 @@ def segment_migration(
     )
 
 
+def dim_customers_history(
+    customers: DataFrame, fact: DataFrame, as_of: dt.date | str = EXTRACT_DATE, months: int = 12
+) -> DataFrame:
+    """One row per customer and period in one segment, as seen at month ends, with the revenue of its days.
+
+    A period begins the day after the first snapshot that shows its segment. Orders are
+    summed up by the last snapshot before them, so that they need not be compared with periods.
+    """
+    snapshots = month_end_snapshots(as_of, months)
+    scored = scores_at_snapshots(customers, fact, snapshots).select("customer_id", "snapshot_date", "rfm_segment")
+    before = F.try_element_at(F.filter(F.array(*map(F.lit, reversed(snapshots))), lambda s: s < F.col("order_date")), F.lit(1))
+    sales = fact.select("customer_id", "total_amount", before.alias("snapshot_date")).where("snapshot_date is not null")
+    sales = sales.groupBy("customer_id", "snapshot_date").agg(F.sum("total_amount").alias("_revenue"))
+    by_date = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    changed = ~F.lag("rfm_segment").over(by_date).eqNullSafe(F.col("rfm_segment"))
+    begun = F.max(F.when(F.col("_changed"), F.col("snapshot_date"))).over(by_date)
+    periods = (
+        scored.join(sales, ["customer_id", "snapshot_date"], "left")
+        .withColumn("_changed", changed)
+        .withColumn("valid_from", F.date_add(begun, 1))
+        .groupBy("customer_id", "valid_from", "rfm_segment")
+        .agg(amount_or_zero(F.sum("_revenue")).alias("revenue"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    ended = periods.withColumn("valid_to", F.date_sub(following, 1))
+    return ended.select("customer_id", "valid_from", "valid_to", "rfm_segment", F.col("valid_to").isNull().alias("is_current"), "revenue")
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def dim_customers_history_job(
+    spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE, root: str | None = None
+) -> DataFrame:
+    """Publish the customer history under ``root`` in place of the one stored before, and read it back."""
+    shop = ShopTables(spark, source_dir)
+    publication = Publication(spark, root or f"{shared_root(spark)}/orderlens/dim_customers_history")
+    history = dim_customers_history(shop.customers, fact_orders(shop.orders, shop.order_items), as_of)
+    publication.write("dim_customers_history", history)
+    publication.commit()
+    return publication.read("dim_customers_history")
+
+
 def rfm_monthly_history_job(
     spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE
 ) -> DataFrame:
@@ -178,3 +220,17 @@ p AS (
   FROM s GROUP BY customer_id)
 SELECT from_segment, to_segment, CAST(COUNT(*) AS BIGINT) AS customers FROM p GROUP BY 1, 2
 """
+
+DIM_CUSTOMERS_HISTORY_SQL = f"""
+WITH s AS ({scored_snapshots_sql(month_end_snapshots(EXTRACT_DATE))}),
+c AS (SELECT *, LAG(rfm_segment) OVER (PARTITION BY customer_id ORDER BY snapshot_date) IS DISTINCT FROM rfm_segment AS changed FROM s),
+p AS (
+  SELECT customer_id, snapshot_date + 1 AS valid_from, rfm_segment,
+         LEAD(snapshot_date) OVER (PARTITION BY customer_id ORDER BY snapshot_date) AS valid_to
+  FROM c WHERE changed)
+SELECT p.customer_id, p.valid_from, p.valid_to, p.rfm_segment, p.valid_to IS NULL AS is_current,
+       CAST(COALESCE(SUM(f.total_amount), 0) AS DECIMAL(18,2)) AS revenue
+FROM p LEFT JOIN ({FACT_ORDERS_SQL}) f
+  ON f.customer_id = p.customer_id AND f.order_date >= p.valid_from AND (p.valid_to IS NULL OR f.order_date <= p.valid_to)
+GROUP BY ALL
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import as_date, date_lit
-from orderlens.functions.money import ratio
+from orderlens.functions.money import amount_or_zero, ratio, sum_amount
+from orderlens.operators.ranking import running_sum
 from orderlens.plans import EXTRACT_DATE
 from orderlens.plans.warehouse import CUSTOMER_METRICS_SQL, customer_metrics, fact_orders
 from orderlens.sources.tables import ShopTables
@@ -50,6 +51,36 @@ def reorder_plan(
     )
 
 
+def product_stock_classes(
+    products: DataFrame, orders: DataFrame, order_items: DataFrame, as_of: dt.date | str = EXTRACT_DATE, months: int = 12
+) -> DataFrame:
+    """Each product with its class by share of revenue (A, B, C) and by steadiness of sales (X, Y, Z).
+
+    Over ``months`` calendar months up to ``as_of``. Limits are compared in whole numbers.
+    """
+    last = F.lit(as_date(as_of))
+    placed = orders.where((F.col("order_date") <= last) & (F.col("order_date") >= F.add_months(F.trunc(last, "month"), 1 - months)))
+    placed = placed.select("order_id", F.trunc("order_date", "month").alias("month")).distinct()
+    monthly = order_items.where("product_id is not null").join(placed, "order_id").groupBy("product_id", "month").agg(
+        sum_amount("total_amount").alias("_revenue"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("decimal(18,0)").alias("_units")
+    )
+    sold = monthly.groupBy("product_id").agg(
+        F.sum("_revenue").alias("_revenue"), F.sum("_units").alias("_units"), F.sum(F.col("_units") * F.col("_units")).alias("_squares")
+    )
+    known = products.select("product_id").join(sold, "product_id", "left").select(
+        "product_id", amount_or_zero("_revenue").alias("revenue"), *(F.coalesce(c, F.lit(0)).cast("decimal(19,0)").alias(c) for c in ("_units", "_squares"))
+    )
+    ranked = running_sum(known, [F.desc("revenue"), F.col("product_id")], "revenue", "_better")
+    total = ranked.agg(F.sum("revenue")).first()[0] or 0
+    share, units, squares = F.col("_better") * 100, F.col("_units"), F.col("_squares")
+    # The variance is squares / months - (units / months)^2, and the mean units / months.
+    revenue_class = F.when(F.col("revenue") <= 0, "C").when(share < F.lit(total * 80), "A").when(share < F.lit(total * 95), "B").otherwise("C")
+    demand_class = F.when(units <= 0, "Z").when(squares * (4 * months) <= units * units * 5, "X").when(squares * months <= units * units * 2, "Y")
+    return ranked.select(
+        "product_id", "revenue", units.cast("long").alias("units_sold"), revenue_class.alias("revenue_class"), demand_class.otherwise("Z").alias("demand_class")
+    )
+
+
 def customer_lifetime_value(metrics: DataFrame) -> DataFrame:
     """Per customer: spend to date, and the next year's at the present order rate and mean order value."""
     spent, orders = F.col("total_spent").cast("double"), F.col("total_orders")
@@ -140,6 +171,11 @@ def reorder_plan_job(
     return reorder_plan(shop.products, shop.orders, shop.order_items, as_of, window_days, cover_days)
 
 
+def product_stock_classes_job(spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE) -> DataFrame:
+    shop = ShopTables(spark, source_dir)
+    return product_stock_classes(shop.products, shop.orders, shop.order_items, as_of)
+
+
 def customer_lifetime_value_job(spark: SparkSession, source_dir: str, as_of: dt.date | str = EXTRACT_DATE) -> DataFrame:
     shop = ShopTables(spark, source_dir)
     return customer_lifetime_value(customer_metrics(shop.customers, fact_orders(shop.orders, shop.order_items), as_of))
@@ -175,3 +211,21 @@ SELECT customer_id, total_orders, total_spent, avg_order_value, orders_per_year,
        CAST(total_spent AS DOUBLE) + orders_per_year * avg_order_value AS lifetime_value
 FROM r
 """
+
+PRODUCT_STOCK_CLASSES_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT order_id, date_trunc('month', order_date) AS month FROM shop_orders
+  WHERE order_date <= DATE '{EXTRACT_DATE}' AND order_date >= date_trunc('month', DATE '{EXTRACT_DATE}') - INTERVAL 11 MONTH),
+m AS (SELECT product_id, month, SUM(total_amount) AS revenue, SUM(quantity) AS units FROM shop_order_items JOIN o USING (order_id) GROUP BY ALL),
+g AS (SELECT product_id, unnest(generate_series(0, 11)) AS back FROM shop_products),
+p AS (
+  SELECT g.product_id, CAST(SUM(COALESCE(revenue, 0)) AS DECIMAL(18,2)) AS revenue, CAST(SUM(COALESCE(units, 0)) AS BIGINT) AS units_sold,
+         stddev_pop(COALESCE(units, 0)) AS spread, AVG(COALESCE(units, 0)) AS mean
+  FROM g LEFT JOIN m ON m.product_id = g.product_id AND m.month = date_trunc('month', DATE '{EXTRACT_DATE}') - to_months(CAST(back AS INTEGER))
+  GROUP BY g.product_id),
+r AS (SELECT *, SUM(revenue) OVER (ORDER BY revenue DESC, product_id) - revenue AS better, SUM(revenue) OVER () AS total FROM p)
+SELECT product_id, revenue, units_sold,
+       CASE WHEN revenue <= 0 THEN 'C' WHEN better * 100 < total * 80 THEN 'A' WHEN better * 100 < total * 95 THEN 'B' ELSE 'C' END AS revenue_class,
+       CASE WHEN units_sold <= 0 THEN 'Z' WHEN spread <= mean / 2 + 1e-9 THEN 'X' WHEN spread <= mean + 1e-9 THEN 'Y' ELSE 'Z' END AS demand_class
+FROM r
+"""

@@ -7,9 +7,12 @@ from orderlens.plans import (
     baskets,
     breakdowns,
     build,
+    campaigns,
+    cube,
     customers,
     history,
     planning,
+    privacy,
     quality,
     recommendations,
     reconciliation,
@@ -100,6 +103,12 @@ CASES = [
     (reconciliation.revenue_reconciliation_job, reconciliation.REVENUE_RECONCILIATION_SQL),
     (trends.weekly_revenue_yoy_job, trends.WEEKLY_REVENUE_YOY_SQL),
     (trends.order_backlog_daily_job, trends.ORDER_BACKLOG_DAILY_SQL),
+    (cube.sales_cube_job, cube.SALES_CUBE_SQL),
+    (privacy.personal_data_retention_job, privacy.PERSONAL_DATA_RETENTION_SQL),
+    (campaigns.campaign_contacts_job, campaigns.CAMPAIGN_CONTACTS_SQL),
+    (history.dim_customers_history_job, history.DIM_CUSTOMERS_HISTORY_SQL),
+    (customers.time_to_next_order_job, customers.TIME_TO_NEXT_ORDER_SQL),
+    (planning.product_stock_classes_job, planning.PRODUCT_STOCK_CLASSES_SQL),
 ]
 
 
