@@ -3,6 +3,11 @@
 Each stage takes the documents its predecessor kept. Low-quality documents, near
 duplicates and documents holding benchmark items go; documents of
 under-represented languages are repeated; the rest is written as token files.
+
+Null texts count as empty, and empty texts as copies of each other. A document that is
+listed twice stays so, unless it is a copy of another. Rows without doc_id are no copies
+and hold no benchmark items. Empty tables give empty results, and further columns
+are kept as they are up to the last stage.
 """
 
 from __future__ import annotations
@@ -18,9 +23,9 @@ LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.17, "fr": 0.16, "es": 0.12}
 
 
 def keep_good_pages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; without labels, all of them."""
     model = quality.fit(docs, read(spark, source_dir, "labels"))
-    return quality.score(docs, model).where("score >= 0.5").select(docs.columns)
+    return docs.where(quality.scores(model)["score"] >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -34,9 +39,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Every document at least once, and more often where its language is short of tokens."""
+    """Every document at least once, and more often where its language is short of tokens.
+
+    Languages that no document has leave their share to the others.
+    """
     labelled = docs.select("doc_id", "text", F.col("lang").alias("domain"))
-    return mixing.mixed(docs, mixing.mixing_rates(docs, labelled, LANGUAGE_WEIGHTS, least=1.0))
+    weights = mixing.present(LANGUAGE_WEIGHTS, labelled)
+    return mixing.mixed(docs, mixing.mixing_rates(docs, labelled, weights, least=1.0))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -107,11 +107,15 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     """doc_id, tokens, domain shares, ``rate`` and ``copies`` for every doc_id of ``docs``.
 
     ``targets`` weighs the domains of ``labelled``; domains not named there get
-    weight 0. ``copies`` is the rate rounded up or down by a hash of doc_id, so its
+    weight 0, and one named there that no labelled row has is an error. The tokens of rows
+    with one doc_id add up. ``copies`` is the rate rounded up or down by a hash of doc_id, so its
     expected value is the rate. Null and empty texts have no tokens and do not sway the
     fit. Without labelled rows or targets every rate is 1.
     """
     domains, shares, model = domain_words(labelled)
+    unknown = [d for d, weight in targets.items() if weight and domains and d not in domains]
+    if unknown:
+        raise ValueError(f"no labelled row has domain {', '.join(unknown)}")
     weights = [float(targets.get(d, 0.0)) for d in domains]
     if not sum(weights):
         return docs.select("doc_id").distinct().select(
@@ -126,15 +130,23 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     ).withColumn("copies", F.floor(F.col("rate") + draw).cast("long"))
 
 
+def present(targets: Mapping[str, float], labelled: DataFrame) -> dict[str, float]:
+    """Those of ``targets`` that some row of ``labelled`` has; the others leave their share to them."""
+    found = {r["domain"] for r in labelled.where(F.col("domain").isin(list(targets))).select("domain").distinct().collect()}
+    return {domain: weight for domain, weight in targets.items() if domain in found}
+
+
 def mixed(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """``docs`` with every row repeated as often as its ``copies``; rows without doc_id appear once."""
-    copies = rates.where("doc_id is not null").select("doc_id", F.col("copies").alias("_copies"))
-    times = F.coalesce("_copies", F.lit(1))
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    times = F.coalesce("copies", F.lit(1))
     again = F.when(times > 0, F.sequence(F.lit(1).cast("long"), times))
-    return docs.join(copies, "doc_id", "left").select(*docs.columns, F.explode(again).alias("_copy")).drop("_copy")
+    joined = rows.join(rates.where("doc_id is not null").select("doc_id", "copies"), "doc_id", "left")
+    return joined.select("row", F.explode(again)).select("row.*")
 
 
 def document_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's rate for a mixture with fixed shares of languages."""
     docs = read(spark, source_dir, "documents")
-    return mixing_rates(docs, docs.select("doc_id", "text", F.col("lang").alias("domain")), TARGETS)
+    labelled = docs.select("doc_id", "text", F.col("lang").alias("domain"))
+    return mixing_rates(docs, labelled, present(TARGETS, labelled))

@@ -16,7 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import byte_features
@@ -149,19 +149,23 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, max_unlabe
     return co_train([x[y >= 0] for x in both_views], y[y >= 0], [x[y < 0] for x in both_views])
 
 
+def scores(model: QualityModel) -> Column:
+    """The scores of a page, from its columns text, lang and source."""
+    estimate = F.pandas_udf(
+        lambda text, lang, source: model.score(pd.DataFrame({"text": text, "lang": lang, "source": source})),
+        "text_score double, page_score double, score double",
+    )
+    return estimate("text", "lang", "source")
+
+
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``text_score``, ``page_score`` and ``score``, the chance that a page is good.
 
     Null texts count as empty; null languages and sources are values of their
     own. Columns of ``docs`` of the same names are replaced.
     """
-    added = ("text_score", "page_score", "score")
-    estimate = F.pandas_udf(
-        lambda text, lang, source: model.score(pd.DataFrame({"text": text, "lang": lang, "source": source})),
-        "text_score double, page_score double, score double",
-    )
-    kept = [c for c in docs.columns if c not in (*added, "_quality")]
-    return docs.select(*kept, estimate("text", "lang", "source").alias("_quality")).select(*kept, "_quality.*")
+    kept = [c for c in docs.columns if c not in ("text_score", "page_score", "score", "_quality")]
+    return docs.select(*kept, scores(model).alias("_quality")).select(*kept, "_quality.*")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
