@@ -127,20 +127,23 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_id, ``share`` (of the item's template windows found in its most consistent
     occurrence, at least ``LEAST_SHARE``) and ``consistency`` (share of slots filled
     alike throughout it, at least as high; 1 without slots). Windows of mostly
-    placeholders identify nothing and are ignored. Items without any other window,
-    such as those of fewer than ``WINDOW`` words, are found where they stand word
-    for word; an item of one word is thus found wherever that word is. Null and empty
+    placeholders identify nothing and are ignored. Items without any other window are
+    found where their whole template stands, if ``LEAST_PLAIN_WORDS`` of it are plain words, with slots
+    filled as consistently; others, such as those of fewer than ``WINDOW`` words, only where they stand word
+    for word. An item of one word is thus found wherever that word is. Null and empty
     texts match nothing. Rows without an id are ignored; repeated rows change nothing.
     """
     items = benchmark.where("item_id is not null").select("item_id", F.col("text").alias("item")).dropDuplicates(["item_id"])
     item_slots = stored(_slots(items, "item_id", "item", "filler").where(F.col("filler") != _NO_UNIT), "benchmark-slots")
     sought = stored(_telling_windows(items), "benchmark-windows")
     verbatim = _verbatim(docs, items.join(sought, "item_id", "left_anti"))
-    wanted = F.broadcast(sought) if sought.count() <= BROADCAST_WINDOWS else sought
+    patterns = stored(_whole_patterns(items.join(sought, "item_id", "left_anti")), "benchmark-patterns")
+    wanted = sought.unionByName(patterns.select("item_id", F.lit(0).alias("loose"), "item_pos", "window", F.lit(None).cast("int").alias("slots")))
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_WINDOWS else wanted
     given = _windows(docs.where("doc_id is not null"), "doc_id", "text").select("doc_id", "pos", F.explode(F.array_distinct("windows")).alias("window"))
     hits = stored(given.join(wanted, "window").select("doc_id", "item_id", "loose", "pos", "item_pos", "slots").distinct(), "benchmark-hits")
     sizes = sought.groupBy("item_id", "loose").agg(F.countDistinct("item_pos").alias("windows"))
-    placed = hits.withColumn("alignment", F.explode(_alignments(F.col("pos") - F.col("item_pos"))))
+    placed = hits.where("slots is not null").withColumn("alignment", F.explode(_alignments(F.col("pos") - F.col("item_pos"))))
     # Stored, so that its small size is known and texts need not be shuffled to meet it.
     matched = stored(
         placed.select(*OCCURRENCE, "item_pos").distinct().groupBy(*OCCURRENCE).agg(F.count("item_pos").alias("n"))
@@ -148,16 +151,47 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select(*OCCURRENCE, "share"),
         "benchmark-occurrences",
     )
+    whole = stored(_whole_occurrences(docs, hits.where("slots is null"), patterns), "benchmark-whole-occurrences")
+    slotted = placed.where("slots > 0").join(matched, OCCURRENCE, "left_semi").select(*OCCURRENCE, "pos", "item_pos").union(whole)
+    matched = matched.union(whole.select(*OCCURRENCE, F.lit(1.0)).distinct())
     return (
-        matched.join(_consistency(docs.join(matched.select("doc_id").distinct(), "doc_id", "left_semi"), placed.where("slots > 0").join(matched, OCCURRENCE, "left_semi"), item_slots), OCCURRENCE, "left")
+        matched.join(_consistency(docs.join(matched.select("doc_id").distinct(), "doc_id", "left_semi"), slotted, item_slots), OCCURRENCE, "left")
         .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
         .where(F.col("consistency") >= LEAST_SHARE)
+        .select("doc_id", "item_id", "share", "consistency")
+        .unionByName(verbatim.select("*", F.lit(1.0).alias("share"), F.lit(1.0).alias("consistency")))
         .groupBy("doc_id", "item_id").agg(F.max(F.struct("consistency", "share")).alias("best"))
         .select("doc_id", "item_id", "best.share", "best.consistency")
-        .unionByName(verbatim.select("*", F.lit(1.0).alias("share"), F.lit(1.0).alias("consistency")))
     )
 
 
+def _whole_patterns(items: DataFrame) -> DataFrame:
+    """(item_id, item_pos, window, pattern) for items mostly of numbers: all template words, and the window with most plain ones.
+
+    No window says enough there, but all words together do if some are plain.
+    """
+    words = items.select("item_id", "item", F.split(template(marked(F.col("item"))), " ").alias("pattern"))
+
+    def plain(part: Column) -> Column:
+        return F.size(F.filter(part, lambda w: ~w.startswith(_MARK)))
+
+    windows = _windows(words.where(plain(F.col("pattern")) >= LEAST_PLAIN_WORDS), "item_id", "item", "pattern")
+    said = plain(F.slice("pattern", F.col("pos") + 1, WINDOW))
+    best = windows.groupBy("item_id").agg(F.max_by(F.struct("pos", "windows", "pattern"), F.struct(said, -F.col("pos"))).alias("b"))
+    return best.select("item_id", F.col("b.pos").alias("item_pos"), F.get("b.windows", F.lit(0)).alias("window"), "b.pattern")
+
+
+def _whole_occurrences(docs: DataFrame, hits: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``OCCURRENCE``, pos and item_pos of all windows where a document has the whole pattern around a hit."""
+    begun = hits.join(patterns.select("item_id", "pattern"), "item_id").select("doc_id", "item_id", "pattern", (F.col("pos") - F.col("item_pos")).alias("begin"))
+    given = docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.split(template(marked(F.col("text"))), " ").alias("words"))
+    same = begun.where("begin >= 0").join(given, "doc_id").where(F.slice("words", F.col("begin") + 1, F.size("pattern")) == F.col("pattern"))
+    alignment = F.struct(F.lit("exact").alias("kind"), F.col("begin").cast("long").alias("at"))
+    places = F.explode(F.sequence(F.lit(0), F.size("pattern") - WINDOW)).alias("item_pos")
+    found = same.select("doc_id", "item_id", F.lit(0).alias("loose"), alignment.alias("alignment"), "begin", places)
+    return found.select(*OCCURRENCE, (F.col("begin") + F.col("item_pos")).alias("pos"), "item_pos").distinct()
+
+
 def _alignments(shift: Column) -> Column:
     """The ways to read a hit as part of one occurrence of the item, given its distance from the item's own place.
 

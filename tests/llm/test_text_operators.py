@@ -192,6 +192,18 @@ def test_short_items_are_found_word_for_word(spark):
     assert sorted(map(tuple, decontaminate.leaks(table, benchmark).collect())) == [(i, i, 1.0, 1.0) for i in range(3)]
 
 
+def test_items_full_of_numbers_are_found_with_others(spark):
+    # Made-up exam question without five words in a row that say something; the others change numbers at their second mention, or have one less.
+    item = "Arrange 15, 13, 19, 11 and 15, 13, 19, 11 ascending"
+    other = item.replace("15", "75").replace("13", "63").replace("11", "92")
+    rows = [(1, f"Then: {item}."), (2, f"First task. {other}!"), (3, "Arrange 75, 63, 29, 81 and 63, 75, 81, 29 ascending"),
+            (4, item.replace(", 19", "", 1)), (5, "Sales were 15, 13, 19, 11 and 15, 13, 19, 11 by week"), (6, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.leaks(table, spark.createDataFrame([(9, item), (8, item), (8, item)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 8), (1, 9), (2, 8), (2, 9)]
+    assert all(r["share"] == r["consistency"] == 1 for r in found)
+
+
 def test_names_that_begin_sentences_may_change(spark):
     # Made-up exam question; the second document names two people where the question names one.
     item = "Tom has 3 apples. Tom buys 4 more. Tom eats 2 of them. How many are left?"
