@@ -183,9 +183,11 @@ def _whole_patterns(items: DataFrame) -> DataFrame:
 
 def _whole_occurrences(docs: DataFrame, hits: DataFrame, patterns: DataFrame) -> DataFrame:
     """``OCCURRENCE``, pos and item_pos of all windows where a document has the whole pattern around a hit."""
-    begun = hits.join(patterns.select("item_id", "pattern"), "item_id").select("doc_id", "item_id", "pattern", (F.col("pos") - F.col("item_pos")).alias("begin"))
-    given = docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.split(template(marked(F.col("text"))), " ").alias("words"))
-    same = begun.where("begin >= 0").join(given, "doc_id").where(F.slice("words", F.col("begin") + 1, F.size("pattern")) == F.col("pattern"))
+    begun = hits.where("pos >= item_pos").join(patterns.select("item_id", "pattern"), "item_id")
+    # Stored, so that its small size is known and texts need not be shuffled to meet it.
+    begun = stored(begun.select("doc_id", "item_id", "pattern", (F.col("pos") - F.col("item_pos")).alias("begin")), "benchmark-pattern-hits")
+    given = docs.join(begun.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.split(template(marked(F.col("text"))), " ").alias("words"))
+    same = begun.join(given, "doc_id").where(F.slice("words", F.col("begin") + 1, F.size("pattern")) == F.col("pattern"))
     alignment = F.struct(F.lit("exact").alias("kind"), F.col("begin").cast("long").alias("at"))
     places = F.explode(F.sequence(F.lit(0), F.size("pattern") - WINDOW)).alias("item_pos")
     found = same.select("doc_id", "item_id", F.lit(0).alias("loose"), alignment.alias("alignment"), "begin", places)
