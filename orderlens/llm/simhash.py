@@ -10,8 +10,10 @@ fingerprints, few others meet; the bits are then counted exactly.
 Copies share a fingerprint, so groups of copies shrink to one row first. Groups of
 near copies are tied to one hub per key before pairs are formed, and pairs are
 only formed between documents not yet connected: work does not grow with the
-square of a group. Keys that two fingerprints share are settled in the aggregate
-that counts them.
+square of a group. Such pairs must also agree on one of four sets of bits, as three
+differing bits leave one of four sets untouched, so unlike members of a crowded key
+do not meet. Keys that two fingerprints share are settled in the aggregate that
+counts them.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 # (segment near a codeword, equal bits): another whole segment, or half of each other one.
 _KEYS = [(near, (_SEGMENTS[equal],)) for near in range(3) for equal in range(3) if near != equal]
 _KEYS += [(0, (half, other)) for half in ((22, 11), (33, 10)) for other in ((43, 11), (54, 10))]
+_SETS = [0x1111111111111111 << i for i in range(MAX_BITS + 1)]  # every fourth bit, so each set has bits outside any key
 _PIECE = 200_000
 
 
@@ -82,6 +85,12 @@ def _apart(a: str, b: str) -> F.Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
+def _with_sets(members: DataFrame, fp: str) -> DataFrame:
+    """Each of ``members`` once for every set of bits, with the number and the value of the set."""
+    masks = [F.lit(mask if mask < 1 << 63 else mask - (1 << 64)) for mask in _SETS]
+    return members.select("*", F.posexplode(F.array(*(F.col(fp).bitwiseAND(m) for m in masks))).alias("set", "value"))
+
+
 def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all of ``fingerprints`` (distinct fp, copies) within three bits.
 
@@ -111,8 +120,9 @@ def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
     )
     mixed = stored(tagged.join(main, "key"), "simhash-mixed")
     outside = mixed.where("component != main").select("key", F.col("fp").alias("a"), F.col("component").alias("own"))
+    inside = mixed.select("key", F.col("fp").alias("b"), "component")
     bridges = (
-        mixed.select("key", F.col("fp").alias("b"), "component").join(outside, "key")
+        _with_sets(inside, "b").join(_with_sets(outside, "a"), ["key", "set", "value"])
         .where((F.col("own") != F.col("component")) & (_apart("a", "b") <= MAX_BITS))
     )
     return spokes.union(bridges.select("a", "b").distinct())

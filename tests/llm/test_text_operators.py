@@ -146,6 +146,21 @@ def test_simhash_links_equal_brute_force(spark):
     assert {b: got.get(b, b) for b in bits} == label
 
 
+def test_simhash_links_within_crowded_keys(spark):
+    """Fingerprints that share a third of their bits, so that all meet in some keys, half of them with a close partner."""
+    draw = np.random.default_rng(14)
+    a = draw.integers(0, 1 << 42, 3000, dtype=np.uint64) << np.uint64(22) | np.uint64(77)
+    b = a.copy()
+    for _ in range(3):
+        b ^= np.uint64(1) << draw.integers(22, 64, len(a), dtype=np.uint64)
+    bits = np.unique(np.concatenate([a, b[:1500]]))
+    table = spark.createDataFrame(pd.DataFrame({"fp": bits.view(np.int64), "copies": 1}))
+    links = {frozenset(r) for r in simhash.linked_fingerprints(table).collect()}
+    apart = np.bitwise_count(bits[:, None] ^ bits[None, :])
+    near = zip(*np.nonzero(np.triu(apart <= 3, 1)))
+    assert links == {frozenset((int(bits.view(np.int64)[i]), int(bits.view(np.int64)[j]))) for i, j in near}
+
+
 def test_simhash_groups(spark, docs):
     got = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     assert len(got) == 125 and got[503]["component_id"] == 0
