@@ -53,25 +53,6 @@ def fingerprint(words: Column, k: int = K, s: int = S, size: int = SIZE) -> Colu
     return F.slice(F.sort_array(F.array_distinct(kept)), 1, size)
 
 
-def in_place(a: Column, b: Column) -> Column:
-    """Share of the anchors of two arrays of word hashes that stand at the same place in both.
-
-    Unlike ``likeness`` this compares all anchors, not a sample of them. If neither
-    text has any, it is 1 for equal texts and 0 for others. ``a`` and ``b`` should be
-    columns of their own: an expression would be evaluated again for every word.
-    """
-    placed = [F.transform(anchors(words), lambda x: F.xxhash64(x["place"], x["hash"])) for words in (a, b)]
-
-    def share(pair: Column) -> Column:
-        kept = F.size(F.array_intersect(pair["a"], pair["b"]))
-        either = F.size(pair["a"]) + F.size(pair["b"]) - kept
-        return F.when(either > 0, kept / either)
-
-    # The one-element array lets the anchors be found once, though they are used several times.
-    found = F.transform(F.array(F.struct(placed[0].alias("a"), placed[1].alias("b"))), share)[0]
-    return F.coalesce(found, (a == b).cast("double"))
-
-
 def as_text(print_: Column) -> Column:
     """A fingerprint as hexadecimal text, eight digits for each hash."""
     return F.array_join(F.transform(print_, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")

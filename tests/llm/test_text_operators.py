@@ -305,8 +305,6 @@ def test_syncmers(spark):
     prints = table.select(*(syncmers.word_hashes(F.col(c)).alias(c) for c in "ab"))
     got = [r[0] for r in prints.select(syncmers.likeness(*(syncmers.fingerprint(F.col(c)) for c in "ab"))).collect()]
     assert 0.4 < got[0] < 0.8 and got[1] == 1 and got[2] < 0.05 and got[3:] == [1, 0, 1]
-    in_place = [r[0] for r in prints.select(syncmers.in_place(F.col("a"), F.col("b"))).collect()]
-    assert 0.5 < in_place[0] < 0.7 and in_place[1:] == [1, 0, 1, 0, 1]
     anchored = prints.limit(1).select(syncmers.anchors(F.col("a")).alias("a"), syncmers.anchors(F.col("b")).alias("b")).first()
     assert {tuple(x) for x in anchored["a"] if x["place"] < 298} == {tuple(x) for x in anchored["b"] if x["place"] < 298}
 
