@@ -14,29 +14,38 @@ from orderlens.sources.tables import ShopTables
 
 DIMENSIONS = ["month", "category", "status", "payment_method"]
 MEASURES = ["revenue", "units", "orders", "customers"]
+LINES_PER_TASK = 50_000  # bounds what a task keeps in memory: up to 16 rows for each line
 
 
-def sales_cube(lines: DataFrame) -> DataFrame:
+def sales_cube(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Revenue, units, orders and customers of ``lines`` for every combination of dimensions.
 
     ``level`` adds up 8, 4, 2 and 1 for the dimensions that are totalled over. The order
     of a line determines all of them but the category, so orders are counted with
     a flag on one of their categories instead of as distinct ids. Lines are summed
-    up per customer before they are repeated for the subtotals.
+    up per customer before they are repeated for the subtotals. All rows of a customer are in one of
+    ``tasks`` tasks (without it, Spark chooses how many), so customers are told apart there and only totals leave it.
     """
-    per_order = lines.groupBy("order_id", "customer_id", month_start("order_date").alias("month"), *DIMENSIONS[1:]).agg(
+    spread = [tasks] if tasks else []
+    per_order = lines.repartition(*spread, "order_id").groupBy("order_id", "customer_id", month_start("order_date").alias("month"), *DIMENSIONS[1:]).agg(
         F.sum("total_amount").alias("_revenue"), F.sum("quantity").alias("_units")
     )
     one = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
-    per_customer = per_order.withColumn("_one", one.cast("int")).groupBy("customer_id", *DIMENSIONS).agg(
+    per_customer = per_order.withColumn("_one", one.cast("int")).repartition(*spread, "customer_id").groupBy("customer_id", *DIMENSIONS).agg(
         F.sum("_revenue").alias("_revenue"), F.sum("_units").alias("_units"), F.count("order_id").alias("_in_category"), F.sum("_one").alias("_orders")
     )
-    cube = per_customer.cube(*DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("level"),
+    sums = ["_revenue", "_units", "_in_category", "_orders"]
+    levels = F.array(*(
+        F.struct(F.lit(level).alias("level"), *(F.when(F.lit(not level & bit), F.col(d)).alias(d) for d, bit in zip(DIMENSIONS, (8, 4, 2, 1))))
+        for level in range(16)
+    ))
+    repeated = per_customer.select("customer_id", *sums, F.inline(levels))
+    by_customer = repeated.groupBy("customer_id", "level", *DIMENSIONS).agg(*(F.sum(c).alias(c) for c in sums))
+    cube = by_customer.groupBy("level", *DIMENSIONS).agg(
         sum_amount("_revenue").alias("revenue"),
         F.coalesce(F.sum("_units"), F.lit(0)).cast("long").alias("units"),
-        F.when(F.grouping("category") == 0, F.sum("_in_category")).otherwise(F.sum("_orders")).cast("long").alias("orders"),
-        F.count_distinct("customer_id").cast("long").alias("customers"),
+        F.when(F.col("level").bitwiseAND(4) == 0, F.sum("_in_category")).otherwise(F.sum("_orders")).cast("long").alias("orders"),
+        F.count("customer_id").cast("long").alias("customers"),
     ).select("level", *DIMENSIONS, *MEASURES)
     if not lines.isEmpty():
         return cube
@@ -49,7 +58,8 @@ def sales_cube_job(spark: SparkSession, source_dir: str, root: str | None = None
     """Publish the cube under ``root`` in place of the one stored before, and read it back."""
     shop = ShopTables(spark, source_dir)
     publication = Publication(spark, root or f"{shared_root(spark)}/orderlens/sales_cube")
-    publication.write("sales_cube", sales_cube(fact_order_lines(shop.order_items, shop.orders, shop.products)))
+    lines = fact_order_lines(shop.order_items, shop.orders, shop.products)
+    publication.write("sales_cube", sales_cube(lines, 1 + shop.order_items.count() // LINES_PER_TASK))
     publication.commit()
     return publication.read("sales_cube")
 

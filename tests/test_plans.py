@@ -1,9 +1,12 @@
 """Physical plans: built-in expressions only, filters pushed into the scans,
-columns pruned."""
+columns pruned, rows shuffled before they are repeated and not after."""
+
+import re
 
 import pytest
 
-from orderlens.plans import breakdowns, customers, quality, reports, rfm, warehouse
+from orderlens.plans import breakdowns, cube, customers, quality, reports, rfm, warehouse
+from tests import fixtures
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -54,3 +57,17 @@ def test_revenue_reports_read_only_needed_columns(spark, sf0001, capsys):
     read_schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert read_schemas
     assert all("shipping_address" not in line and "note" not in line for line in read_schemas)
+
+
+def _shuffles_after_repeating(df, capsys) -> list[str]:
+    """The keys of the shuffles that follow the last step that makes several rows of each."""
+    capsys.readouterr()
+    df.explain()
+    last_steps = re.split(r"Generate inline|Expand", capsys.readouterr().out)[0]
+    return re.findall(r"hashpartitioning\((.*?)\)", last_steps)
+
+
+def test_cube_shuffles_subtotals_without_their_customers(spark, capsys):
+    lines = warehouse.fact_order_lines(fixtures.order_items(spark), fixtures.orders(spark), fixtures.products(spark))
+    keys = _shuffles_after_repeating(cube.sales_cube(lines), capsys)
+    assert keys and not any("customer_id" in k for k in keys)
