@@ -9,28 +9,36 @@ from orderlens.operators.lookup import hot_keys, salted_join
 from orderlens.plans.baskets import frequent_pairs, order_baskets
 from orderlens.sources.tables import ShopTables
 
+LINES_PER_TASK = 100_000  # bounds the candidates that a task keeps in memory
+
 
 def product_neighbours(order_items: DataFrame, neighbours: int = 20) -> DataFrame:
     """(product_id, neighbour, together): the products most often in one order with each product."""
-    pairs = frequent_pairs(order_items, min_orders=1)
-    both = pairs.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("neighbour"), "orders_together").union(
-        pairs.select("product_b", "product_a", "orders_together")
-    )
-    best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "neighbour")
-    ranked = both.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= neighbours)
-    return ranked.select("product_id", "neighbour", F.col("orders_together").alias("together"))
+    ways = F.array(F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("neighbour")),
+                   F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("neighbour")))
+    both = frequent_pairs(order_items, min_orders=1).select(F.inline(ways), F.col("orders_together").alias("together"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("together"), "neighbour")
+    return both.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= neighbours).drop("_place")
 
 
 def product_recommendations(orders: DataFrame, order_items: DataFrame, neighbours: int = 20, k: int = 5) -> DataFrame:
-    """Up to ``k`` products per customer, scored by how often they are bought with those the customer owns."""
+    """Up to ``k`` products per customer, scored by how often they are bought with those the customer owns.
+
+    The neighbours of an owned product travel to its customer as one list, and are added up there. The
+    product itself stands in the list without a number, which rules it out as a candidate.
+    """
     placed = orders.where("customer_id is not null").select("customer_id", "order_id").distinct()
     owned = order_baskets(order_items).join(placed, "order_id").select("customer_id", "product_id").distinct()
-    near = product_neighbours(order_items, neighbours)
+    near = product_neighbours(order_items, neighbours).groupBy("product_id").agg(F.collect_list(F.struct("neighbour", "together")).alias("_near"))
+    lists = salted_join(owned, near, "product_id", "customer_id", hot=hot_keys(order_items, "product_id"))
+    itself = F.array(F.struct(F.col("product_id").alias("neighbour"), F.lit(None).cast("long").alias("together")))
+    tasks = 1 + order_items.count() // LINES_PER_TASK
     candidates = (
-        salted_join(owned, near, "product_id", "customer_id", "inner", hot=hot_keys(order_items, "product_id"))
+        lists.repartition(tasks, "customer_id")
+        .select("customer_id", F.inline(F.concat(itself, F.coalesce("_near", F.array()))))
         .groupBy("customer_id", F.col("neighbour").alias("product_id"))
-        .agg(F.sum("together").alias("score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+        .agg(F.sum("together").alias("score"), F.count_if(F.col("together").isNull()).alias("_owned"))
+        .where("_owned = 0")
     )
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

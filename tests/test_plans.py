@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from orderlens.plans import breakdowns, cube, customers, quality, reports, rfm, warehouse
+from orderlens.plans import breakdowns, cube, customers, quality, recommendations, reports, rfm, warehouse
 from tests import fixtures
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -71,3 +71,8 @@ def test_cube_shuffles_subtotals_without_their_customers(spark, capsys):
     lines = warehouse.fact_order_lines(fixtures.order_items(spark), fixtures.orders(spark), fixtures.products(spark))
     keys = _shuffles_after_repeating(cube.sales_cube(lines), capsys)
     assert keys and not any("customer_id" in k for k in keys)
+
+
+def test_recommendations_shuffle_no_single_candidates(spark, capsys):
+    found = recommendations.product_recommendations(fixtures.orders(spark), fixtures.order_items(spark))
+    assert _shuffles_after_repeating(found, capsys) == []
